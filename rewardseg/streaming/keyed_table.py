@@ -1,0 +1,82 @@
+"""A keyed output table that streaming micro-batches upsert into, exactly once.
+
+Plain Parquet has no MERGE, so each micro-batch writes a new complete version
+of the table: the latest earlier version without the batch's keys, plus the
+batch's rows. Version ``n`` is always derived from the newest complete version
+*below* ``n``; when a restarted query replays batch ``n``, the replay overwrites
+version ``n`` with the same content, so nothing is lost or counted twice.
+Readers take the newest version that has a ``_SUCCESS`` marker, so a version
+cut short by a failure is never read.
+
+With a table format that supports MERGE (Delta Lake, Iceberg) the same
+``upsert`` becomes a merge of only the changed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_PREFIX = "version="
+
+
+class KeyedTable:
+    """A table of rows unique by ``key``, stored as one folder per version."""
+
+    def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...], schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.schema = schema
+        self._written: list[int] = []
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), root, jvm
+
+    def versions(self) -> list[int]:
+        """Complete versions, oldest first."""
+        fs, root, jvm = self._fs()
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_PREFIX):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    out.append(int(name[len(_PREFIX) :]))
+        return sorted(out)
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/{_PREFIX}{version:020d}"
+
+    def _read_version(self, version: int | None) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+
+    def read(self) -> DataFrame:
+        """The newest complete version (empty before the first batch)."""
+        versions = self.versions()
+        return self._read_version(versions[-1] if versions else None)
+
+    def upsert(self, updates: DataFrame, version: int) -> None:
+        """Write version ``version``: the newest earlier version with ``updates``
+        replacing rows of the same key."""
+        earlier = [v for v in self.versions() if v < version]
+        base = self._read_version(earlier[-1] if earlier else None)
+        rows = updates.select(*self.schema.fieldNames())
+        merged = base.join(rows.select(*self.key), self.key, "left_anti").unionByName(rows)
+        merged.write.mode("overwrite").parquet(self._version_path(version))
+        self._written.append(version)
+        self._drop_superseded()
+
+    def _drop_superseded(self) -> None:
+        """Remove versions this object wrote earlier in this run, keeping the last two."""
+        if len(self._written) <= 2:
+            return
+        fs, _, jvm = self._fs()
+        for version in self._written[:-2]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(version)), True)
+        self._written = self._written[-2:]
