@@ -28,8 +28,8 @@ def _raw_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = materialize(_raw_features(spark, tables_dir))
-    return materialize(features.standardize(raw, FEATURES))
+    raw = materialize(_raw_features(spark, tables_dir), "cluster_features")
+    return materialize(features.standardize(raw, FEATURES), "standardized_features")
 
 
 def cluster_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def _labeled(std: DataFrame, labels: DataFrame) -> DataFrame:
 def silhouette_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean Euclidean silhouette of the fixed-start clustering over all cohort users."""
     std, labels, _ = _fixed_start(spark, tables_dir)
-    labeled = materialize(_labeled(std, labels))
+    labeled = materialize(_labeled(std, labels), "labeled_features")
     value, users = clustering.silhouette_exact(labeled, FEATURES)
     return spark.createDataFrame([(value, users)], "silhouette double, users bigint")
 
@@ -140,7 +140,7 @@ def silhouette_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silhouette_sampled(spark: SparkSession, tables_dir: str, sample_size: int = 10_000) -> DataFrame:
     """Silhouette of the fixed-start clustering from a hash sample scored against all users."""
     std, labels, _ = _fixed_start(spark, tables_dir)
-    labeled = materialize(_labeled(std, labels))
+    labeled = materialize(_labeled(std, labels), "labeled_features")
     value, scored, users = clustering.silhouette_sampled(labeled, FEATURES, sample_size)
     return spark.createDataFrame([(value, scored, users)], "silhouette double, sample_size bigint, users bigint")
 

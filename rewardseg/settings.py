@@ -59,11 +59,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+def materialize(df, name: str = "table"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    This cuts the lineage: losing an executor later re-reads the saved table
-    instead of recomputing the joins and aggregations behind it.
+    This cuts the lineage with one job: later actions (and a lost executor)
+    re-read the saved columns instead of recomputing the joins and
+    aggregations behind them. ``DataFrame.checkpoint`` would compute its input
+    twice unless it were cached first.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
