@@ -70,6 +70,10 @@ def count_true(flag: str) -> Column:
     return F.sum(F.col(flag).cast("int"))
 
 
+# Flights and hotels columns the reward statistics read; hotels only count rows.
+REWARD_FLIGHT_COLUMNS = ("checked_bags", "destination_airport_lat", "destination_airport_lon", "base_fare_usd")
+REWARD_HOTEL_COLUMNS: tuple[str, ...] = ()
+
 # Names of the additive statistics behind the reward rules.
 REWARD_STATISTICS = (
     "detail_rows",

@@ -12,7 +12,8 @@ sessions costs one small pre-aggregated row per task. Detail rows then take
    and ``hotels`` (one exchange, both joins on the same key). Most sessions
    have no trip, and a NULL key would send them all to a single reducer that
    can never match; they bypass the exchange and are unioned back with NULL
-   trip columns.
+   trip columns. Copied flights and hotels rows are merged into weighted rows
+   before the join and repeated after it (see :func:`attach_trips`).
 
 Outer joins keep every session; repeated trip rows multiply it, as the metrics
 expect.
@@ -86,28 +87,45 @@ def attach_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     return joined.select(*sessions.columns, *user_cols)
 
 
+def collapse_copies(df: DataFrame, weight: str) -> DataFrame:
+    """Identical rows merged into one, with their number in ``weight``.
+
+    Partial aggregation merges copies inside each task before the shuffle, so
+    even a key whose copies make up a third of the table reaches the next
+    join as a single row.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight))
+
+
 def attach_trips(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
     """Left joins on ``trip_id`` to flights and, independently, to hotels.
 
     Output: input columns, then flights columns but ``trip_id``, then hotels
     columns but ``trip_id``. A session yields one row per combination of its
-    trip's flights rows and hotels rows (at least one). Sessions without a trip
-    skip the exchange (see module notes) and get NULL trip columns.
+    trip's flights rows and hotels rows (at least one), copies included.
+
+    Plan: identical flights (hotels) rows are first merged into one weighted
+    row, the joins run on the merged rows, and each joined row is then
+    repeated by the product of its weights. The result is the same row for
+    row, but a trip with a mass of copied rows is no longer a hot key on the
+    build side of the join (which adaptive execution cannot split for a left
+    outer join). Sessions without a trip skip the exchange (see module notes)
+    and get NULL trip columns.
     """
     flight_cols = [c for c in flights.columns if c != "trip_id"]
     hotel_cols = [c for c in hotels.columns if c != "trip_id"]
     out_cols = [*sessions.columns, *flight_cols, *hotel_cols]
     with_trip = sessions.where(F.col("trip_id").isNotNull())
     without_trip = sessions.where(F.col("trip_id").isNull())
-    joined = (
-        with_trip.join(flights, on="trip_id", how="left")
-        .join(hotels, on="trip_id", how="left")
-        .select(*out_cols)
+    joined = with_trip.join(collapse_copies(flights, "__flight_copies"), on="trip_id", how="left").join(
+        collapse_copies(hotels, "__hotel_copies"), on="trip_id", how="left"
     )
+    copies = F.coalesce(F.col("__flight_copies"), F.lit(1)) * F.coalesce(F.col("__hotel_copies"), F.lit(1))
+    repeated = joined.select(*out_cols, F.explode(F.sequence(F.lit(1), copies)).alias("__copy")).select(*out_cols)
     empty_trip = [F.lit(None).cast(flights.schema[c].dataType).alias(c) for c in flight_cols] + [
         F.lit(None).cast(hotels.schema[c].dataType).alias(c) for c in hotel_cols
     ]
-    return joined.unionByName(without_trip.select(*sessions.columns, *empty_trip))
+    return repeated.unionByName(without_trip.select(*sessions.columns, *empty_trip))
 
 
 def cohort_detail(
@@ -115,16 +133,26 @@ def cohort_detail(
     since: str | dt.date = DEFAULT_SINCE,
     min_sessions: int = DEFAULT_MIN_SESSIONS,
     cohort: DataFrame | None = None,
+    flight_columns: tuple[str, ...] | None = None,
+    hotel_columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Every cohort session since the cutoff with its user, flight and hotel columns.
 
     ``cohort`` defaults to :func:`active_cohort` of the same sessions.
+
+    Callers that aggregate may name the flights and hotels columns they use;
+    the others are then never read. The rows per session stay the same, so
+    counts and sums over detail rows do not change (rows that differ only in
+    unread columns are merged into one weighted row and repeated after the
+    join, see :func:`attach_trips`).
     """
     if cohort is None:
         cohort = active_cohort(tables.sessions, since, min_sessions)
+    flights = tables.flights if flight_columns is None else tables.flights.select("trip_id", *flight_columns)
+    hotels = tables.hotels if hotel_columns is None else tables.hotels.select("trip_id", *hotel_columns)
     recent = sessions_since(tables.sessions, since)
     members = restrict_to_cohort(recent, cohort)
-    return attach_trips(attach_users(members, tables.users), tables.flights, tables.hotels)
+    return attach_trips(attach_users(members, tables.users), flights, hotels)
 
 
 def sessions_with_trips(tables: Tables) -> DataFrame:

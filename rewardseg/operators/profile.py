@@ -35,6 +35,27 @@ from rewardseg.settings import DEFAULT_AS_OF, DEFAULT_MIN_SESSIONS, DEFAULT_SINC
 from rewardseg.sources.tables import Tables
 
 
+# Flights and hotels columns the profile aggregates read.
+PROFILE_FLIGHT_COLUMNS = (
+    "seats",
+    "return_flight_booked",
+    "checked_bags",
+    "destination_airport_lat",
+    "destination_airport_lon",
+    "base_fare_usd",
+)
+PROFILE_HOTEL_COLUMNS = ("rooms", "hotel_per_room_usd")
+
+
+def profile_detail(
+    tables: Tables, since: str | dt.date = DEFAULT_SINCE, min_sessions: int = DEFAULT_MIN_SESSIONS
+) -> DataFrame:
+    """Cohort detail rows with only the trip columns the profile reads."""
+    return cohort_detail(
+        tables, since, min_sessions, flight_columns=PROFILE_FLIGHT_COLUMNS, hotel_columns=PROFILE_HOTEL_COLUMNS
+    )
+
+
 def _per_user(detail: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     return detail.groupBy("user_id").agg(*[e.alias(n) for n, e in exprs.items()])
 
@@ -306,7 +327,7 @@ def user_profile(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """All 61 profile columns for every active cohort user."""
-    return profile_from_detail(cohort_detail(tables, since, min_sessions), as_of, threshold)
+    return profile_from_detail(profile_detail(tables, since, min_sessions), as_of, threshold)
 
 
 def cohort_user_demographics(

@@ -19,6 +19,8 @@ from rewardseg.functions.statistics import (
     DEFAULT_SEGMENT,
     FLAG_COLUMNS,
     PRIORITY,
+    REWARD_FLIGHT_COLUMNS,
+    REWARD_HOTEL_COLUMNS,
     first_eligible,
     reward_flags,
     reward_statistics,
@@ -46,7 +48,10 @@ def segment_flags(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """The five reward flags of every active cohort user."""
-    return segment_flags_from_detail(cohort_detail(tables, since, min_sessions), threshold)
+    detail = cohort_detail(
+        tables, since, min_sessions, flight_columns=REWARD_FLIGHT_COLUMNS, hotel_columns=REWARD_HOTEL_COLUMNS
+    )
+    return segment_flags_from_detail(detail, threshold)
 
 
 def single_flag(detail: DataFrame, name: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -25,7 +25,8 @@ def _tables(spark: SparkSession, tables_dir: str) -> tables.Tables:
 
 
 def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohort_ops.cohort_detail(_tables(spark, tables_dir), DEFAULT_SINCE, DEFAULT_MIN_SESSIONS)
+    """Cohort detail rows with the trip columns any per-user metric reads."""
+    return profile_ops.profile_detail(_tables(spark, tables_dir), DEFAULT_SINCE, DEFAULT_MIN_SESSIONS)
 
 
 # ----------------------------------------------------------- tables, catalog
@@ -81,7 +82,7 @@ def sessions_with_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort sessions since the cutoff with all user, flight and hotel columns."""
-    return _detail(spark, tables_dir)
+    return cohort_ops.cohort_detail(_tables(spark, tables_dir), DEFAULT_SINCE, DEFAULT_MIN_SESSIONS)
 
 
 def session_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rewardseg.functions.statistics import FLAG_COLUMNS, first_eligible, reward_flags, reward_statistics
+from rewardseg.functions.statistics import (
+    FLAG_COLUMNS,
+    REWARD_FLIGHT_COLUMNS,
+    REWARD_HOTEL_COLUMNS,
+    first_eligible,
+    reward_flags,
+    reward_statistics,
+)
 from rewardseg.functions.dates import seconds_between
 from rewardseg.operators.cohort import attach_trips, attach_users, sessions_since
 from rewardseg.settings import DEFAULT_MIN_SESSIONS, DEFAULT_SINCE, DEFAULT_THRESHOLD
@@ -136,7 +143,10 @@ def reward_statistics_stream(
     micro-batch (stream-static left joins), so every joined row counts.
     """
     recent = sessions_since(stream, since)
-    detail = attach_trips(attach_users(recent, static.users), static.flights, static.hotels)
+    flights = static.flights.select("trip_id", *REWARD_FLIGHT_COLUMNS)
+    hotels = static.hotels.select("trip_id", *REWARD_HOTEL_COLUMNS)
+    homes = static.users.select("user_id", "home_airport_lat", "home_airport_lon")
+    detail = attach_trips(attach_users(recent, homes), flights, hotels)
     detail = detail.withColumn("__detail", F.lit(1))
     markers = recent.select("user_id", F.lit(1).alias("__session"))
     rows = detail.unionByName(markers, allowMissingColumns=True)
