@@ -428,6 +428,139 @@ SESSION_LENGTH_STREAM_SQL = """SELECT session_id, user_id, session_start,
 FROM sessions"""
 
 
+# ------------------------------------------------------------ fixed-start k-means
+
+_F = _FEATURE_NAMES
+_ROUNDS = 10
+
+_STANDARDIZED = (
+    "standardized AS MATERIALIZED (SELECT user_id, "
+    + ", ".join(
+        f"CASE WHEN MIN({f}) OVER () = MAX({f}) OVER () THEN 0.0"
+        f" ELSE ({f} - AVG({f}) OVER ()) / STDDEV_POP({f}) OVER () END AS {f}"
+        for f in _F
+    )
+    + " FROM imputed)"
+)
+
+_START = (
+    "firsts AS MATERIALIZED (SELECT "
+    + ", ".join(_F)
+    + ", MIN(md5(CAST(user_id AS VARCHAR))) AS h FROM standardized GROUP BY "
+    + ", ".join(_F)
+    + "),\nc0 AS MATERIALIZED (SELECT CAST(row_number() OVER (ORDER BY h) - 1 AS INTEGER) AS k, "
+    + ", ".join(_F)
+    + " FROM firsts ORDER BY h LIMIT 5)"
+)
+
+
+def _assign(r: int) -> str:
+    dist = "round(sqrt(" + " + ".join(f"(s.{f} - c.{f}) * (s.{f} - c.{f})" for f in _F) + "), 9)"
+    return (
+        f"a{r} AS MATERIALIZED (SELECT user_id, cluster FROM (SELECT s.user_id, c.k AS cluster,"
+        f" row_number() OVER (PARTITION BY s.user_id ORDER BY {dist}, c.k) AS rn"
+        f" FROM standardized s, c{r} c) WHERE rn = 1)"
+    )
+
+
+def _update(r: int) -> str:
+    means = ", ".join(f"AVG(s.{f}) AS {f}" for f in _F)
+    keep = ", ".join(f"COALESCE(m.{f}, c.{f}) AS {f}" for f in _F)
+    return (
+        f"c{r + 1} AS MATERIALIZED (SELECT c.k, {keep} FROM c{r} c LEFT JOIN"
+        f" (SELECT a.cluster, {means} FROM a{r} a JOIN standardized s ON a.user_id = s.user_id"
+        f" GROUP BY a.cluster) m ON c.k = m.cluster)"
+    )
+
+
+_KMEANS = (
+    _WITH_FEATURES
+    + f", {_IMPUTED},\n{_STANDARDIZED},\n{_START},\n"
+    + ",\n".join(f"{_assign(r)},\n{_update(r)}" for r in range(_ROUNDS))
+    + f",\n{_assign(_ROUNDS)}\n"
+)
+
+KMEANS_FIXED_START_SQL = _KMEANS + f"SELECT user_id, cluster FROM a{_ROUNDS}"
+
+CLUSTER_CENTERS_SQL = _KMEANS + f"SELECT k AS cluster, {', '.join(_F)} FROM c{_ROUNDS} ORDER BY k"
+
+CLUSTER_SIZES_SQL = _KMEANS + f"SELECT cluster, COUNT(*) AS users FROM a{_ROUNDS} GROUP BY cluster ORDER BY cluster"
+
+CLUSTER_FEATURE_MEANS_SQL = (
+    _KMEANS
+    + "SELECT a.cluster, COUNT(*) AS users, "
+    + ", ".join(f"AVG(f.{f}) AS mean_{f}" for f in _F)
+    + f" FROM a{_ROUNDS} a JOIN features f ON a.user_id = f.user_id GROUP BY a.cluster ORDER BY a.cluster"
+)
+
+SILHOUETTE_EXACT_SQL = (
+    _KMEANS
+    + f""", labeled AS MATERIALIZED (SELECT s.*, a.cluster FROM standardized s JOIN a{_ROUNDS} a ON s.user_id = a.user_id),
+sizes AS (SELECT cluster, COUNT(*) AS n FROM labeled GROUP BY cluster),
+pair_sums AS (
+    SELECT p.user_id, p.cluster AS own, q.cluster AS other,
+        SUM(sqrt({' + '.join(f'(p.{f} - q.{f}) * (p.{f} - q.{f})' for f in _F)})) AS d
+    FROM labeled p, labeled q
+    GROUP BY p.user_id, p.cluster, q.cluster
+),
+per_user AS (
+    SELECT ps.user_id,
+        MAX(CASE WHEN ps.other = ps.own THEN ps.d / NULLIF(sz.n - 1, 0) END) AS a,
+        MIN(CASE WHEN ps.other <> ps.own THEN ps.d / sz.n END) AS b,
+        MAX(CASE WHEN ps.other = ps.own THEN sz.n END) AS own_n
+    FROM pair_sums ps JOIN sizes sz ON ps.other = sz.cluster
+    GROUP BY ps.user_id
+)
+SELECT AVG(CASE WHEN own_n <= 1 OR GREATEST(a, b) = 0 THEN 0.0 ELSE (b - a) / GREATEST(a, b) END) AS silhouette,
+    COUNT(*) AS users
+FROM per_user"""
+)
+
+# Stored column names of the four tables, for the per-column counts.
+_TABLE_COLUMN_NAMES = {
+    "sessions": (
+        "session_id", "user_id", "trip_id", "session_start", "session_end", "flight_discount", "hotel_discount",
+        "flight_discount_amount", "hotel_discount_amount", "flight_booked", "hotel_booked", "page_clicks",
+        "cancellation",
+    ),
+    "users": (
+        "user_id", "birthdate", "gender", "married", "has_children", "home_country", "home_city", "home_airport",
+        "home_airport_lat", "home_airport_lon", "sign_up_date",
+    ),
+    "flights": (
+        "trip_id", "seats", "return_flight_booked", "checked_bags", "destination_airport_lat",
+        "destination_airport_lon", "base_fare_usd", "origin_airport", "destination", "destination_airport",
+        "departure_time", "return_time", "trip_airline",
+    ),
+    "hotels": ("trip_id", "rooms", "hotel_per_room_usd", "hotel_name", "nights", "check_in_time", "check_out_time"),
+}
+
+TABLE_SUMMARY_SQL = (
+    "WITH counts AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) AS row_count, COUNT({c}) AS non_null_count"
+        f" FROM {t}"
+        for t, cols in _TABLE_COLUMN_NAMES.items()
+        for c in cols
+    )
+    + f"""
+)
+SELECT c.table_name, c.column_name, {_SPARK_TYPE.replace('data_type', 'i.data_type')} AS data_type,
+    c.row_count, c.non_null_count
+FROM counts c JOIN information_schema.columns i
+    ON i.table_name = c.table_name AND i.column_name = c.column_name"""
+)
+
+_REFERENCE_EXTRA = {
+    "table_summary": TABLE_SUMMARY_SQL,
+    "kmeans_fixed_start": KMEANS_FIXED_START_SQL,
+    "cluster_centers": CLUSTER_CENTERS_SQL,
+    "cluster_sizes": CLUSTER_SIZES_SQL,
+    "cluster_feature_means": CLUSTER_FEATURE_MEANS_SQL,
+    "silhouette_exact": SILHOUETTE_EXACT_SQL,
+}
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL states exactly."""
     return {
@@ -484,4 +617,5 @@ def reference_queries() -> dict[str, str]:
         "active_cohort_stream": ACTIVE_COHORT_SQL,
         "segment_flags_stream": SEGMENT_FLAGS_SQL,
         "rule_segmentation_stream": RULE_SEGMENTATION_SQL,
+        **_REFERENCE_EXTRA,
     }
