@@ -77,14 +77,26 @@ def cohort_sessions(
     return restrict_to_cohort(sessions, active_cohort(sessions, since, min_sessions))
 
 
+def left_join_non_null(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key``, output in left-then-right column order.
+
+    Rows whose key is NULL can never match. They bypass the exchange and get
+    NULL right columns, instead of all hashing to one reducer -- which matters
+    when NULL keys are a large share of the rows.
+    """
+    right_cols = [c for c in right.columns if c != key]
+    matched = left.where(F.col(key).isNotNull()).join(right, on=key, how="left").select(*left.columns, *right_cols)
+    empty = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
+    return matched.unionByName(left.where(F.col(key).isNull()).select(*left.columns, *empty))
+
+
 def attach_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Left join on ``user_id``: sessions columns, then users columns but ``user_id``.
 
-    Sessions of NULL or unknown users keep NULL user columns.
+    Sessions of NULL or unknown users keep NULL user columns; NULL users skip
+    the exchange (see :func:`left_join_non_null`).
     """
-    user_cols = [c for c in users.columns if c != "user_id"]
-    joined = sessions.join(users, on="user_id", how="left")
-    return joined.select(*sessions.columns, *user_cols)
+    return left_join_non_null(sessions, users, "user_id")
 
 
 def collapse_copies(df: DataFrame, weight: str) -> DataFrame:

@@ -20,8 +20,9 @@ def routes(tables: Tables) -> DataFrame:
     """One row per distinct (trip, user) pair with home and destination coordinates.
 
     Repeated flights rows of a trip are copies, so destinations are taken once
-    per trip. Each side is deduplicated before its join, keeping every exchange
-    proportional to distinct keys.
+    per trip. Each side is deduplicated before its join (partial aggregation
+    merges copies before the shuffle), keeping every exchange proportional to
+    distinct keys.
     """
     trips = (
         tables.sessions.where(~F.col("cancellation") & F.col("trip_id").isNotNull())
@@ -36,11 +37,16 @@ def routes(tables: Tables) -> DataFrame:
     homes = tables.users.select(
         "user_id", F.col("home_airport_lat").alias("lat1"), F.col("home_airport_lon").alias("lon1")
     )
-    return (
-        trips.join(destinations, "trip_id", "inner")
-        .join(homes, "user_id", "left")
-        .select(*ROUTE_COLUMNS)
+    flown = trips.join(destinations, "trip_id", "inner")
+    # A NULL user can match no home; such rows join on their trip id instead of
+    # one shared NULL key, so they spread over reducers (trip ids are distinct
+    # among them) and, with the flag, still find no partner.
+    left_key = [F.col("user_id").isNull().alias("__no_user"), F.coalesce("user_id", "trip_id").alias("__key")]
+    right_key = [F.lit(False).alias("__no_user"), F.col("user_id").alias("__key")]
+    joined = flown.select("*", *left_key).join(
+        homes.select(*right_key, "lat1", "lon1"), on=["__no_user", "__key"], how="left"
     )
+    return joined.select(*ROUTE_COLUMNS)
 
 
 def with_distance(routes_df: DataFrame, formula: str, name: str = "distance") -> DataFrame:

@@ -300,3 +300,18 @@ def test_segment_distribution_reports_empty_segments(spark):
     rows = [tuple(r) for r in reports.segment_distribution(seg).collect()]
     assert [r[0] for r in rows] == [1, 2, 3, 4, 5]
     assert rows[0][2:] == (2, 2) and all(r[2] == 0 and r[3] == 2 for r in rows[1:])
+
+
+def test_distance_functions_in_aggregates_over_routes(spark):
+    from rewardseg.operators.routes import routes
+    from rewardseg.sources.tables import load_tables
+    from tests.conftest import data_dir
+
+    register_distance_functions(spark)
+    routes(load_tables(spark, data_dir("odd"))).createOrReplaceTempView("odd_routes")
+    row = spark.sql(
+        "SELECT count(haversine_distance(lat1, lon1, lat2, lon2)) AS n,"
+        " max(haversine_distance_oblate(lat1, lon1, lat2, lon2)) AS m,"
+        " count(*) AS total FROM odd_routes"
+    ).first()
+    assert 0 < row.n <= row.total and row.m > 0
