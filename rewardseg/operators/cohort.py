@@ -147,13 +147,14 @@ def cohort_detail(
     cohort: DataFrame | None = None,
     flight_columns: tuple[str, ...] | None = None,
     hotel_columns: tuple[str, ...] | None = None,
+    user_columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Every cohort session since the cutoff with its user, flight and hotel columns.
 
     ``cohort`` defaults to :func:`active_cohort` of the same sessions.
 
-    Callers that aggregate may name the flights and hotels columns they use;
-    the others are then never read. The rows per session stay the same, so
+    Callers that aggregate may name the users, flights and hotels columns they
+    use; the others are then never read or shuffled. The rows per session stay the same, so
     counts and sums over detail rows do not change (rows that differ only in
     unread columns are merged into one weighted row and repeated after the
     join, see :func:`attach_trips`).
@@ -162,9 +163,10 @@ def cohort_detail(
         cohort = active_cohort(tables.sessions, since, min_sessions)
     flights = tables.flights if flight_columns is None else tables.flights.select("trip_id", *flight_columns)
     hotels = tables.hotels if hotel_columns is None else tables.hotels.select("trip_id", *hotel_columns)
+    users = tables.users if user_columns is None else tables.users.select("user_id", *user_columns)
     recent = sessions_since(tables.sessions, since)
     members = restrict_to_cohort(recent, cohort)
-    return attach_trips(attach_users(members, tables.users), flights, hotels)
+    return attach_trips(attach_users(members, users), flights, hotels)
 
 
 def sessions_with_trips(tables: Tables) -> DataFrame:

@@ -47,12 +47,21 @@ PROFILE_FLIGHT_COLUMNS = (
 PROFILE_HOTEL_COLUMNS = ("rooms", "hotel_per_room_usd")
 
 
+# Users columns the per-row metrics read (the home airport, for route km).
+PROFILE_USER_COLUMNS = ("home_airport_lat", "home_airport_lon")
+
+
 def profile_detail(
     tables: Tables, since: str | dt.date = DEFAULT_SINCE, min_sessions: int = DEFAULT_MIN_SESSIONS
 ) -> DataFrame:
-    """Cohort detail rows with only the trip columns the profile reads."""
+    """Cohort detail rows with only the users and trip columns the per-row metrics read."""
     return cohort_detail(
-        tables, since, min_sessions, flight_columns=PROFILE_FLIGHT_COLUMNS, hotel_columns=PROFILE_HOTEL_COLUMNS
+        tables,
+        since,
+        min_sessions,
+        flight_columns=PROFILE_FLIGHT_COLUMNS,
+        hotel_columns=PROFILE_HOTEL_COLUMNS,
+        user_columns=PROFILE_USER_COLUMNS,
     )
 
 
@@ -192,11 +201,17 @@ def session_seconds(sessions: DataFrame) -> DataFrame:
     )
 
 
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns to the given Spark types, other columns unchanged.
+
+    Booleans cast to an integer type become 1 and 0; NULL stays NULL.
+    """
+    return df.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+
+
 def user_indicators(users: DataFrame) -> DataFrame:
     """``married`` and ``has_children`` as 1/0 integers, NULL kept."""
-    return users.select(
-        "user_id", F.col("married").cast("int").alias("married"), F.col("has_children").cast("int").alias("has_children")
-    )
+    return cast_columns(users.select("user_id", "married", "has_children"), {"married": "int", "has_children": "int"})
 
 
 def user_age(users: DataFrame, as_of: str | dt.date | None = DEFAULT_AS_OF) -> DataFrame:
@@ -276,11 +291,14 @@ def profile_from_detail(
     detail: DataFrame,
     as_of: str | dt.date | None = DEFAULT_AS_OF,
     threshold: float = DEFAULT_THRESHOLD,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """The 61-column user profile from detail rows, in one aggregation.
 
-    User attributes are carried with ``any_value``: every detail row of a user
-    holds the same ``users`` row, so grouping by them is not needed.
+    With ``users`` the user attributes are joined to the aggregated rows (one
+    row per user on both sides), so detail rows need to carry only the home
+    airport; without it they are taken from the detail rows with
+    ``any_value`` -- every detail row of a user holds the same ``users`` row.
     """
     base = {**session_stat_exprs(), **flight_stat_exprs(), **hotel_stat_exprs()}
     extra = {
@@ -290,13 +308,15 @@ def profile_from_detail(
         "ads_hotel": decimal_mean(hotel_savings()),
         "mean_session_time_sec": F.avg(seconds_between("session_start", "session_end")),
     }
-    carried = [F.any_value(c).alias(c) for c in USER_ATTRIBUTES]
+    carried = [] if users is not None else [F.any_value(c).alias(c) for c in USER_ATTRIBUTES]
     aggregated = detail.groupBy("user_id").agg(
         *[e.alias(n) for n, e in base.items()],
         *[e.alias(n) for n, e in extra.items()],
         *reward_statistics(),
         *carried,
     )
+    if users is not None:
+        aggregated = aggregated.join(users.select("user_id", *USER_ATTRIBUTES), "user_id", "left")
     metrics = reward_metrics()
     flags = reward_flags(threshold, index=metrics["bargain_hunter_index"])
     derived = {
@@ -326,8 +346,13 @@ def user_profile(
     as_of: str | dt.date | None = DEFAULT_AS_OF,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """All 61 profile columns for every active cohort user."""
-    return profile_from_detail(profile_detail(tables, since, min_sessions), as_of, threshold)
+    """All 61 profile columns for every active cohort user.
+
+    Detail rows carry only the home airport of the user; the other attributes
+    are joined to the per-user result, keeping the wide string columns out of
+    the trip-join and aggregation shuffles.
+    """
+    return profile_from_detail(profile_detail(tables, since, min_sessions), as_of, threshold, users=tables.users)
 
 
 def cohort_user_demographics(

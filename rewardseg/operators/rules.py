@@ -49,7 +49,12 @@ def segment_flags(
 ) -> DataFrame:
     """The five reward flags of every active cohort user."""
     detail = cohort_detail(
-        tables, since, min_sessions, flight_columns=REWARD_FLIGHT_COLUMNS, hotel_columns=REWARD_HOTEL_COLUMNS
+        tables,
+        since,
+        min_sessions,
+        flight_columns=REWARD_FLIGHT_COLUMNS,
+        hotel_columns=REWARD_HOTEL_COLUMNS,
+        user_columns=("home_airport_lat", "home_airport_lon"),
     )
     return segment_flags_from_detail(detail, threshold)
 
