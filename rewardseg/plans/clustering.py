@@ -133,16 +133,14 @@ def silhouette_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean Euclidean silhouette of the fixed-start clustering over all cohort users."""
     std, labels, _ = _fixed_start(spark, tables_dir)
     labeled = materialize(_labeled(std, labels), "labeled_features")
-    value, users = clustering.silhouette_exact(labeled, FEATURES)
-    return spark.createDataFrame([(value, users)], "silhouette double, users bigint")
+    return clustering.silhouette_exact(labeled, FEATURES)
 
 
 def silhouette_sampled(spark: SparkSession, tables_dir: str, sample_size: int = 10_000) -> DataFrame:
     """Silhouette of the fixed-start clustering from a hash sample scored against all users."""
     std, labels, _ = _fixed_start(spark, tables_dir)
     labeled = materialize(_labeled(std, labels), "labeled_features")
-    value, scored, users = clustering.silhouette_sampled(labeled, FEATURES, sample_size)
-    return spark.createDataFrame([(value, scored, users)], "silhouette double, sample_size bigint, users bigint")
+    return clustering.silhouette_sampled(labeled, FEATURES, sample_size)
 
 
 # ------------------------------------------------------- rule profiles

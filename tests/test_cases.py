@@ -271,9 +271,9 @@ def test_lloyd_rounds(spark):
 
 def test_silhouette_two_clusters(spark):
     df = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0), (3, 4.0, 1), (4, 6.0, 1)], "user_id bigint, x double, cluster int")
-    value, n = clustering.silhouette_exact(df, ("x",))
+    value, n = clustering.silhouette_exact(df, ("x",)).first()
     assert n == 4 and math.isclose(value, 0.653734, rel_tol=1e-5)
-    sampled, scored, total = clustering.silhouette_sampled(df, ("x",), sample_size=100)
+    sampled, scored, total = clustering.silhouette_sampled(df, ("x",), sample_size=100).first()
     assert scored == 4 and total == 4 and math.isclose(sampled, value, rel_tol=1e-12)
 
 
@@ -281,7 +281,7 @@ def test_silhouette_singleton_and_duplicates(spark):
     df = spark.createDataFrame(
         [(1, 0.0, 0), (2, 0.0, 0), (3, 5.0, 1)], "user_id bigint, x double, cluster int"
     )
-    value, n = clustering.silhouette_exact(df, ("x",))
+    value, n = clustering.silhouette_exact(df, ("x",)).first()
     # users 1 and 2: a = 0, b = 5 -> s = 1; user 3 is a singleton -> s = 0
     assert n == 3 and math.isclose(value, 2 / 3, rel_tol=1e-12)
 

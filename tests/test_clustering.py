@@ -99,14 +99,14 @@ def test_exact_silhouette_matches_brute_force(spark, raw):
     assert math.isclose(row.silhouette, brute_silhouette(standardize(x), labels_np), rel_tol=1e-9)
 
 
-def test_exact_silhouette_in_many_chunks(spark, raw):
+def test_exact_silhouette_in_many_blocks(spark, raw):
     ids, x = raw
     z = standardize(x)
     labels_np, _ = fixed_start(ids, z)
     rows = [(int(u), *map(float, z[i]), int(labels_np[i])) for i, u in enumerate(ids)]
     schema = "user_id bigint, " + ", ".join(f"{f} double" for f in FEATURES) + ", cluster int"
     df = spark.createDataFrame(rows, schema)
-    value, n = clustering.silhouette_exact(df, FEATURES, chunk_points=37)
+    value, n = clustering.silhouette_exact(df, FEATURES, block_points=37).first()
     assert n == len(ids) and math.isclose(value, brute_silhouette(z, labels_np), rel_tol=1e-9)
 
 
@@ -118,7 +118,7 @@ def test_sampled_silhouette_is_close(spark, raw):
     schema = "user_id bigint, " + ", ".join(f"{f} double" for f in FEATURES) + ", cluster int"
     df = spark.createDataFrame(rows, schema)
     exact = brute_silhouette(z, labels_np)
-    value, scored, total = clustering.silhouette_sampled(df, FEATURES, sample_size=150)
+    value, scored, total = clustering.silhouette_sampled(df, FEATURES, sample_size=150, block_points=29).first()
     assert scored == 150 and total == len(ids)
     assert abs(value - exact) <= max(0.05, 0.15 * abs(exact))
 
