@@ -1,82 +1,125 @@
 """A keyed output table that streaming micro-batches upsert into, exactly once.
 
-Plain Parquet has no MERGE, so each micro-batch writes a new complete version
-of the table: the latest earlier version without the batch's keys, plus the
-batch's rows. Version ``n`` is always derived from the newest complete version
-*below* ``n``; when a restarted query replays batch ``n``, the replay overwrites
-version ``n`` with the same content, so nothing is lost or counted twice.
-Readers take the newest version that has a ``_SUCCESS`` marker, so a version
-cut short by a failure is never read.
+Plain Parquet has no MERGE, so the table is kept as a log: each micro-batch
+writes only the rows it changes, into its own folder ``batch=<n>``, tagged
+with its batch number. Reading takes, per key, the row of the highest batch
+-- one aggregation with partial aggregation, and a key has at most one row
+per folder. Every ``compact_every`` batches the current content is also
+written as ``snapshot=<n>``; reads then start from the newest snapshot and
+only the later batch folders, so read cost stays bounded however long the
+stream runs, and write cost per batch is the size of its changes, not of the
+table.
+
+A restarted query that replays batch ``n`` rewrites folder ``n`` with the
+same content, and a complete snapshot is never rewritten (its content is
+fixed by the batches it covers), so nothing is lost or counted twice. Only
+folders with a ``_SUCCESS`` marker are read, so a write cut short by a
+failure is never seen.
 
 With a table format that supports MERGE (Delta Lake, Iceberg) the same
-``upsert`` becomes a merge of only the changed keys.
+``upsert`` becomes a merge of the changed keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PREFIX = "version="
+_BATCH = "batch="
+_SNAPSHOT = "snapshot="
+_VERSION = "__version"
 
 
 class KeyedTable:
-    """A table of rows unique by ``key``, stored as one folder per version."""
+    """A table of rows unique by ``key``, stored as a log of per-batch changes."""
 
-    def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...], schema: T.StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: tuple[str, ...],
+        schema: T.StructType,
+        compact_every: int = 10,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.schema = schema
-        self._written: list[int] = []
+        self.compact_every = compact_every
+        self._written: list[str] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), root, jvm
 
-    def versions(self) -> list[int]:
-        """Complete versions, oldest first."""
+    def _complete(self, prefix: str) -> list[int]:
         fs, root, jvm = self._fs()
         if not fs.exists(root):
             return []
         out = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX):
+            if status.isDirectory() and name.startswith(prefix):
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    out.append(int(name[len(_PREFIX) :]))
+                    out.append(int(name[len(prefix) :]))
         return sorted(out)
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:020d}"
+    def versions(self) -> list[int]:
+        """Batches whose changes are complete, oldest first."""
+        return self._complete(_BATCH)
+
+    def _folder(self, prefix: str, version: int) -> str:
+        return f"{self.path}/{prefix}{version:020d}"
 
-    def _read_version(self, version: int | None) -> DataFrame:
-        if version is None:
+    def _read_as_of(self, version: int | None) -> DataFrame:
+        """Content after batch ``version`` (the newest batch when ``None``),
+        built from snapshots strictly older than ``version``."""
+        snapshots = [s for s in self._complete(_SNAPSHOT) if version is None or s < version]
+        start = snapshots[-1] if snapshots else None
+        batches = [
+            b for b in self.versions() if (start is None or b > start) and (version is None or b <= version)
+        ]
+        folders = ([self._folder(_SNAPSHOT, start)] if start is not None else []) + [
+            self._folder(_BATCH, b) for b in batches
+        ]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        stored = T.StructType([*self.schema.fields, T.StructField(_VERSION, T.LongType())])
+        log = self.spark.read.schema(stored).parquet(*folders)
+        values = [c for c in self.schema.fieldNames() if c not in self.key]
+        if not values:
+            return log.select(*self.key).distinct()
+        latest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(_VERSION)).alias("__row"))
+        return latest.select(*self.key, *[F.col("__row")[c].alias(c) for c in values]).select(
+            *self.schema.fieldNames()
+        )
 
     def read(self) -> DataFrame:
-        """The newest complete version (empty before the first batch)."""
-        versions = self.versions()
-        return self._read_version(versions[-1] if versions else None)
+        """The current content (empty before the first batch)."""
+        return self._read_as_of(None)
 
     def upsert(self, updates: DataFrame, version: int) -> None:
-        """Write version ``version``: the newest earlier version with ``updates``
-        replacing rows of the same key."""
-        earlier = [v for v in self.versions() if v < version]
-        base = self._read_version(earlier[-1] if earlier else None)
-        rows = updates.select(*self.schema.fieldNames())
-        merged = base.join(rows.select(*self.key), self.key, "left_anti").unionByName(rows)
-        merged.write.mode("overwrite").parquet(self._version_path(version))
-        self._written.append(version)
-        self._drop_superseded()
-
-    def _drop_superseded(self) -> None:
-        """Remove versions this object wrote earlier in this run, keeping the last two."""
-        if len(self._written) <= 2:
-            return
+        """Record batch ``version``: its rows replace earlier rows of the same key."""
+        rows = updates.select(*self.schema.fieldNames(), F.lit(version).cast("long").alias(_VERSION))
+        self._write(rows, self._folder(_BATCH, version))
+        if (version + 1) % self.compact_every == 0 and version not in self._complete(_SNAPSHOT):
+            snapshot = self._read_as_of(version).withColumn(_VERSION, F.lit(version).cast("long"))
+            self._write(snapshot, self._folder(_SNAPSHOT, version))
+            self._drop_compacted(version)
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        df.write.mode("overwrite").parquet(folder)
+        if folder not in self._written:
+            self._written.append(folder)
+
+    def _drop_compacted(self, version: int) -> None:
+        """Remove folders this object wrote in this run that the snapshot of
+        ``version`` covers: batches up to it and earlier snapshots."""
         fs, _, jvm = self._fs()
-        for version in self._written[:-2]:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(version)), True)
-        self._written = self._written[-2:]
+        covered = {self._folder(_BATCH, v) for v in self.versions() if v <= version}
+        covered |= {self._folder(_SNAPSHOT, v) for v in self._complete(_SNAPSHOT) if v < version}
+        for folder in [f for f in self._written if f in covered]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(folder), True)
+            self._written.remove(folder)

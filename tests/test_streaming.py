@@ -10,6 +10,8 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from rewardseg.operators import rules
 from rewardseg.operators.cohort import active_cohort
 from rewardseg.sources.tables import load_tables
@@ -114,3 +116,19 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     table.upsert(second, 1)
     table.upsert(second, 1)  # a restarted query replays batch 1
     assert_same_rows(table.read(), _as_result(counts))
+
+
+def test_compacted_table_keeps_latest_rows(spark, scratch):
+    static = load_tables(spark, data_dir("odd"))
+    table = KeyedTable(spark, f"{scratch}/table", ("user_id",), stream_ops.COHORT_SCHEMA, compact_every=2)
+    counts = active_cohort(static.sessions)
+    stale = counts.withColumn("session_count", F.lit(-1).cast("long"))
+    table.upsert(stale, 0)
+    table.upsert(counts.where("user_id % 3 = 0"), 1)  # compacts batches 0 and 1
+    table.upsert(counts.where("user_id % 3 = 0"), 1)  # a restarted query replays batch 1
+    table.upsert(counts.where("user_id % 3 = 1"), 2)
+    table.upsert(counts.where("user_id % 3 = 2"), 3)  # compacts again
+    table.upsert(counts.where("user_id % 3 = 2"), 4)
+    assert table.versions() == [4]
+    reopened = KeyedTable(spark, f"{scratch}/table", ("user_id",), stream_ops.COHORT_SCHEMA, compact_every=2)
+    assert_same_rows(reopened.read(), _as_result(counts))
