@@ -109,7 +109,20 @@ def collapse_copies(df: DataFrame, weight: str) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight))
 
 
-def attach_trips(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
+FLIGHT_COPIES = "__flight_copies"
+HOTEL_COPIES = "__hotel_copies"
+
+
+def collapsed_trip_sides(flights: DataFrame, hotels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Flights and hotels with identical rows merged, each carrying its number of copies.
+
+    The input :func:`attach_trips` joins to; a long-running job (a stream) can
+    build it once and pass it with ``collapsed=True``.
+    """
+    return collapse_copies(flights, FLIGHT_COPIES), collapse_copies(hotels, HOTEL_COPIES)
+
+
+def attach_trips(sessions: DataFrame, flights: DataFrame, hotels: DataFrame, collapsed: bool = False) -> DataFrame:
     """Left joins on ``trip_id`` to flights and, independently, to hotels.
 
     Output: input columns, then flights columns but ``trip_id``, then hotels
@@ -122,17 +135,18 @@ def attach_trips(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) ->
     row, but a trip with a mass of copied rows is no longer a hot key on the
     build side of the join (which adaptive execution cannot split for a left
     outer join). Sessions without a trip skip the exchange (see module notes)
-    and get NULL trip columns.
+    and get NULL trip columns. With ``collapsed`` the two sides are already
+    the output of :func:`collapsed_trip_sides`.
     """
-    flight_cols = [c for c in flights.columns if c != "trip_id"]
-    hotel_cols = [c for c in hotels.columns if c != "trip_id"]
+    if not collapsed:
+        flights, hotels = collapsed_trip_sides(flights, hotels)
+    flight_cols = [c for c in flights.columns if c not in ("trip_id", FLIGHT_COPIES)]
+    hotel_cols = [c for c in hotels.columns if c not in ("trip_id", HOTEL_COPIES)]
     out_cols = [*sessions.columns, *flight_cols, *hotel_cols]
     with_trip = sessions.where(F.col("trip_id").isNotNull())
     without_trip = sessions.where(F.col("trip_id").isNull())
-    joined = with_trip.join(collapse_copies(flights, "__flight_copies"), on="trip_id", how="left").join(
-        collapse_copies(hotels, "__hotel_copies"), on="trip_id", how="left"
-    )
-    copies = F.coalesce(F.col("__flight_copies"), F.lit(1)) * F.coalesce(F.col("__hotel_copies"), F.lit(1))
+    joined = with_trip.join(flights, on="trip_id", how="left").join(hotels, on="trip_id", how="left")
+    copies = F.coalesce(F.col(FLIGHT_COPIES), F.lit(1)) * F.coalesce(F.col(HOTEL_COPIES), F.lit(1))
     repeated = joined.select(*out_cols, F.explode(F.sequence(F.lit(1), copies)).alias("__copy")).select(*out_cols)
     empty_trip = [F.lit(None).cast(flights.schema[c].dataType).alias(c) for c in flight_cols] + [
         F.lit(None).cast(hotels.schema[c].dataType).alias(c) for c in hotel_cols

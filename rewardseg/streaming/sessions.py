@@ -37,8 +37,8 @@ from rewardseg.functions.statistics import (
     reward_statistics,
 )
 from rewardseg.functions.dates import seconds_between
-from rewardseg.operators.cohort import attach_trips, attach_users, sessions_since
-from rewardseg.settings import DEFAULT_MIN_SESSIONS, DEFAULT_SINCE, DEFAULT_THRESHOLD
+from rewardseg.operators.cohort import attach_trips, attach_users, collapsed_trip_sides, sessions_since
+from rewardseg.settings import DEFAULT_MIN_SESSIONS, DEFAULT_SINCE, DEFAULT_THRESHOLD, materialize
 from rewardseg.sources.tables import Tables, expected_schema
 from rewardseg.streaming.keyed_table import KeyedTable
 
@@ -140,13 +140,20 @@ def reward_statistics_stream(
     """Running per-user session count and reward statistics since the cutoff.
 
     ``static`` supplies users, flights and hotels; they are joined to each
-    micro-batch (stream-static left joins), so every joined row counts.
+    micro-batch (stream-static left joins), so every joined row counts. The
+    flights and hotels columns the flags read are merged into weighted rows
+    and saved once when the stream starts, so a micro-batch joins against the
+    saved table instead of re-aggregating both tables.
     """
     recent = sessions_since(stream, since)
-    flights = static.flights.select("trip_id", *REWARD_FLIGHT_COLUMNS)
-    hotels = static.hotels.select("trip_id", *REWARD_HOTEL_COLUMNS)
+    flights, hotels = collapsed_trip_sides(
+        static.flights.select("trip_id", *REWARD_FLIGHT_COLUMNS),
+        static.hotels.select("trip_id", *REWARD_HOTEL_COLUMNS),
+    )
+    flights = materialize(flights, "stream_flights")
+    hotels = materialize(hotels, "stream_hotels")
     homes = static.users.select("user_id", "home_airport_lat", "home_airport_lon")
-    detail = attach_trips(attach_users(recent, homes), flights, hotels)
+    detail = attach_trips(attach_users(recent, homes), flights, hotels, collapsed=True)
     detail = detail.withColumn("__detail", F.lit(1))
     markers = recent.select("user_id", F.lit(1).alias("__session"))
     rows = detail.unionByName(markers, allowMissingColumns=True)
