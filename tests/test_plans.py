@@ -114,3 +114,18 @@ def test_hot_keys(spark, scratch):
         expected = duckdb_rows(str(folder), reference_queries()[name])
         actual = getattr(batch, name if name != "rule_segmentation" else "rule_segments")(spark, str(folder))
         assert_same_rows(actual, expected)
+
+
+def test_silhouette_pairs_blocks_without_cartesian_product(spark):
+    from rewardseg.operators import clustering
+
+    rows = [(i, float(i % 7), float(i % 3), i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "user_id bigint, x double, y double, cluster int")
+    for scored in (
+        clustering.silhouette_exact(df, ("x", "y"), block_points=16),
+        clustering.silhouette_sampled(df, ("x", "y"), sample_size=50, block_points=16),
+    ):
+        plan = executed_plan(scored)
+        assert "FlatMapCoGroupsInPandas" in plan
+        for banned in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert banned not in plan, banned
