@@ -77,26 +77,31 @@ def cohort_sessions(
     return restrict_to_cohort(sessions, active_cohort(sessions, since, min_sessions))
 
 
-def left_join_non_null(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def left_join_non_null(left: DataFrame, right: DataFrame, key: str, key_nullable: bool = True) -> DataFrame:
     """``left`` left-joined to ``right`` on ``key``, output in left-then-right column order.
 
     Rows whose key is NULL can never match. They bypass the exchange and get
     NULL right columns, instead of all hashing to one reducer -- which matters
-    when NULL keys are a large share of the rows.
+    when NULL keys are a large share of the rows. A caller whose ``left`` can
+    hold no NULL key (say, after a semi-join on it) passes
+    ``key_nullable=False`` and the plan has no second branch.
     """
     right_cols = [c for c in right.columns if c != key]
+    if not key_nullable:
+        return left.join(right, on=key, how="left").select(*left.columns, *right_cols)
     matched = left.where(F.col(key).isNotNull()).join(right, on=key, how="left").select(*left.columns, *right_cols)
     empty = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
     return matched.unionByName(left.where(F.col(key).isNull()).select(*left.columns, *empty))
 
 
-def attach_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
+def attach_users(sessions: DataFrame, users: DataFrame, user_nullable: bool = True) -> DataFrame:
     """Left join on ``user_id``: sessions columns, then users columns but ``user_id``.
 
     Sessions of NULL or unknown users keep NULL user columns; NULL users skip
-    the exchange (see :func:`left_join_non_null`).
+    the exchange (see :func:`left_join_non_null`). ``user_nullable=False``
+    states that ``sessions`` has no NULL ``user_id``.
     """
-    return left_join_non_null(sessions, users, "user_id")
+    return left_join_non_null(sessions, users, "user_id", user_nullable)
 
 
 def collapse_copies(df: DataFrame, weight: str) -> DataFrame:
@@ -180,7 +185,8 @@ def cohort_detail(
     users = tables.users if user_columns is None else tables.users.select("user_id", *user_columns)
     recent = sessions_since(tables.sessions, since)
     members = restrict_to_cohort(recent, cohort)
-    return attach_trips(attach_users(members, users), flights, hotels)
+    # Members come from a semi-join on user_id, so none has a NULL user.
+    return attach_trips(attach_users(members, users, user_nullable=False), flights, hotels)
 
 
 def sessions_with_trips(tables: Tables) -> DataFrame:

@@ -145,7 +145,7 @@ def reward_statistics_stream(
     and saved once when the stream starts, so a micro-batch joins against the
     saved table instead of re-aggregating both tables.
     """
-    recent = sessions_since(stream, since)
+    recent = sessions_since(stream, since).where(F.col("user_id").isNotNull())
     flights, hotels = collapsed_trip_sides(
         static.flights.select("trip_id", *REWARD_FLIGHT_COLUMNS),
         static.hotels.select("trip_id", *REWARD_HOTEL_COLUMNS),
@@ -153,7 +153,7 @@ def reward_statistics_stream(
     flights = materialize(flights, "stream_flights")
     hotels = materialize(hotels, "stream_hotels")
     homes = static.users.select("user_id", "home_airport_lat", "home_airport_lon")
-    detail = attach_trips(attach_users(recent, homes), flights, hotels, collapsed=True)
+    detail = attach_trips(attach_users(recent, homes, user_nullable=False), flights, hotels, collapsed=True)
     detail = detail.withColumn("__detail", F.lit(1))
     markers = recent.select("user_id", F.lit(1).alias("__session"))
     rows = detail.unionByName(markers, allowMissingColumns=True)
