@@ -129,3 +129,23 @@ def test_silhouette_pairs_blocks_without_cartesian_product(spark):
         assert "FlatMapCoGroupsInPandas" in plan
         for banned in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert banned not in plan, banned
+
+
+def test_cohort_detail_scans_sessions_once_per_branch(spark):
+    # With broadcasts and runtime re-planning off, the static plan is the one a
+    # large cluster starts from: sessions are read for the cohort count and for
+    # the two trip branches, and no branch is spent on NULL users, which the
+    # cohort semi-join has already removed.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = batch.cohort_detail(spark, data_dir("sf0.01"))
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "sessions.parquet" in line]
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert 1 <= len(scans) <= 3, scans
