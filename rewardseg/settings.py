@@ -54,9 +54,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Scratch paths handed out in this process, so they can be released together.
+_SCRATCH_PATHS: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one run's output."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    _SCRATCH_PATHS.append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the scratch paths this process handed out, returning how many existed.
+
+    Saved tables are read lazily by the DataFrames built on them, so call this
+    only once those results are consumed (written or collected). Paths passed
+    in by callers are never touched: only those made by :func:`scratch_path`.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _SCRATCH_PATHS:
+        path = jvm.org.apache.hadoop.fs.Path(_SCRATCH_PATHS.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
 
 
 def materialize(df, name: str = "table"):

@@ -315,3 +315,18 @@ def test_distance_functions_in_aggregates_over_routes(spark):
         " count(*) AS total FROM odd_routes"
     ).first()
     assert 0 < row.n <= row.total and row.m > 0
+
+
+def test_release_scratch_removes_only_its_own_folders(spark, scratch):
+    from pathlib import Path
+
+    from rewardseg.settings import materialize, release_scratch
+
+    own = Path(scratch) / "given"
+    spark.range(3).write.parquet(str(own))
+    saved = materialize(spark.range(5), "scratch_test")
+    assert saved.count() == 5
+    saved_path = Path(saved.inputFiles()[0].removeprefix("file:")).parent
+    assert release_scratch(spark) >= 1
+    assert not saved_path.exists()
+    assert own.exists()
