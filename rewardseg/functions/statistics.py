@@ -90,31 +90,47 @@ REWARD_STATISTICS = (
 )
 
 
-def reward_statistic_exprs(detail_marker: str | None = None) -> dict[str, Column]:
+def reward_statistic_exprs(detail_marker: str | None = None, weight: str | None = None) -> dict[str, Column]:
     """Aggregates behind the reward rules over detail rows, keyed by output name.
 
     With ``detail_marker`` only rows where that column is not NULL count as
-    detail rows; other rows (NULL in every detail column) add nothing.
+    detail rows; other rows (NULL in every detail column) add nothing. With
+    ``weight`` each row stands for that many identical detail rows (see
+    :func:`rewardseg.operators.cohort.attach_trips`): counts add the weight and
+    sums add value times weight, so the result equals that of the repeated
+    rows without producing them.
     """
-    rows = F.count(F.lit(1)) if detail_marker is None else F.count(F.col(detail_marker))
+
+    def rows_where(condition: Column) -> Column:
+        if weight is None:
+            return F.count_if(condition)
+        return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0).cast("bigint"))
+
+    def total(value: Column) -> Column:
+        return F.sum(value) if weight is None else F.sum(value * F.col(weight))
+
+    if detail_marker is not None:
+        rows = rows_where(F.col(detail_marker).isNotNull())
+    else:
+        rows = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
     return {
         "detail_rows": rows,
-        "flight_discount_rows": F.count_if(F.col("flight_discount")),
-        "sum_flight_discount_amount": F.sum("flight_discount_amount"),
-        "n_flight_discount_amount": F.count("flight_discount_amount"),
-        "sum_flight_savings": F.sum(flight_savings()),
-        "sum_route_km": F.sum(route_km()),
-        "sum_hotel_discount_amount": F.sum("hotel_discount_amount"),
-        "sum_checked_bags": F.sum("checked_bags"),
-        "cancellation_rows": F.count_if(F.col("cancellation")),
-        "flight_booked_rows": F.count_if(F.col("flight_booked")),
-        "hotel_booked_rows": F.count_if(F.col("hotel_booked")),
+        "flight_discount_rows": rows_where(F.col("flight_discount")),
+        "sum_flight_discount_amount": total(F.col("flight_discount_amount")),
+        "n_flight_discount_amount": rows_where(F.col("flight_discount_amount").isNotNull()),
+        "sum_flight_savings": total(flight_savings()),
+        "sum_route_km": total(route_km()),
+        "sum_hotel_discount_amount": total(F.col("hotel_discount_amount")),
+        "sum_checked_bags": total(F.col("checked_bags")),
+        "cancellation_rows": rows_where(F.col("cancellation")),
+        "flight_booked_rows": rows_where(F.col("flight_booked")),
+        "hotel_booked_rows": rows_where(F.col("hotel_booked")),
     }
 
 
-def reward_statistics(detail_marker: str | None = None) -> list[Column]:
+def reward_statistics(detail_marker: str | None = None, weight: str | None = None) -> list[Column]:
     """Aggregates of :data:`REWARD_STATISTICS`, aliased by name."""
-    return [expr.alias(name) for name, expr in reward_statistic_exprs(detail_marker).items()]
+    return [expr.alias(name) for name, expr in reward_statistic_exprs(detail_marker, weight).items()]
 
 
 def reward_metrics() -> dict[str, Column]:

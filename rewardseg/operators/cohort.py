@@ -127,7 +127,13 @@ def collapsed_trip_sides(flights: DataFrame, hotels: DataFrame) -> tuple[DataFra
     return collapse_copies(flights, FLIGHT_COPIES), collapse_copies(hotels, HOTEL_COPIES)
 
 
-def attach_trips(sessions: DataFrame, flights: DataFrame, hotels: DataFrame, collapsed: bool = False) -> DataFrame:
+def attach_trips(
+    sessions: DataFrame,
+    flights: DataFrame,
+    hotels: DataFrame,
+    collapsed: bool = False,
+    weight: str | None = None,
+) -> DataFrame:
     """Left joins on ``trip_id`` to flights and, independently, to hotels.
 
     Output: input columns, then flights columns but ``trip_id``, then hotels
@@ -142,6 +148,12 @@ def attach_trips(sessions: DataFrame, flights: DataFrame, hotels: DataFrame, col
     outer join). Sessions without a trip skip the exchange (see module notes)
     and get NULL trip columns. With ``collapsed`` the two sides are already
     the output of :func:`collapsed_trip_sides`.
+
+    With ``weight`` the rows are not repeated: each joined row carries the
+    number of times it stands for in a column of that name (1 for sessions
+    without a trip). Additive statistics weighted by it equal those of the
+    repeated rows, and a trip whose copies are a large share of the table
+    then never has its rows produced by one task.
     """
     if not collapsed:
         flights, hotels = collapsed_trip_sides(flights, hotels)
@@ -152,10 +164,14 @@ def attach_trips(sessions: DataFrame, flights: DataFrame, hotels: DataFrame, col
     without_trip = sessions.where(F.col("trip_id").isNull())
     joined = with_trip.join(flights, on="trip_id", how="left").join(hotels, on="trip_id", how="left")
     copies = F.coalesce(F.col(FLIGHT_COPIES), F.lit(1)) * F.coalesce(F.col(HOTEL_COPIES), F.lit(1))
-    repeated = joined.select(*out_cols, F.explode(F.sequence(F.lit(1), copies)).alias("__copy")).select(*out_cols)
     empty_trip = [F.lit(None).cast(flights.schema[c].dataType).alias(c) for c in flight_cols] + [
         F.lit(None).cast(hotels.schema[c].dataType).alias(c) for c in hotel_cols
     ]
+    if weight is not None:
+        weighted = joined.select(*out_cols, copies.cast("bigint").alias(weight))
+        single = F.lit(1).cast("bigint").alias(weight)
+        return weighted.unionByName(without_trip.select(*sessions.columns, *empty_trip, single))
+    repeated = joined.select(*out_cols, F.explode(F.sequence(F.lit(1), copies)).alias("__copy")).select(*out_cols)
     return repeated.unionByName(without_trip.select(*sessions.columns, *empty_trip))
 
 
@@ -167,6 +183,7 @@ def cohort_detail(
     flight_columns: tuple[str, ...] | None = None,
     hotel_columns: tuple[str, ...] | None = None,
     user_columns: tuple[str, ...] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Every cohort session since the cutoff with its user, flight and hotel columns.
 
@@ -176,7 +193,8 @@ def cohort_detail(
     use; the others are then never read or shuffled. The rows per session stay the same, so
     counts and sums over detail rows do not change (rows that differ only in
     unread columns are merged into one weighted row and repeated after the
-    join, see :func:`attach_trips`).
+    join, see :func:`attach_trips`). With ``weight`` they are not repeated but
+    carry their number of repetitions in that column.
     """
     if cohort is None:
         cohort = active_cohort(tables.sessions, since, min_sessions)
@@ -186,7 +204,7 @@ def cohort_detail(
     recent = sessions_since(tables.sessions, since)
     members = restrict_to_cohort(recent, cohort)
     # Members come from a semi-join on user_id, so none has a NULL user.
-    return attach_trips(attach_users(members, users, user_nullable=False), flights, hotels)
+    return attach_trips(attach_users(members, users, user_nullable=False), flights, hotels, weight=weight)
 
 
 def sessions_with_trips(tables: Tables) -> DataFrame:

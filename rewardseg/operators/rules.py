@@ -36,9 +36,19 @@ def flags_from_statistics(stats: DataFrame, threshold: float = DEFAULT_THRESHOLD
     return stats.select("user_id", *[flags[n].alias(n) for n in FLAG_COLUMNS])
 
 
-def segment_flags_from_detail(detail: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """One row per user of ``detail`` with the five flags, in :data:`FLAG_COLUMNS` order."""
-    return flags_from_statistics(detail.groupBy("user_id").agg(*reward_statistics()), threshold)
+def segment_flags_from_detail(
+    detail: DataFrame, threshold: float = DEFAULT_THRESHOLD, weight: str | None = None
+) -> DataFrame:
+    """One row per user of ``detail`` with the five flags, in :data:`FLAG_COLUMNS` order.
+
+    ``weight`` names a column giving how many detail rows each row stands for.
+    """
+    stats = detail.groupBy("user_id").agg(*reward_statistics(weight=weight))
+    return flags_from_statistics(stats, threshold)
+
+
+# Column of weighted detail rows: how many identical detail rows a row stands for.
+COPIES = "__copies"
 
 
 def segment_flags(
@@ -47,7 +57,11 @@ def segment_flags(
     min_sessions: int = DEFAULT_MIN_SESSIONS,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """The five reward flags of every active cohort user."""
+    """The five reward flags of every active cohort user.
+
+    The flags need only counts and sums, so copied trip rows are counted by
+    weight and never repeated (see :func:`rewardseg.operators.cohort.attach_trips`).
+    """
     detail = cohort_detail(
         tables,
         since,
@@ -55,8 +69,9 @@ def segment_flags(
         flight_columns=REWARD_FLIGHT_COLUMNS,
         hotel_columns=REWARD_HOTEL_COLUMNS,
         user_columns=("home_airport_lat", "home_airport_lon"),
+        weight=COPIES,
     )
-    return segment_flags_from_detail(detail, threshold)
+    return segment_flags_from_detail(detail, threshold, weight=COPIES)
 
 
 def single_flag(detail: DataFrame, name: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

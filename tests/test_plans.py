@@ -64,10 +64,14 @@ def test_cutoff_pushed_into_scan_and_columns_pruned(spark):
 
 
 def test_copies_merged_before_trip_join(spark):
-    df = batch.segment_flags(spark, data_dir("sf0.01"))
-    plan = executed_plan(df)
+    # Profiles need every detail row, so merged copies are repeated after the join.
+    plan = executed_plan(batch.user_profile(spark, data_dir("sf0.01")))
     assert plan.count("HashAggregate") >= 4  # cohort, flights copies, hotels copies, per-user statistics
     assert "Generate explode(sequence(" in plan
+    # The flags need only counts and sums, so merged copies are counted by weight.
+    plan = executed_plan(batch.segment_flags(spark, data_dir("sf0.01")))
+    assert plan.count("HashAggregate") >= 4
+    assert "explode(sequence(" not in plan
 
 
 def _write(spark, folder: Path, name: str, rows, schema):
