@@ -62,7 +62,14 @@ def segment_flags(
     The flags need only counts and sums, so copied trip rows are counted by
     weight and never repeated (see :func:`rewardseg.operators.cohort.attach_trips`).
     """
-    detail = cohort_detail(
+    return segment_flags_from_detail(reward_detail(tables, since, min_sessions), threshold, weight=COPIES)
+
+
+def reward_detail(
+    tables: Tables, since: str | dt.date = DEFAULT_SINCE, min_sessions: int = DEFAULT_MIN_SESSIONS
+) -> DataFrame:
+    """Cohort detail rows with only the columns the flags read, weighted in :data:`COPIES`."""
+    return cohort_detail(
         tables,
         since,
         min_sessions,
@@ -71,39 +78,42 @@ def segment_flags(
         user_columns=("home_airport_lat", "home_airport_lon"),
         weight=COPIES,
     )
-    return segment_flags_from_detail(detail, threshold, weight=COPIES)
 
 
-def single_flag(detail: DataFrame, name: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def single_flag(
+    detail: DataFrame, name: str, threshold: float = DEFAULT_THRESHOLD, weight: str | None = None
+) -> DataFrame:
     """``user_id`` and one reward flag; Catalyst prunes the statistics it does not need."""
     if name not in FLAG_COLUMNS:
         raise ValueError(f"unknown reward flag {name!r}")
-    return segment_flags_from_detail(detail, threshold).select("user_id", name)
+    return segment_flags_from_detail(detail, threshold, weight).select("user_id", name)
 
 
-def flag_checked_bag(detail: DataFrame) -> DataFrame:
+def flag_checked_bag(detail: DataFrame, weight: str | None = None) -> DataFrame:
     """1 for users whose checked bags sum to 0 (NULL as 0), so also without flights."""
-    return single_flag(detail, "free_checked_bag_segment")
+    return single_flag(detail, "free_checked_bag_segment", weight=weight)
 
 
-def flag_hotel_meal(detail: DataFrame) -> DataFrame:
+def flag_hotel_meal(detail: DataFrame, weight: str | None = None) -> DataFrame:
     """1 for users whose hotel discount amounts sum to 0 (NULL as 0)."""
-    return single_flag(detail, "free_hotel_meal_segment")
+    return single_flag(detail, "free_hotel_meal_segment", weight=weight)
 
 
-def flag_cancellation(detail: DataFrame) -> DataFrame:
+def flag_cancellation(detail: DataFrame, weight: str | None = None) -> DataFrame:
     """1 for users with any cancellation session since the cutoff."""
-    return single_flag(detail, "no_cancellation_fees_segment")
+    return single_flag(detail, "no_cancellation_fees_segment", weight=weight)
 
 
-def flag_discounts(detail: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def flag_discounts(
+    detail: DataFrame, threshold: float = DEFAULT_THRESHOLD, weight: str | None = None
+) -> DataFrame:
     """1 for users whose bargain hunter index is strictly above ``threshold``."""
-    return single_flag(detail, "exclusive_discounts_segment", threshold)
+    return single_flag(detail, "exclusive_discounts_segment", threshold, weight)
 
 
-def flag_hotel_night(detail: DataFrame) -> DataFrame:
+def flag_hotel_night(detail: DataFrame, weight: str | None = None) -> DataFrame:
     """1 for users who booked some flight and no hotel at all."""
-    return single_flag(detail, "one_night_hotel_free_with_flight_segment")
+    return single_flag(detail, "one_night_hotel_free_with_flight_segment", weight=weight)
 
 
 def assign_by_priority(

@@ -29,6 +29,11 @@ def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_ops.profile_detail(_tables(spark, tables_dir), DEFAULT_SINCE, DEFAULT_MIN_SESSIONS)
 
 
+def _reward_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort detail rows with the columns the reward flags read, copies as weights."""
+    return rules.reward_detail(_tables(spark, tables_dir), DEFAULT_SINCE, DEFAULT_MIN_SESSIONS)
+
+
 # ----------------------------------------------------------- tables, catalog
 
 
@@ -155,23 +160,23 @@ def user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_checked_bag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.flag_checked_bag(_detail(spark, tables_dir))
+    return rules.flag_checked_bag(_reward_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def flag_hotel_meal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.flag_hotel_meal(_detail(spark, tables_dir))
+    return rules.flag_hotel_meal(_reward_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def flag_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.flag_cancellation(_detail(spark, tables_dir))
+    return rules.flag_cancellation(_reward_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def flag_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.flag_discounts(_detail(spark, tables_dir))
+    return rules.flag_discounts(_reward_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def flag_hotel_night(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.flag_hotel_night(_detail(spark, tables_dir))
+    return rules.flag_hotel_night(_reward_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def segment_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
