@@ -143,7 +143,8 @@ def reward_statistics_stream(
     micro-batch (stream-static left joins), so every joined row counts. The
     flights and hotels columns the flags read are merged into weighted rows
     and saved once when the stream starts, so a micro-batch joins against the
-    saved table instead of re-aggregating both tables.
+    saved table instead of re-aggregating both tables; joined rows keep their
+    number of copies as a weight and are never repeated.
     """
     recent = sessions_since(stream, since).where(F.col("user_id").isNotNull())
     flights, hotels = collapsed_trip_sides(
@@ -153,14 +154,19 @@ def reward_statistics_stream(
     flights = materialize(flights, "stream_flights")
     hotels = materialize(hotels, "stream_hotels")
     homes = static.users.select("user_id", "home_airport_lat", "home_airport_lon")
-    detail = attach_trips(attach_users(recent, homes, user_nullable=False), flights, hotels, collapsed=True)
+    detail = attach_trips(
+        attach_users(recent, homes, user_nullable=False), flights, hotels, collapsed=True, weight="__copies"
+    )
     detail = detail.withColumn("__detail", F.lit(1))
     markers = recent.select("user_id", F.lit(1).alias("__session"))
     rows = detail.unionByName(markers, allowMissingColumns=True)
     return (
         rows.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count(F.col("__session")).alias("session_count"), *reward_statistics("__detail"))
+        .agg(
+            F.count(F.col("__session")).alias("session_count"),
+            *reward_statistics("__detail", weight="__copies"),
+        )
     )
 
 
