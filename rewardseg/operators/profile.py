@@ -168,23 +168,24 @@ def discount_savings(detail: DataFrame) -> DataFrame:
     )
 
 
-def _from_statistics(detail: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    stats = detail.groupBy("user_id").agg(*reward_statistics())
+def _from_statistics(detail: DataFrame, columns: dict[str, Column], weight: str | None = None) -> DataFrame:
+    stats = detail.groupBy("user_id").agg(*reward_statistics(weight=weight))
     return stats.select("user_id", *[c.alias(n) for n, c in columns.items()])
 
 
-def savings_per_km(detail: DataFrame) -> DataFrame:
+def savings_per_km(detail: DataFrame, weight: str | None = None) -> DataFrame:
     """Per user: flight dollars saved per planar km from the home airport.
 
     The numerator skips rows without a discount amount or fare, the denominator
     rows without a coordinate; a zero or NULL distance sum gives NULL.
+    ``weight`` names a column giving how many detail rows each row stands for.
     """
-    return _from_statistics(detail, {"ads_per_km": reward_metrics()["ads_per_km"]})
+    return _from_statistics(detail, {"ads_per_km": reward_metrics()["ads_per_km"]}, weight)
 
 
-def bargain_index(detail: DataFrame) -> DataFrame:
+def bargain_index(detail: DataFrame, weight: str | None = None) -> DataFrame:
     """Per user: savings per km x share of flight-discount rows x mean flight discount."""
-    return _from_statistics(detail, {"bargain_hunter_index": reward_metrics()["bargain_hunter_index"]})
+    return _from_statistics(detail, {"bargain_hunter_index": reward_metrics()["bargain_hunter_index"]}, weight)
 
 
 def mean_session_time(detail: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ def discount_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def savings_per_km(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_ops.savings_per_km(_detail(spark, tables_dir))
+    return profile_ops.savings_per_km(_reward_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def mean_session_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def mean_session_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bargain_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_ops.bargain_index(_detail(spark, tables_dir))
+    return profile_ops.bargain_index(_reward_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
