@@ -136,12 +136,18 @@ def hotel_stats(detail: DataFrame) -> DataFrame:
     return _per_user(detail, hotel_stat_exprs())
 
 
-def proportion_of_rows(flag: str) -> Column:
-    """Share of all detail rows where a boolean column is true."""
-    return F.try_divide(F.count_if(F.col(flag)).cast("double"), F.count(F.lit(1)))
+def proportion_of_rows(flag: str, weight: str | None = None) -> Column:
+    """Share of all detail rows where a boolean column is true.
+
+    With ``weight`` each row stands for that many detail rows.
+    """
+    if weight is None:
+        return F.try_divide(F.count_if(F.col(flag)).cast("double"), F.count(F.lit(1)))
+    true_rows = F.coalesce(F.sum(F.when(F.col(flag), F.col(weight))), F.lit(0))
+    return F.try_divide(true_rows.cast("double"), F.sum(F.col(weight)))
 
 
-def discount_proportions(detail: DataFrame) -> DataFrame:
+def discount_proportions(detail: DataFrame, weight: str | None = None) -> DataFrame:
     """Per user: share of detail rows with a flight discount and with a hotel discount.
 
     The divisor is every detail row, booking or not, including joined trip copies.
@@ -149,8 +155,8 @@ def discount_proportions(detail: DataFrame) -> DataFrame:
     return _per_user(
         detail,
         {
-            "discount_flight_proportion": proportion_of_rows("flight_discount"),
-            "discount_hotel_proportion": proportion_of_rows("hotel_discount"),
+            "discount_flight_proportion": proportion_of_rows("flight_discount", weight),
+            "discount_hotel_proportion": proportion_of_rows("hotel_discount", weight),
         },
     )
 
@@ -188,11 +194,18 @@ def bargain_index(detail: DataFrame, weight: str | None = None) -> DataFrame:
     return _from_statistics(detail, {"bargain_hunter_index": reward_metrics()["bargain_hunter_index"]}, weight)
 
 
-def mean_session_time(detail: DataFrame) -> DataFrame:
-    """Per user: mean session length in seconds over detail rows with an end time."""
-    return _per_user(
-        detail, {"mean_session_time_sec": F.avg(seconds_between("session_start", "session_end"))}
-    )
+def mean_session_time(detail: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per user: mean session length in seconds over detail rows with an end time.
+
+    With ``weight`` each row stands for that many detail rows.
+    """
+    seconds = seconds_between("session_start", "session_end")
+    if weight is None:
+        mean = F.avg(seconds)
+    else:
+        w = F.col(weight)
+        mean = F.try_divide(F.sum(seconds * w), F.sum(F.when(seconds.isNotNull(), w)).cast("double"))
+    return _per_user(detail, {"mean_session_time_sec": mean})
 
 
 def session_seconds(sessions: DataFrame) -> DataFrame:

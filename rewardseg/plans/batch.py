@@ -132,7 +132,7 @@ def user_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discount_proportions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_ops.discount_proportions(_detail(spark, tables_dir))
+    return profile_ops.discount_proportions(_reward_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def discount_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def savings_per_km(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mean_session_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_ops.mean_session_time(_detail(spark, tables_dir))
+    return profile_ops.mean_session_time(_reward_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def bargain_index(spark: SparkSession, tables_dir: str) -> DataFrame:

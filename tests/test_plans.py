@@ -114,7 +114,18 @@ def test_hot_keys(spark, scratch):
     _write(spark, folder, "users", users, expected_schema("users"))
     _write(spark, folder, "flights", flights, expected_schema("flights"))
     _write(spark, folder, "hotels", hotels, expected_schema("hotels"))
-    for name in ("segment_flags", "rule_segmentation", "user_profile", "session_stats", "flight_stats"):
+    for name in (
+        "segment_flags",
+        "rule_segmentation",
+        "user_profile",
+        "session_stats",
+        "flight_stats",
+        "discount_proportions",
+        "mean_session_time",
+        "savings_per_km",
+        "bargain_index",
+        "flag_discounts",
+    ):
         expected = duckdb_rows(str(folder), reference_queries()[name])
         actual = getattr(batch, name if name != "rule_segmentation" else "rule_segments")(spark, str(folder))
         assert_same_rows(actual, expected)
