@@ -60,9 +60,15 @@ def hotel_savings() -> Column:
     return F.col("hotel_discount_amount") * F.col("hotel_per_room_usd")
 
 
-def decimal_mean(values: Column) -> Column:
-    """Mean of non-NULL values: exact sum cast to double over the count; NULL if none."""
-    return F.try_divide(F.sum(values).cast("double"), F.count(values))
+def decimal_mean(values: Column, weight: str | None = None) -> Column:
+    """Mean of non-NULL values: exact sum cast to double over the count; NULL if none.
+
+    With ``weight`` each row stands for that many rows.
+    """
+    if weight is None:
+        return F.try_divide(F.sum(values).cast("double"), F.count(values))
+    w = F.col(weight)
+    return F.try_divide(F.sum(values * w).cast("double"), F.sum(F.when(values.isNotNull(), w)))
 
 
 def count_true(flag: str) -> Column:

@@ -52,9 +52,15 @@ PROFILE_USER_COLUMNS = ("home_airport_lat", "home_airport_lon")
 
 
 def profile_detail(
-    tables: Tables, since: str | dt.date = DEFAULT_SINCE, min_sessions: int = DEFAULT_MIN_SESSIONS
+    tables: Tables,
+    since: str | dt.date = DEFAULT_SINCE,
+    min_sessions: int = DEFAULT_MIN_SESSIONS,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Cohort detail rows with only the users and trip columns the per-row metrics read."""
+    """Cohort detail rows with only the users and trip columns the per-row metrics read.
+
+    With ``weight`` copied trip rows are not repeated but counted in that column.
+    """
     return cohort_detail(
         tables,
         since,
@@ -62,6 +68,7 @@ def profile_detail(
         flight_columns=PROFILE_FLIGHT_COLUMNS,
         hotel_columns=PROFILE_HOTEL_COLUMNS,
         user_columns=PROFILE_USER_COLUMNS,
+        weight=weight,
     )
 
 
@@ -161,15 +168,18 @@ def discount_proportions(detail: DataFrame, weight: str | None = None) -> DataFr
     )
 
 
-def discount_savings(detail: DataFrame) -> DataFrame:
-    """Per user: mean discount fractions and mean dollars saved on flights and hotels."""
+def discount_savings(detail: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per user: mean discount fractions and mean dollars saved on flights and hotels.
+
+    With ``weight`` each row stands for that many detail rows.
+    """
     return _per_user(
         detail,
         {
-            "average_flight_discount": decimal_mean(F.col("flight_discount_amount")),
-            "ads": decimal_mean(flight_savings()),
-            "average_hotel_discount": decimal_mean(F.col("hotel_discount_amount")),
-            "ads_hotel": decimal_mean(hotel_savings()),
+            "average_flight_discount": decimal_mean(F.col("flight_discount_amount"), weight),
+            "ads": decimal_mean(flight_savings(), weight),
+            "average_hotel_discount": decimal_mean(F.col("hotel_discount_amount"), weight),
+            "ads_hotel": decimal_mean(hotel_savings(), weight),
         },
     )
 

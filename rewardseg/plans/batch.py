@@ -136,7 +136,8 @@ def discount_proportions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discount_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_ops.discount_savings(_detail(spark, tables_dir))
+    detail = profile_ops.profile_detail(_tables(spark, tables_dir), DEFAULT_SINCE, DEFAULT_MIN_SESSIONS, rules.COPIES)
+    return profile_ops.discount_savings(detail, weight=rules.COPIES)
 
 
 def savings_per_km(spark: SparkSession, tables_dir: str) -> DataFrame:

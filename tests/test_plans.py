@@ -121,6 +121,7 @@ def test_hot_keys(spark, scratch):
         "session_stats",
         "flight_stats",
         "discount_proportions",
+        "discount_savings",
         "mean_session_time",
         "savings_per_km",
         "bargain_index",
