@@ -15,7 +15,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rewardseg.functions.statistics import decimal_mean, reward_metrics, reward_statistics
 from rewardseg.operators.profile import user_profile
+from rewardseg.operators.rules import COPIES, reward_detail
 from rewardseg.settings import DEFAULT_AS_OF, DEFAULT_MIN_SESSIONS, DEFAULT_SINCE
 from rewardseg.sources.tables import Tables
 
@@ -35,6 +37,26 @@ def select_features(profile: DataFrame, features: tuple[str, ...] = FEATURES) ->
     return profile.select("user_id", *[F.col(f).cast("double").alias(f) for f in features])
 
 
+def weighted_feature_exprs(weight: str) -> dict[str, Column]:
+    """Aggregates for the features other than the bargain hunter index, over
+    detail rows weighted by ``weight`` (each row standing for that many detail
+    rows); equal to the profile columns of the same names."""
+    w = F.col(weight)
+
+    def count_true_weighted(flag: str) -> Column:
+        return F.sum(F.col(flag).cast("int") * w)
+
+    return {
+        "avg_hotel_discount_amount": decimal_mean(F.col("hotel_discount_amount"), weight),
+        "avg_checked_bags": F.try_divide(
+            F.sum(F.col("checked_bags") * w).cast("double"), F.sum(F.when(F.col("checked_bags").isNotNull(), w))
+        ),
+        "num_cancellation": count_true_weighted("cancellation"),
+        "num_flight_booked": count_true_weighted("flight_booked"),
+        "num_hotel_booked": count_true_weighted("hotel_booked"),
+    }
+
+
 def cluster_features(
     tables: Tables,
     since: str | dt.date = DEFAULT_SINCE,
@@ -43,8 +65,20 @@ def cluster_features(
 ) -> DataFrame:
     """The clustering features of every active cohort user, before imputation.
 
-    Only the aggregates behind the selected features survive column pruning.
+    The standard features need only counts, sums and means, so they are
+    computed from detail rows that count copied trip rows by weight (one
+    aggregation, nothing repeated); the bargain hunter index is derived from
+    the weighted reward statistics. Other selections come from the profile,
+    where only the aggregates behind the selected features survive pruning.
     """
+    if set(features) <= set(FEATURES):
+        detail = reward_detail(tables, since, min_sessions)
+        direct = weighted_feature_exprs(COPIES)
+        per_user = detail.groupBy("user_id").agg(
+            *[e.alias(n) for n, e in direct.items()], *reward_statistics(weight=COPIES)
+        )
+        index = reward_metrics()["bargain_hunter_index"]
+        return select_features(per_user.withColumn("bargain_hunter_index", index), features)
     return select_features(user_profile(tables, since, min_sessions, DEFAULT_AS_OF), features)
 
 
