@@ -71,3 +71,17 @@ def test_results_do_not_depend_on_partitioning(spark):
         shuffled = _repartitioned(tables, parts)
         assert_same_rows(rules.segment_flags(shuffled), flags)
         assert_same_rows(user_profile(shuffled), profile)
+
+
+def test_weighted_rows_equal_repeated_rows(spark):
+    from pyspark.sql import functions as F
+
+    from rewardseg.functions.statistics import REWARD_STATISTICS, reward_statistics
+    from rewardseg.operators.cohort import cohort_detail
+    from rewardseg.operators.rules import COPIES
+
+    tables = load_tables(spark, data_dir("odd"))
+    repeated = cohort_detail(tables).groupBy("user_id").agg(*reward_statistics())
+    weighted = cohort_detail(tables, weight=COPIES).groupBy("user_id").agg(*reward_statistics(weight=COPIES))
+    as_double = [F.col(n).cast("double").alias(n) for n in REWARD_STATISTICS]
+    assert_same_rows(weighted.select("user_id", *as_double), _as_result(repeated.select("user_id", *as_double)))
