@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewardseg.llm import quality
+from rewardseg.llm import decontamination, quality, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,15 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by repetition limits and distance from its language."""
     return quality.quality_verdicts(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find benchmark windows in every document by suffix arrays."""
+    columns = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "longest_match"]
+    found = decontamination.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(columns)
+
+
+def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints are linked by up to 4 differing bits."""
+    return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
