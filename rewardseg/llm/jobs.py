@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rewardseg.llm import decontamination, quality, simhash
+from rewardseg.llm import decontamination, linededup, packing, quality, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +27,14 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by up to 4 differing bits."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into as few sequences of 2,048 tokens as can be found."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that match an earlier line, and the numbers of those."""
+    kept = linededup.remove_repeated_lines(_table(spark, tables_dir, "documents"), removed="removed_lines")
+    return kept.select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
