@@ -2,9 +2,9 @@
 
 A line is the set of its five-word runs, and two lines match at a Jaccard
 similarity of 0.8. Runs are ordered by rarity; matching lines must then share
-one of the first few (prefix filter). Lines that share such runs are linked
-into families, and a line is compared within its family only, after length and
-positional filters.
+some of the first few (prefix filter). Lines that share enough of them are
+linked into families, and a line is compared within its family only, after
+length and positional filters.
 """
 
 from __future__ import annotations
@@ -25,7 +25,11 @@ RUN_WORDS = 5
 # Similarity of matching lines, in percent.
 SIMILAR = 80
 # Counters for the rarity of runs. Runs that share a counter only lose some order, never a match.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
+# Prefixes are long enough for matching lines to share so many runs, which unrelated lines hardly do.
+SHARED_RUNS = 3
+# Runs that more lines have in their prefix link all of these lines instead of counting pairs.
+PAIRED_LINES = 32
 # Lines of a family that are compared in one task; larger families are cut into blocks.
 BLOCK_LINES = 256
 # Up to so many rows a table is sent to every task instead of shuffling documents.
@@ -60,7 +64,9 @@ def line_runs(texts: list[bytes], frequency: np.ndarray) -> LineRuns:
     powers = np.cumprod(np.full(int(sizes.max()), np.uint64(0xC2B2AE3D27D4EB4F)))
     lines = mixed(np.add.reduceat(words.hashes * powers[place], first))[long]
     owner = (np.cumsum(long) - 1)[np.repeat(np.arange(len(sizes)), sizes)[at]]
-    order = np.lexsort((runs, frequency[runs % np.uint64(COUNTERS)], owner))
+    # One sort key: line (20 bits), magnitude of the frequency (6), and the run's first 38 bits.
+    magnitude = frequency[runs % np.uint64(COUNTERS)].astype(np.uint64)
+    order = np.argsort((owner.astype(np.uint64) << np.uint64(44)) | (magnitude << np.uint64(38)) | (runs >> np.uint64(26)))
     runs, owner = runs[order], owner[order]
     new = np.r_[True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])]
     runs, owner = runs[new], owner[new]
@@ -76,8 +82,8 @@ def needed_overlap(one: int, other: int) -> int:
 
 
 def prefix_size(runs):
-    """How many of a line's rarest runs hold one that any match shares."""
-    return runs - -(-SIMILAR * runs // 100) + 1
+    """How many of a line's rarest runs hold ``SHARED_RUNS`` (or all) that any match shares."""
+    return np.minimum(runs, runs - -(-SIMILAR * runs // 100) + SHARED_RUNS)
 
 
 def similar(one: tuple[list[int], set[int]], other: tuple[list[int], set[int]]) -> bool:
@@ -99,21 +105,26 @@ def _arrow(columns: list, names: list[str]) -> pa.RecordBatch:
 
 
 def _run_frequency(texts: DataFrame) -> np.ndarray:
-    """How often runs occur in all documents, in a fixed number of counters."""
+    """How often runs occur in all documents, by magnitude, in a fixed number of counters.
+
+    Each magnitude is 1.2 times the one before.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, even = np.zeros(COUNTERS, np.int64), np.zeros(COUNTERS, np.int64)
+        totals = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             own = texts_of(batch.column(0))
             for part in portions(own):
-                totals += np.bincount((line_runs(own[part], even).runs % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                runs = run_hashes(word_hashes(own[part], NOT_SPACE, fold=True).hashes, RUN_WORDS)
+                totals += np.bincount((runs % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(totals)
         yield _arrow([used, totals[used]], ["counter", "n"])
 
     counted = texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(COUNTERS, np.int64)
     frequency[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
-    return frequency
+    usual = max(1.0, float(np.median(frequency)))
+    return np.clip(np.log(np.maximum(frequency, usual) / usual) / np.log(1.2), 0, 63).astype(np.int64)
 
 
 def _lines(frequency: np.ndarray):
@@ -170,7 +181,7 @@ def _later_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _arrow([pa.array(matched, pa.int64())], ["line"])
 
 
-def _joined(docs: DataFrame, small: DataFrame, how: str) -> DataFrame:
+def join_documents(docs: DataFrame, small: DataFrame, how: str) -> DataFrame:
     """Join documents to a saved table by ``doc_id``, without shuffling texts if the table is small."""
     return docs.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, "doc_id", how)
 
@@ -184,12 +195,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     frequency = _run_frequency(texts.select("text"))
     lines = materialize(texts.mapInArrow(_lines(frequency), "doc_id long, number int, line long, prefix array<long>"), "lines")
     position = F.struct("doc_id", "number")
-    firsts = materialize(lines.groupBy("line").agg(F.min(position).alias("first"), F.count("*").alias("copies")), "first-lines")
-
-    # Lines that share a run of their prefixes belong to one family.
-    keyed = lines.select("line", F.explode("prefix").alias("run"))
-    shared = keyed.groupBy("run").agg(F.min("line").alias("leader"), F.max("line").alias("last")).where("leader < last")
-    links = keyed.join(materialize(shared.select("run", "leader"), "shared-runs"), "run").select("line", "leader")
+    firsts = materialize(
+        lines.groupBy("line").agg(F.min(position).alias("first"), F.count("*").alias("copies"), F.any_value("prefix").alias("prefix")),
+        "first-lines",
+    )
+    keyed = firsts.select("line", F.size("prefix").alias("size"), F.explode("prefix").alias("run"))
+    shared = keyed.groupBy("run").agg(F.min("line").alias("leader"), F.count("*").alias("lines")).where("lines > 1")
+    keyed = materialize(keyed.join(shared, "run"), "shared-runs")
+    few = keyed.where(F.col("lines") <= PAIRED_LINES)
+    other = few.select("run", F.col("line").alias("other"), F.col("size").alias("other_size"))
+    pairs = few.join(other, "run").where("line < other").groupBy("line", "other")
+    enough = pairs.agg(F.count("*").alias("n"), F.min(F.least("size", "other_size", F.lit(SHARED_RUNS))).alias("needed")).where("n >= needed")
+    links = enough.select("line", "other").union(keyed.where(F.col("lines") > PAIRED_LINES).select("line", "leader"))
     families = connected_components(links).withColumnsRenamed({"node": "line", "root": "family"})
     members = materialize(families.join(firsts, "line").select("line", "family", "first.*"), "families")
 
@@ -202,7 +219,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     wanted = members.join(large, "family", "left").groupBy("doc_id").agg(
         F.collect_list(F.struct("number", "line", groups.alias("groups"))).alias("wanted")
     )
-    sets = _joined(texts, materialize(wanted, "wanted-lines"), "inner").select("doc_id", "text", "wanted")
+    sets = join_documents(texts, materialize(wanted, "wanted-lines"), "inner").select("doc_id", "text", "wanted")
     sets = sets.mapInArrow(_selected_runs(frequency), "family long, doc_id long, number long, line long, runs array<long>")
     ordered = sets.repartition("family").sortWithinPartitions("family", "doc_id", "number")
     matched = ordered.mapInArrow(_later_matches, "line long").distinct().withColumn("matched", F.lit(True))
@@ -223,7 +240,7 @@ def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFr
     names an extra column for the numbers of the removed lines.
     """
     found = materialize(repeated_lines(docs), "removed-lines").withColumnRenamed("removed", "_removed_lines")
-    joined = _joined(docs, found, "left")
+    joined = join_documents(docs, found, "left")
     kept = F.filter(F.split("text", "\n", -1), lambda _, number: ~F.array_contains("_removed_lines", number))
     text = F.when(F.col("_removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns]
