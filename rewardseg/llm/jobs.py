@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardseg.llm import decontamination, linededup, packing, quality, simhash
+from rewardseg.llm import binary, decontamination, linededup, lmscore, packing, quality, secrets, simhash, toxicity, urlfilter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,29 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without lines that match an earlier line, and the numbers of those."""
     kept = linededup.remove_repeated_lines(_table(spark, tables_dir, "documents"), removed="removed_lines")
     return kept.select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the toxicity of every document."""
+    return toxicity.score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by URL rules and what its aliases inherit."""
+    return urlfilter.judge_pages(_table(spark, tables_dir, "pages"))
+
+
+def target_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents by cross-entropy difference, with those labelled good as the target."""
+    good = _table(spark, tables_dir, "labels").where("quality = 1")
+    return lmscore.score_documents(_table(spark, tables_dir, "documents"), good)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find secrets in every document."""
+    return secrets.find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids, and list what the files hold."""
+    return binary.write_and_read(_table(spark, tables_dir, "documents"))
