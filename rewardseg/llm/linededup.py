@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardseg.llm.components import connected_components
@@ -195,13 +195,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     frequency = _run_frequency(texts.select("text"))
     lines = materialize(texts.mapInArrow(_lines(frequency), "doc_id long, number int, line long, prefix array<long>"), "lines")
     position = F.struct("doc_id", "number")
-    firsts = materialize(
-        lines.groupBy("line").agg(F.min(position).alias("first"), F.count("*").alias("copies"), F.any_value("prefix").alias("prefix")),
-        "first-lines",
-    )
-    keyed = firsts.select("line", F.size("prefix").alias("size"), F.explode("prefix").alias("run"))
-    shared = keyed.groupBy("run").agg(F.min("line").alias("leader"), F.count("*").alias("lines")).where("lines > 1")
-    keyed = materialize(keyed.join(shared, "run"), "shared-runs")
+    firsts = materialize(lines.groupBy("line").agg(F.min(position).alias("first"), F.count("*").alias("copies")), "first-lines")
+    prefixes = lines.groupBy("line").agg(F.any_value("prefix").alias("prefix"))
+    keyed = prefixes.select("line", F.size("prefix").cast("short").alias("size"), F.explode("prefix").alias("run"))
+    same = Window.partitionBy("run")
+    keyed = keyed.withColumns({"leader": F.min("line").over(same), "lines": F.count("*").over(same)}).where("lines > 1")
+    keyed = materialize(keyed, "shared-runs")
     few = keyed.where(F.col("lines") <= PAIRED_LINES)
     other = few.select("run", F.col("line").alias("other"), F.col("size").alias("other_size"))
     pairs = few.join(other, "run").where("line < other").groupBy("line", "other")
