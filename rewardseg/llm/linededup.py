@@ -28,8 +28,8 @@ SIMILAR = 80
 COUNTERS = 1 << 18
 # Prefixes are long enough for matching lines to share so many runs, which unrelated lines hardly do.
 SHARED_RUNS = 3
-# Runs that more lines have in their prefix link all of these lines instead of counting pairs.
-PAIRED_LINES = 32
+# Lines that share a run with more lines are compared with all of these, instead of counting pairs.
+PAIRED_LINES = 64
 # Lines of a family that are compared in one task; larger families are cut into blocks.
 BLOCK_LINES = 256
 # Up to so many rows a table is sent to every task instead of shuffling documents.
@@ -139,8 +139,9 @@ def _lines(frequency: np.ndarray):
                 ends = np.cumsum(sizes)
                 index = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes) + np.repeat(found.begins[:-1], sizes)
                 prefix = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(found.runs[index].view(np.int64)))
-                columns = [ids[part][found.text], found.number.astype(np.int32), found.line.view(np.int64), prefix]
-                yield _arrow(columns, ["doc_id", "number", "line", "prefix"])
+                runs = np.diff(found.begins).astype(np.int32)
+                columns = [ids[part][found.text], found.number.astype(np.int32), found.line.view(np.int64), runs, prefix]
+                yield _arrow(columns, ["doc_id", "number", "line", "runs", "prefix"])
 
     return scan
 
@@ -193,21 +194,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     frequency = _run_frequency(texts.select("text"))
-    lines = materialize(texts.mapInArrow(_lines(frequency), "doc_id long, number int, line long, prefix array<long>"), "lines")
+    lines = materialize(texts.mapInArrow(_lines(frequency), "doc_id long, number int, line long, runs int, prefix array<long>"), "lines")
     position = F.struct("doc_id", "number")
     firsts = materialize(lines.groupBy("line").agg(F.min(position).alias("first"), F.count("*").alias("copies")), "first-lines")
-    prefixes = lines.groupBy("line").agg(F.any_value("prefix").alias("prefix"))
-    keyed = prefixes.select("line", F.size("prefix").cast("short").alias("size"), F.explode("prefix").alias("run"))
-    same = Window.partitionBy("run")
-    keyed = keyed.withColumns({"leader": F.min("line").over(same), "lines": F.count("*").over(same)}).where("lines > 1")
+    prefixes = lines.groupBy("line").agg(F.any_value("runs").alias("runs"), F.any_value("prefix").alias("prefix"))
+    keyed = prefixes.select("line", "runs", F.size("prefix").alias("size"), F.explode("prefix").alias("run"))
+    keyed = keyed.withColumn("lines", F.count("*").over(Window.partitionBy("run"))).where("lines > 1")
     keyed = materialize(keyed, "shared-runs")
     few = keyed.where(F.col("lines") <= PAIRED_LINES)
-    other = few.select("run", F.col("line").alias("other"), F.col("size").alias("other_size"))
-    pairs = few.join(other, "run").where("line < other").groupBy("line", "other")
+    other = few.select("run", F.col("line").alias("other"), F.col("runs").alias("other_runs"), F.col("size").alias("other_size"))
+    lengths = 100 * F.least("runs", "other_runs") >= SIMILAR * F.greatest("runs", "other_runs")
+    pairs = few.join(other, "run").where((F.col("line") < F.col("other")) & lengths).groupBy("line", "other")
     enough = pairs.agg(F.count("*").alias("n"), F.min(F.least("size", "other_size", F.lit(SHARED_RUNS))).alias("needed")).where("n >= needed")
-    links = enough.select("line", "other").union(keyed.where(F.col("lines") > PAIRED_LINES).select("line", "leader"))
-    families = connected_components(links).withColumnsRenamed({"node": "line", "root": "family"})
-    members = materialize(families.join(firsts, "line").select("line", "family", "first.*"), "families")
+    families = connected_components(enough.select("line", "other")).select(F.col("node").alias("line"), F.col("root").alias("family"))
+    frequent = keyed.where(F.col("lines") > PAIRED_LINES).select("line", F.col("run").alias("family"))
+    members = materialize(families.union(frequent).join(firsts, "line").select("line", "family", "first.*"), "families")
 
     # A large family is cut into blocks, and every two blocks meet in a group.
     large = members.groupBy("family").count().where(F.col("count") > BLOCK_LINES)
