@@ -8,6 +8,8 @@ import math
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from rewardseg.operators import clustering
 from rewardseg.plans import clustering as jobs
 from tests.conftest import data_dir
@@ -152,3 +154,26 @@ def test_comparison_margins(spark):
     for r in table:
         by_rule[r.segment_fuzzy] = by_rule.get(r.segment_fuzzy, 0) + r["count"]
     assert by_rule == rule_counts
+
+
+def test_start_vectors_with_few_distinct(spark):
+    """Only distinct vectors are taken, in order, also if there are fewer than asked for."""
+    from rewardseg.operators.clustering import first_distinct_vectors
+
+    df = spark.range(5000).selectExpr("id", "double(id % 3) AS a", "double(id % 3 = 1) AS b")
+    assert first_distinct_vectors(df, ["a", "b"], 5, F.col("id")) == [[0.0, 0.0], [1.0, 1.0], [2.0, 0.0]]
+    assert first_distinct_vectors(df, ["a", "b"], 2, F.col("id")) == [[0.0, 0.0], [1.0, 1.0]]
+
+
+def test_polishing_goes_on_until_means_are_nearest(spark):
+    """Evenly spread points from a bad start take many rounds."""
+    from rewardseg.operators.clustering import polish_to_fixed_point
+
+    points = np.arange(60) / 10
+    df = spark.createDataFrame([(float(x),) for x in points], "x double").coalesce(1)
+    assigning, means = polish_to_fixed_point(df, ["x"], [[0.0], [0.1], [0.2]])
+    own = np.abs(points[:, None] - np.array(assigning).ravel()).argmin(1)
+    exact = np.array([points[own == k].mean() for k in range(3)])
+    assert np.allclose(exact, np.array(means).ravel())
+    distances = np.abs(points[:, None] - exact)
+    assert (distances[np.arange(len(points)), own] <= distances.min(1) + 1e-6).all()
