@@ -1,6 +1,7 @@
 """Streaming jobs over the sessions file of a table folder.
 
-Each job reads ``sessions.parquet`` of ``tables_dir`` as a file stream, runs
+Each job reads ``sessions.parquet`` of ``tables_dir``, a file or a folder of
+part files, as a file stream, runs
 until all present input is processed (an available-now trigger), and returns
 the content of its sink. Sinks and checkpoints go to ``work`` -- by default a
 new folder under the session's checkpoint folder; passing the same ``work``
@@ -16,11 +17,12 @@ from rewardseg.sources.tables import load_tables
 from rewardseg.streaming import sessions as stream_ops
 from rewardseg.streaming.keyed_table import KeyedTable
 
-SESSIONS_FILE = "sessions.parquet"
+# As a pattern the path matches a single file as well as a folder of part files.
+SESSIONS_PATTERN = "sessions.parque[t]"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_ops.read_sessions_stream(spark, tables_dir, file_glob=SESSIONS_FILE)
+    return stream_ops.read_sessions_stream(spark, f"{tables_dir}/{SESSIONS_PATTERN}")
 
 
 def sessions_stream_ingest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

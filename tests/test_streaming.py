@@ -132,3 +132,18 @@ def test_compacted_table_keeps_latest_rows(spark, scratch):
     assert table.versions() == [4]
     reopened = KeyedTable(spark, f"{scratch}/table", ("user_id",), stream_ops.COHORT_SCHEMA, compact_every=2)
     assert_same_rows(reopened.read(), _as_result(counts))
+
+
+def test_stream_jobs_read_part_files(spark, scratch):
+    """A sessions table stored as a folder gives the same results as one file."""
+    from rewardseg.plans import batch, streams
+
+    for name in ("sessions", "users", "flights", "hotels"):
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for folder in (scratch, data_dir("sf0.001")):
+        work = f"{scratch}/work-{folder == scratch}"
+        for _ in range(2):  # the second run resumes and finds nothing new
+            found = sorted(map(tuple, streams.active_cohort_stream(spark, folder, work).collect()))
+            assert found and found == sorted(map(tuple, batch.active_cohort(spark, folder).collect()))
+        assert streams.sessions_stream_ingest(spark, folder).count() == spark.read.parquet(f"{folder}/sessions.parquet").count()
