@@ -3,8 +3,8 @@
 A line is the set of its five-word runs, and two lines match at a Jaccard
 similarity of 0.8. Runs are ordered by rarity; matching lines must then share
 some of the first few (prefix filter). Lines that share enough of them are
-linked into families, and a line is compared within its family only, after
-length and positional filters.
+candidates for each other; each line and its candidates form a family, whose
+lines are compared in one task, after length and positional filters.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardseg.llm.components import connected_components
 from rewardseg.llm.words import NOT_SPACE, mixed, portions, run_hashes, texts_of, word_hashes
 from rewardseg.settings import materialize
 
@@ -206,7 +205,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lengths = 100 * F.least("runs", "other_runs") >= SIMILAR * F.greatest("runs", "other_runs")
     pairs = few.join(other, "run").where((F.col("line") < F.col("other")) & lengths).groupBy("line", "other")
     enough = pairs.agg(F.count("*").alias("n"), F.min(F.least("size", "other_size", F.lit(SHARED_RUNS))).alias("needed")).where("n >= needed")
-    families = connected_components(enough.select("line", "other")).select(F.col("node").alias("line"), F.col("root").alias("family"))
+    # Each line with candidates of a larger hash meets them in a family of its own.
+    families = enough.select(F.explode(F.array("line", "other")).alias("line"), F.col("line").alias("family")).distinct()
     frequent = keyed.where(F.col("lines") > PAIRED_LINES).select("line", F.col("run").alias("family"))
     members = materialize(families.union(frequent).join(firsts, "line").select("line", "family", "first.*"), "families")
 
