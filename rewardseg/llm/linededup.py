@@ -30,7 +30,7 @@ SHARED_RUNS = 3
 # Lines that share a run with more lines are compared with all of these, instead of counting pairs.
 PAIRED_LINES = 64
 # Lines of a family that are compared in one task; larger families are cut into blocks.
-BLOCK_LINES = 256
+BLOCK_LINES = 1024
 # Up to so many rows a table is sent to every task instead of shuffling documents.
 BROADCAST_ROWS = 300_000
 
