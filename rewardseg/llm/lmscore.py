@@ -3,108 +3,221 @@
 Two models count words and word pairs, one in target documents and one in all
 documents. They share one vocabulary, so their losses compare word by word; a
 document's score is the mean difference (cross-entropy difference, in bits).
+
+Every word and pair of the corpus is counted, so the counts grow with it and no
+task holds them all. Documents are read in blocks. A block asks for the counts
+of its own distinct words and pairs, spread over shards by hash; a shard adds
+up what all blocks hold and answers each of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import zlib
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardseg.llm.linededup import join_documents
-from rewardseg.llm.words import ALPHANUMERIC, Words, portions, run_hashes, texts_of, word_hashes
+from rewardseg.llm.words import ALPHANUMERIC, mixed, portions, texts_of, word_hashes
 from rewardseg.settings import materialize
 
-# Counters for words and for pairs; words or pairs that share one are counted together.
-WORD_COUNTERS = 1 << 20
-PAIR_COUNTERS = 1 << 21
+# Words in a block, about; a longer document is a block of its own.
+BLOCK_WORDS = 1 << 22
+# Words of the corpus for each shard.
+SHARD_WORDS = 1 << 23
 # Words that all documents hold fewer times are one unknown word in both models.
 MIN_COUNT = 3
 PAIR_WEIGHT = 0.5
 
+_PAIR = np.uint64(0xA0761D6478BD642F)
+_BLOCKS = "block long, n long, doc_ids array<long>, sizes array<long>, target array<boolean>, words binary, tokens binary"
+_REQUESTS = "shard long, block long, words long, grams binary, n binary, target binary"
+_ANSWERS = "shard long, block long, n binary, target binary, known long, unknown long, unknown_target long"
+_SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
-@dataclass(frozen=True)
-class Model:
-    """Counts per counter of words and of pairs, and the number of words."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-    total: float
 
-    def loss(self, words: np.ndarray, pairs: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Bits for each word, given the word before it (-1 at the start of a text)."""
-        single = (self.words[words] + 1) / (self.total + len(self.words))
-        seen = np.where(before >= 0, self.words[before], 0)
-        pair = np.where(seen > 0, np.minimum(self.pairs[pairs], seen) / np.maximum(seen, 1), single)
-        return -np.log2(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single)
+def _arrow(schema: str) -> pa.Schema:
+    kinds = {
+        "long": pa.int64(), "double": pa.float64(), "binary": pa.binary(),
+        "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_()),
+    }
+    return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in schema.split(", "))])
 
 
-def _counters(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The counter of each word, and of the pair that it ends (the last counter at the start of a text)."""
-    single = (words.hashes % np.uint64(WORD_COUNTERS)).astype(np.int64)
-    pairs = np.full(len(single), PAIR_COUNTERS, np.int64)
-    pairs[1:] = (run_hashes(words.hashes, 2) % np.uint64(PAIR_COUNTERS)).astype(np.int64)
-    pairs[words.first[:-1][np.diff(words.first) > 0]] = PAIR_COUNTERS
-    return single, pairs
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text, target) to blocks: hashes of distinct words, and the words of all documents as places in them."""
+    task, number, held = TaskContext.get().partitionId(), 0, []
 
+    def block() -> pa.RecordBatch:
+        ids, sizes, target, hashes = (sum(parts, []) if isinstance(parts[0], list) else np.concatenate(parts) for parts in zip(*held, strict=True))
+        words, tokens = np.unique(hashes, return_inverse=True)
+        packed = zlib.compress(tokens.astype(np.uint32).tobytes(), 1)
+        row = [(task << 32) + number, len(tokens), ids, sizes.tolist(), target, words.tobytes(), packed]
+        return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, _arrow(_BLOCKS).types, strict=True)], schema=_arrow(_BLOCKS))
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, in target) to counts per counter; pairs come after words."""
-    size = WORD_COUNTERS + PAIR_COUNTERS + 1
-    totals = np.zeros((2, size), np.int64)
     for batch in batches:
-        texts, target = texts_of(batch.column(0)), np.array(batch.column(1).to_pylist(), bool)
+        ids, texts, target = batch.column(0).to_pylist(), texts_of(batch.column(1)), batch.column(2).to_pylist()
         for part in portions(texts):
             words = word_hashes(texts[part], ALPHANUMERIC, fold=True)
-            found = np.column_stack(_counters(words)) + [0, WORD_COUNTERS]
-            totals[0] += np.bincount(found.ravel(), minlength=size)
-            totals[1] += np.bincount(found[target[part][words.owners()]].ravel(), minlength=size)
-    used = np.flatnonzero(totals[0])
-    yield pa.RecordBatch.from_arrays([pa.array(column) for column in (used, totals[0][used], totals[1][used])], ["counter", "n", "target"])
+            held.append((ids[part], np.diff(words.first), target[part], words.hashes))
+            if sum(len(hashes) for *_, hashes in held) >= BLOCK_WORDS:
+                yield block()
+                number, held = number + 1, []
+    if held:
+        yield block()
 
 
-def train(docs: DataFrame, target: DataFrame) -> tuple[Model, Model]:
-    """Target and background model; ``target`` lists the ``doc_id`` of target documents."""
-    ids = materialize(target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct().withColumn("_target", F.lit(True)), "target-ids")
-    texts = join_documents(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids, "left")
-    counted = texts.select("text", F.coalesce("_target", F.lit(False)).alias("target")).mapInArrow(_count, "counter long, n long, target long")
-    rows = counted.groupBy("counter").agg(F.sum("n").alias("n"), F.sum("target").alias("target")).toArrow()
-    counts = np.zeros((2, WORD_COUNTERS + PAIR_COUNTERS + 1))
-    for row, name in enumerate(("target", "n")):
-        counts[row, rows.column("counter").to_numpy()] = rows.column(name).to_numpy()
-    words, pairs = counts[:, :WORD_COUNTERS], counts[:, WORD_COUNTERS:]
-    rare = (words[1] < MIN_COUNT) & (words[1] > 0)
-    if rare.any():  # one unknown word: each rare counter gets the mean of all
-        words[:, rare] = words[:, rare].mean(1, keepdims=True)
-    return tuple(Model(words[k], pairs[k], float(words[k].sum())) for k in (0, 1))
+class Grams(NamedTuple):
+    """Distinct words and pairs of a block."""
 
+    hashes: np.ndarray  # of words, then of pairs
+    tokens: np.ndarray  # the word at each place of the block
+    follows: np.ndarray  # whether a word stands before it in its text
+    pairs: np.ndarray  # for places that follow another: the pair that they end
+    before: np.ndarray  # the first word of each pair
+    after: np.ndarray  # the second word of each pair
 
-def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, both mean losses, and ``score`` (background less target; higher: closer to the target).
 
-    NULL and empty texts have no words and score 0. Repeated rows are scored
-    alike, a NULL id is never a target, and other columns are ignored.
-    """
-    models = docs.sparkSession.sparkContext.broadcast(train(docs, target))
-    schema = "doc_id long, n_words long, target_loss double, background_loss double, score double"
+def grams_of(words: bytes, tokens: bytes, sizes: np.ndarray) -> Grams:
+    """Unpack a block; equal blocks give words and pairs in equal order."""
+    words, tokens = np.frombuffer(words, np.uint64), np.frombuffer(zlib.decompress(tokens), np.uint32).astype(np.int64)
+    follows = np.ones(len(tokens), bool)
+    follows[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    keys = (np.r_[0, tokens[:-1]][: len(tokens)] * len(words) + tokens)[follows]
+    distinct, pairs = np.unique(keys, return_inverse=True)
+    before, after = np.divmod(distinct, max(1, len(words)))
+    return Grams(np.r_[words, mixed(words[before] * _PAIR + words[after])], tokens, follows, pairs, before, after)
+
+
+def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts words and pairs by shard, and where each shard begins in it."""
+    own = hashes % np.uint64(shards)
+    order = np.argsort(own, kind="stable")
+    return order, np.searchsorted(own[order], np.arange(shards + 1, dtype=np.uint64))
+
+
+def _requests(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Blocks to a row for each shard: what they hold of it, and how often."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, parts = texts_of(batch.column(1)), []
-            for part in portions(texts):
-                words = word_hashes(texts[part], ALPHANUMERIC, fold=True)
-                single, pairs = _counters(words)
-                before = np.where(pairs == PAIR_COUNTERS, -1, np.r_[-1, single[:-1]][: len(single)])
-                owners, sizes = words.owners(), np.diff(words.first)
-                losses = [np.bincount(owners, model.loss(single, pairs, before), len(sizes)) / np.maximum(sizes, 1) for model in models.value]
-                parts.append(np.array([sizes, *losses, losses[1] - losses[0]]))
-            if parts:
-                sizes, *scores = np.concatenate(parts, axis=1)
-                columns = [batch.column(0), pa.array(sizes.astype(np.int64)), *map(pa.array, scores)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)
+            for row in range(batch.num_rows):
+                block = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
+                sizes = np.array(block["sizes"], np.int64)
+                grams = grams_of(block["words"], block["tokens"], sizes)
+                target, n_words = np.repeat(np.array(block["target"], bool), sizes), len(grams.hashes) - len(grams.before)
+                counts = [
+                    np.r_[np.bincount(grams.tokens[of], minlength=n_words), np.bincount(grams.pairs[of[grams.follows]], minlength=len(grams.before))]
+                    for of in (np.ones(len(target), bool), target)
+                ]
+                order, begins = _by_shard(grams.hashes, shards)
+                for shard in np.flatnonzero(np.diff(begins)).tolist():
+                    own = order[begins[shard] : begins[shard + 1]]
+                    packed = [values[own].astype(kind).tobytes() for values, kind in ((grams.hashes, np.uint64), (counts[0], np.uint32), (counts[1], np.uint32))]
+                    values = [shard, block["block"], int((own < n_words).sum()), *packed]
+                    yield pa.RecordBatch.from_arrays([pa.array([value]) for value in values], schema=_arrow(_REQUESTS))
+
+    return scan
+
+
+def _answers(requests: pa.Table) -> pa.Table:
+    """Add up the counts of a shard, and answer each block in the order of its request.
+
+    The first row also says how many known words the shard has, and how often
+    unknown ones occur.
+    """
+    grams, n, target = (
+        np.concatenate([np.frombuffer(value.as_buffer(), kind) for value in requests.column(name)])
+        for name, kind in (("grams", np.uint64), ("n", np.uint32), ("target", np.uint32))
+    )
+    distinct, place = np.unique(grams, return_inverse=True)
+    n, target = np.bincount(place, n), np.bincount(place, target)
+    ends = np.cumsum([len(value.as_buffer()) // 8 for value in requests.column("grams")])
+    begins = np.r_[0, ends[:-1]]
+    word = np.zeros(len(distinct), bool)
+    for begin, words in zip(begins, requests.column("words").to_pylist(), strict=True):
+        word[place[begin : begin + words]] = True
+    rare = word & (n < MIN_COUNT)
+    totals = [int((word & ~rare).sum()), int(n[rare].sum()), int(target[rare].sum())]
+    packed = [[counts[place[begin:end]].astype(np.float32).tobytes() for begin, end in zip(begins, ends, strict=True)] for counts in (n, target)]
+    rest = [[total] + [0] * (len(ends) - 1) for total in totals]
+    columns = [requests.column("shard"), requests.column("block"), *map(pa.array, packed), *map(pa.array, rest)]
+    return pa.Table.from_arrays(columns, schema=_arrow(_ANSWERS))
+
+
+class Totals(NamedTuple):
+    """Of one model: all words, unknown words among them, and the size of the vocabulary."""
+
+    words: int
+    unknown: int
+    vocabulary: int
+
+
+def losses(grams: Grams, counts: np.ndarray, known: np.ndarray, totals: Totals) -> np.ndarray:
+    """Bits for each word of a block.
+
+    Half of a word's probability is its share of all words (with one added to
+    each count), half its share of the words after the one before it. The share
+    of all words stands for both where a text begins, where either word is
+    unknown, and where the model never saw the word before.
+    """
+    words, pairs = counts[: len(known)], counts[len(known) :]
+    single = (np.where(known, words, totals.unknown) + 1) / (totals.words + totals.vocabulary + 1)
+    usable = known[grams.before] & known[grams.after] & (words[grams.before] > 0)
+    pair = np.where(usable, pairs / np.maximum(words[grams.before], 1), single[grams.after])
+    chance = single[grams.tokens]
+    chance[grams.follows] = (PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single[grams.after])[grams.pairs]
+    return -np.log2(chance)
+
+
+def _scores(shards: int, target: Totals, background: Totals) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A block and the answers to it, to the scores of its documents."""
+
+    def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        block = blocks.to_pylist()[0]
+        sizes = np.array(block["sizes"], np.int64)
+        grams = grams_of(block["words"], block["tokens"], sizes)
+        order, _ = _by_shard(grams.hashes, shards)
+        answers, counts = answers.sort_by("shard"), np.zeros((2, len(order)))
+        for row, name in enumerate(("target", "n")):
+            counts[row, order] = np.frombuffer(b"".join(answers.column(name).to_pylist()), np.float32)
+        known = counts[1, : len(order) - len(grams.before)] >= MIN_COUNT
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        means = [
+            np.bincount(owners, losses(grams, own, known, totals), len(sizes)) / np.maximum(sizes, 1)
+            for own, totals in zip(counts, (target, background), strict=True)
+        ]
+        columns = [pa.array(block["doc_ids"], pa.int64()), *map(pa.array, (sizes, *means, means[1] - means[0]))]
+        return pa.Table.from_arrays(columns, schema=_arrow(_SCORES))
+
+    return score
+
+
+def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_words``, both mean losses, and ``score`` (background less target; higher: closer to the target).
+
+    ``target`` lists the ``doc_id`` of target documents. NULL and empty texts
+    have no words and score 0. Repeated rows are counted and scored each, a NULL
+    id is never a target, and other columns are ignored.
+    """
+    ids = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    ids = materialize(ids.withColumn("_target", F.lit(True)), "target-ids")
+    texts = join_documents(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids, "left")
+    texts = texts.select("doc_id", "text", F.coalesce("_target", F.lit(False)).alias("target"))
+    blocks = materialize(texts.mapInArrow(_blocks, _BLOCKS), "word-blocks")
+
+    sized = F.explode(F.arrays_zip("sizes", "target")).alias("doc")
+    of_target = blocks.select(sized).where("doc.target").agg(F.sum("doc.sizes")).first()[0] or 0
+    of_all = blocks.agg(F.sum("n")).first()[0] or 0
+    shards = -(-of_all // SHARD_WORDS) or 1
+    requests = blocks.mapInArrow(_requests(shards), _REQUESTS)
+    answers = materialize(requests.groupBy("shard").applyInArrow(_answers, _ANSWERS), "word-counts")
+    known, unknown, unknown_target = (total or 0 for total in answers.agg(F.sum("known"), F.sum("unknown"), F.sum("unknown_target")).first())
+    models = Totals(of_target, unknown_target, known), Totals(of_all, unknown, known)
+    answers = answers.select("shard", "block", "n", "target").groupBy("block")
+    return blocks.drop("n", "target").groupBy("block").cogroup(answers).applyInArrow(_scores(shards, *models), _SCORES)

@@ -1,7 +1,12 @@
-"""Documents like the target score higher."""
+"""Documents like the target score higher, by exact counts of words and pairs."""
 
+from collections import Counter
+from math import log2
 from random import Random
 
+import pytest
+
+from rewardseg.llm import lmscore
 from rewardseg.llm.lmscore import score_documents
 
 
@@ -16,3 +21,37 @@ def test_target_like_documents_score_higher(spark):
     assert min(scores[k] for k in range(101, 200, 2)) > max(scores[k] for k in range(0, 200, 2))
     assert scores[None] == scores[500] == scores[501] == 0
     assert score_documents(table.limit(0), target).count() == 0
+
+
+def expected_losses(docs: dict[int, list[str]], target: set[int]) -> dict[int, tuple[float, float]]:
+    """Mean losses of each document in both models, word by word."""
+    everything = Counter(word for words in docs.values() for word in words)
+    known = {word for word, n in everything.items() if n >= lmscore.MIN_COUNT}
+    out = {doc: [] for doc in docs}
+    for members in (target, set(docs)):
+        words = Counter(word for doc in members for word in docs[doc])
+        pairs = Counter(pair for doc in members for pair in zip(docs[doc], docs[doc][1:]))
+        unknown = sum(n for word, n in words.items() if word not in known)
+        for doc, text in docs.items():
+            bits = 0.0
+            for before, word in zip([None, *text], text):
+                single = ((words[word] if word in known else unknown) + 1) / (words.total() + len(known) + 1)
+                seen = words[before] if before in known and word in known else 0
+                bits -= log2((pairs[before, word] / seen + single) / 2 if seen else single)
+            out[doc].append(bits / len(text))
+    return out
+
+
+def test_losses_equal_those_from_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(lmscore, "SHARD_WORDS", 500)  # several shards
+    random = Random(2)
+    vocabulary = [f"w{int(random.paretovariate(0.7))}" for _ in range(400)]
+    docs = {k: random.choices(vocabulary, k=random.randint(1, 60)) for k in range(150)}
+    target = set(range(0, 150, 4))
+    table = spark.createDataFrame([(k, " ".join(words)) for k, words in docs.items()], "doc_id long, text string").repartition(5)
+    rows = score_documents(table, spark.createDataFrame([(k,) for k in target], "doc_id long")).collect()
+    expected = expected_losses(docs, target)
+    assert len(rows) == len(docs)
+    for row in rows:
+        assert (row.target_loss, row.background_loss) == pytest.approx(expected[row.doc_id])
+        assert row.n_words == len(docs[row.doc_id])
