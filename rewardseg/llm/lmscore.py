@@ -27,9 +27,9 @@ from rewardseg.llm.words import ALPHANUMERIC, mixed, portions, texts_of, word_ha
 from rewardseg.settings import materialize
 
 # Words in a block, about; a longer document is a block of its own.
-BLOCK_WORDS = 1 << 22
+BLOCK_WORDS = 1 << 21
 # Words of the corpus for each shard.
-SHARD_WORDS = 1 << 23
+SHARD_WORDS = 1 << 22
 # Words that all documents hold fewer times are one unknown word in both models.
 MIN_COUNT = 3
 PAIR_WEIGHT = 0.5
@@ -49,6 +49,14 @@ def _arrow(schema: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in schema.split(", "))])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zlib.compress(values.tobytes(), 1)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(zlib.decompress(value.as_buffer()), kind) for value in column])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text, target) to blocks: hashes of distinct words, and the words of all documents as places in them."""
     task, number, held = TaskContext.get().partitionId(), 0, []
@@ -56,8 +64,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block() -> pa.RecordBatch:
         ids, sizes, target, hashes = (sum(parts, []) if isinstance(parts[0], list) else np.concatenate(parts) for parts in zip(*held, strict=True))
         words, tokens = np.unique(hashes, return_inverse=True)
-        packed = zlib.compress(tokens.astype(np.uint32).tobytes(), 1)
-        row = [(task << 32) + number, len(tokens), ids, sizes.tolist(), target, words.tobytes(), packed]
+        row = [(task << 32) + number, len(tokens), ids, sizes.tolist(), target, words.tobytes(), _packed(tokens.astype(np.uint32))]
         return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, _arrow(_BLOCKS).types, strict=True)], schema=_arrow(_BLOCKS))
 
     for batch in batches:
@@ -118,8 +125,8 @@ def _requests(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 order, begins = _by_shard(grams.hashes, shards)
                 for shard in np.flatnonzero(np.diff(begins)).tolist():
                     own = order[begins[shard] : begins[shard + 1]]
-                    packed = [values[own].astype(kind).tobytes() for values, kind in ((grams.hashes, np.uint64), (counts[0], np.uint32), (counts[1], np.uint32))]
-                    values = [shard, block["block"], int((own < n_words).sum()), *packed]
+                    packed = [_packed(values[own].astype(np.uint32)) for values in counts]
+                    values = [shard, block["block"], int((own < n_words).sum()), grams.hashes[own].tobytes(), *packed]
                     yield pa.RecordBatch.from_arrays([pa.array([value]) for value in values], schema=_arrow(_REQUESTS))
 
     return scan
@@ -131,12 +138,9 @@ def _answers(requests: pa.Table) -> pa.Table:
     The first row also says how many known words the shard has, and how often
     unknown ones occur.
     """
-    grams, n, target = (
-        np.concatenate([np.frombuffer(value.as_buffer(), kind) for value in requests.column(name)])
-        for name, kind in (("grams", np.uint64), ("n", np.uint32), ("target", np.uint32))
-    )
+    grams = np.concatenate([np.frombuffer(value.as_buffer(), np.uint64) for value in requests.column("grams")])
     distinct, place = np.unique(grams, return_inverse=True)
-    n, target = np.bincount(place, n), np.bincount(place, target)
+    n, target = (np.bincount(place, _unpacked(requests.column(name), np.uint32)) for name in ("n", "target"))
     ends = np.cumsum([len(value.as_buffer()) // 8 for value in requests.column("grams")])
     begins = np.r_[0, ends[:-1]]
     word = np.zeros(len(distinct), bool)
@@ -144,7 +148,7 @@ def _answers(requests: pa.Table) -> pa.Table:
         word[place[begin : begin + words]] = True
     rare = word & (n < MIN_COUNT)
     totals = [int((word & ~rare).sum()), int(n[rare].sum()), int(target[rare].sum())]
-    packed = [[counts[place[begin:end]].astype(np.float32).tobytes() for begin, end in zip(begins, ends, strict=True)] for counts in (n, target)]
+    packed = [[_packed(counts[place[begin:end]].astype(np.float32)) for begin, end in zip(begins, ends, strict=True)] for counts in (n, target)]
     rest = [[total] + [0] * (len(ends) - 1) for total in totals]
     columns = [requests.column("shard"), requests.column("block"), *map(pa.array, packed), *map(pa.array, rest)]
     return pa.Table.from_arrays(columns, schema=_arrow(_ANSWERS))
@@ -185,7 +189,8 @@ def _scores(shards: int, target: Totals, background: Totals) -> Callable[[pa.Tab
         order, _ = _by_shard(grams.hashes, shards)
         answers, counts = answers.sort_by("shard"), np.zeros((2, len(order)))
         for row, name in enumerate(("target", "n")):
-            counts[row, order] = np.frombuffer(b"".join(answers.column(name).to_pylist()), np.float32)
+            if len(order):
+                counts[row, order] = _unpacked(answers.column(name), np.float32)
         known = counts[1, : len(order) - len(grams.before)] >= MIN_COUNT
         owners = np.repeat(np.arange(len(sizes)), sizes)
         means = [
