@@ -26,10 +26,33 @@ BLOCK_IDS = 1 << 20
 ROUNDS = 4
 RULES_PER_ROUND = 256
 MIN_PAIRS = 8
+COUNTER_BITS = 18
 
 BLOCK_SCHEMA = "shard int, doc_ids array<long>, starts array<long>, sizes array<long>, rules binary, lengths binary, symbols binary"
 
 
+def frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent pairs of neighbours, sorted, and places among which all of them are.
+
+    Counters that several pairs may share leave few places to count exactly.
+    """
+    own = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - COUNTER_BITS)
+    counters = np.bincount(own, minlength=1 << COUNTER_BITS)
+    limit = max(MIN_PAIRS, int(np.partition(counters, -2 * RULES_PER_ROUND)[-2 * RULES_PER_ROUND]))
+    while True:
+        at = np.flatnonzero((counters >= limit)[own])
+        found, counts = np.unique(_pairs(symbols, at), return_counts=True)
+        order = np.argsort(-counts, kind="stable")[:RULES_PER_ROUND]
+        last = int(counts[order[-1]]) if len(order) == RULES_PER_ROUND else 0
+        if limit == MIN_PAIRS or last >= limit:
+            return np.sort(found[order[counts[order] >= MIN_PAIRS]]), at
+        limit = max(MIN_PAIRS, last)  # a pair with a smaller counter may be as frequent
+
+
+def _pairs(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+
+
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rules (one pair of symbols per row) and the remaining sequence.
 
@@ -38,18 +61,19 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     symbols, rules = ids.astype(np.uint32), []
     for _ in range(ROUNDS):
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        found, counts = np.unique(pairs, return_counts=True)
-        best = np.sort(found[np.argsort(-counts, kind="stable")[:RULES_PER_ROUND]][: int((counts >= MIN_PAIRS).sum())])
+        best, at = frequent_pairs(symbols)
         if not len(best):
             break
+        pairs = _pairs(symbols, at)
         place = np.minimum(np.searchsorted(best, pairs), len(best) - 1)
-        hits = np.flatnonzero(best[place] == pairs)
+        matched = best[place] == pairs
+        hits, place = at[matched], place[matched]
         # In a run of overlapping pairs, every second one is replaced.
         begins = np.r_[True, np.diff(hits) > 1]
         order = np.arange(len(hits))
-        hits = hits[(order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0]
-        symbols[hits] = (1 << 16) + sum(map(len, rules)) + place[hits]
+        chosen = (order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0
+        hits = hits[chosen]
+        symbols[hits] = (1 << 16) + sum(map(len, rules)) + place[chosen]
         symbols = np.delete(symbols, hits + 1)
         rules.append(np.column_stack([best >> np.uint64(32), best & np.uint64(0xFFFFFFFF)]).astype(np.uint32))
     return np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32), symbols
