@@ -1,7 +1,8 @@
 """Remove lines that repeat or nearly repeat an earlier line, by an exact similarity join.
 
 A line is the set of its five-word runs, and two lines match at a Jaccard
-similarity of 0.8. Runs are ordered by rarity; matching lines must then share
+similarity of 0.8. A line of one to four words is a single run, which only the
+same words match, so equal hashes find it. Other runs are ordered by rarity; matching lines must then share
 some of the first few (prefix filter). Lines that share enough of them are
 candidates for each other; each line and its candidates form a family, whose
 lines are compared in one task, after length and positional filters.
@@ -36,7 +37,7 @@ BROADCAST_ROWS = 300_000
 
 
 class LineRuns(NamedTuple):
-    """Lines with five words or more: text, line number, hash, and runs from rare to frequent."""
+    """Lines with words: text, line number, hash, and five-word runs (if any) from rare to frequent."""
 
     text: np.ndarray
     number: np.ndarray
@@ -55,22 +56,22 @@ def line_runs(texts: list[bytes], frequency: np.ndarray) -> LineRuns:
     left = np.repeat(first + sizes, sizes) - np.arange(len(of))
     at = np.flatnonzero(left >= RUN_WORDS)
     long = sizes >= RUN_WORDS
-    if not len(at):
+    if not len(of):
         return LineRuns(*[np.zeros(0, np.int64)] * 2, *[np.zeros(0, np.uint64)] * 2, np.zeros(1, np.int64))
     runs = run_hashes(words.hashes, RUN_WORDS)[at]
     # The hash of a line covers its words in order.
     place = np.arange(len(of)) - np.repeat(first, sizes)
     powers = np.cumprod(np.full(int(sizes.max()), np.uint64(0xC2B2AE3D27D4EB4F)))
-    lines = mixed(np.add.reduceat(words.hashes * powers[place], first))[long]
+    lines = mixed(np.add.reduceat(words.hashes * powers[place], first))
     owner = (np.cumsum(long) - 1)[np.repeat(np.arange(len(sizes)), sizes)[at]]
     # One sort key: line (20 bits), magnitude of the frequency (6), and the run's first 38 bits.
     magnitude = frequency[runs % np.uint64(COUNTERS)].astype(np.uint64)
     order = np.argsort((owner.astype(np.uint64) << np.uint64(44)) | (magnitude << np.uint64(38)) | (runs >> np.uint64(26)))
     runs, owner = runs[order], owner[order]
-    new = np.r_[True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])]
-    runs, owner = runs[new], owner[new]
-    number = of[first[long]]
-    text = np.searchsorted(words.offsets, words.starts[first[long]], side="right") - 1
+    new = np.r_[True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])][: len(runs)]
+    runs, owner = runs[new], np.flatnonzero(long)[owner[new]]
+    number = of[first]
+    text = np.searchsorted(words.offsets, words.starts[first], side="right") - 1
     number = number - np.searchsorted(breaks, words.offsets[text])
     return LineRuns(text, number, lines, runs, np.searchsorted(owner, np.arange(len(lines) + 1)))
 
@@ -234,10 +235,10 @@ def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFr
     """The documents without lines that repeat or nearly repeat an earlier line.
 
     All documents and columns stay; a text whose lines are all repeated becomes
-    empty. Lines of fewer than five words are too common to count as copies and
-    stay. NULL texts and documents without an id are left as they are; rows
-    that repeat an id are one document and lose the same lines. ``removed``
-    names an extra column for the numbers of the removed lines.
+    empty. Lines of fewer than five words match if all their words do; lines
+    without words stay. NULL texts and documents without an id are left as they
+    are; rows that repeat an id are one document and lose the same lines.
+    ``removed`` names an extra column for the numbers of the removed lines.
     """
     found = materialize(repeated_lines(docs), "removed-lines").withColumnRenamed("removed", "_removed_lines")
     joined = join_documents(docs, found, "left")

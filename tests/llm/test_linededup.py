@@ -10,7 +10,7 @@ from rewardseg.llm.linededup import remove_repeated_lines
 
 def runs(line):
     words = line.lower().split()
-    return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+    return {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))}
 
 
 def slow(docs):
@@ -57,6 +57,13 @@ def test_odd_rows(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string, line int")
     kept = remove_repeated_lines(table)
     assert kept.schema == table.schema
-    want = [(1, line, 1), (2, "\nshort\nshort\n", 2), (3, None, 3), (4, "", None), (None, line, 5), (6, "", 6), (6, "", 6)]
+    want = [(1, line, 1), (2, "\nshort\n", 2), (3, None, 3), (4, "", None), (None, line, 5), (6, "", 6), (6, "", 6)]
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want))
     assert remove_repeated_lines(table.limit(0)).count() == 0
+
+
+def test_repeats_of_short_lines(spark):
+    docs = [(1, "All rights reserved.\n\none"), (2, "new\nall  RIGHTS reserved.\n\nrights all reserved."), (3, "one\nAll rights\nnew")]
+    kept = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    want = [(1, "All rights reserved.\n\none"), (2, "new\n\nrights all reserved."), (3, "All rights")]
+    assert sorted(map(tuple, kept.collect())) == want
