@@ -183,7 +183,10 @@ def _later_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def join_documents(docs: DataFrame, small: DataFrame, how: str) -> DataFrame:
-    """Join documents to a saved table by ``doc_id``, without shuffling texts if the table is small."""
+    """Join documents to a saved table by ``doc_id``, without shuffling texts if the table is small.
+
+    Only for tables whose rows have a bounded size.
+    """
     return docs.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, "doc_id", how)
 
 
@@ -220,7 +223,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     wanted = members.join(large, "family", "left").groupBy("doc_id").agg(
         F.collect_list(F.struct("number", "line", groups.alias("groups"))).alias("wanted")
     )
-    sets = join_documents(texts, materialize(wanted, "wanted-lines"), "inner").select("doc_id", "text", "wanted")
+    # A row may hold many lines and groups, so Spark chooses the join by the size in bytes.
+    sets = texts.join(materialize(wanted, "wanted-lines"), "doc_id").select("doc_id", "text", "wanted")
     sets = sets.mapInArrow(_selected_runs(frequency), "family long, doc_id long, number long, line long, runs array<long>")
     ordered = sets.repartition("family").sortWithinPartitions("family", "doc_id", "number")
     matched = ordered.mapInArrow(_later_matches, "line long").distinct().withColumn("matched", F.lit(True))
@@ -241,7 +245,7 @@ def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFr
     ``removed`` names an extra column for the numbers of the removed lines.
     """
     found = materialize(repeated_lines(docs), "removed-lines").withColumnRenamed("removed", "_removed_lines")
-    joined = join_documents(docs, found, "left")
+    joined = docs.join(found, "doc_id", "left")
     kept = F.filter(F.split("text", "\n", -1), lambda _, number: ~F.array_contains("_removed_lines", number))
     text = F.when(F.col("_removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns]

@@ -42,13 +42,19 @@ def made_up(random, count):
     return [(k, "\n".join(lines[4 * k : 4 * k + 4])) for k in range(count)]
 
 
-@pytest.mark.parametrize(("block", "broadcast"), [(256, 10**6), (16, 0)])
+@pytest.mark.parametrize(("block", "broadcast"), [(256, "10m"), (16, "-1")])
 def test_same_as_comparing_all_lines(spark, monkeypatch, block, broadcast):
     monkeypatch.setattr(linededup, "BLOCK_LINES", block)
-    monkeypatch.setattr(linededup, "BROADCAST_ROWS", broadcast)
     docs = made_up(Random(block), 150)
-    kept = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
-    assert sorted(map(tuple, kept.collect())) == slow(docs)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        kept = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+        assert sorted(map(tuple, kept.collect())) == slow(docs)
+        # Tables over the limit in bytes must not be sent to every task, however few rows they have.
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == (broadcast != "-1")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_odd_rows(spark):
