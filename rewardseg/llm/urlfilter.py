@@ -21,6 +21,7 @@ RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -45,10 +46,36 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return best
 
 
+def plain_path(path: Column) -> Column:
+    """A path without ``.`` and ``..`` segments."""
+    parts = F.split(path, "/", -1)
+
+    def add(done: Column, part: Column) -> Column:
+        above = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", above).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    done = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")), add)
+    end = F.when(path.rlike(r"/\.\.?$"), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.array_join(done, "/"), end)).otherwise(path)
+
+
+def linked_url(url: Column, link: Column) -> Column:
+    """Where a link on the page at ``url`` leads; NULL for a relative link on a page without a host."""
+    site = F.nullif(F.regexp_extract(url, r"(?s)^.*?://[^/?#]+", 0), F.lit(""))
+    folder = F.regexp_extract(url_path(url), r"(?s)^.*/", 0)
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(site, r"(?s)^.*?:", 0), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.rlike("^[?#]"), F.concat(site, url_path(url), link))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link))
+    )
+
+
 def page_address(url: Column) -> Column:
     """One spelling for the addresses of a page; NULL without a host."""
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    path = F.regexp_replace(url_path(url), r"(/|/index\.html?|\.html?)$", "")
+    path = F.regexp_replace(plain_path(url_path(url)), r"(/|/index\.html?|\.html?)$", "")
     return F.when(host != "", F.concat(host, path))
 
 
@@ -60,12 +87,15 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     no aliases and is allowed. Repeated rows are judged alike; other columns
     than ``page_id``, ``url`` and ``html`` are ignored.
     """
-    url = F.col("url")
-    links = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in (_CANONICAL, _REFRESH)]
+    url, base = F.col("url"), F.col("base")
+    texts = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in (_BASE, _CANONICAL, _REFRESH)]
+    linked = pages.select("page_id", "url", texts[0].alias("base"), F.filter(F.array(*texts[1:]), lambda link: link.isNotNull()).alias("links"))
+    # Relative links start from the page's own address, unless it names another base.
+    linked = linked.withColumn("base", F.coalesce(linked_url(url, base), url))
     read = materialize(
-        pages.select(
+        linked.select(
             F.col("page_id"), url_host(url).alias("host"), url_path(url).alias("path"), page_address(url).alias("address"),
-            F.filter(F.array(*map(page_address, links)), lambda link: link.isNotNull()).alias("links"),
+            F.filter(F.transform("links", lambda link: page_address(linked_url(base, link))), lambda link: link.isNotNull()).alias("links"),
         ).withColumn("best", fitting_rule(F.col("host"), F.col("path"), rules)),
         "page-addresses",
     )

@@ -1,6 +1,8 @@
 """URL rules and decisions that aliases inherit, on made-up pages."""
 
-from rewardseg.llm.urlfilter import judge_pages
+from pyspark.sql import functions as F
+
+from rewardseg.llm.urlfilter import judge_pages, linked_url, page_address
 
 
 def test_rules_and_aliases(spark):
@@ -23,3 +25,26 @@ def test_rules_and_aliases(spark):
     rows = judge_pages(table).collect()
     assert sorted((row.page_id or 0, str(tuple(row[1:]))) for row in rows) == sorted((page[0] or 0, str(page[3])) for page in pages)
     assert judge_pages(table.limit(0)).count() == 0
+
+
+def test_relative_links(spark):
+    links = [
+        ("https://a.net/x/y?q=/z/", "/new", "a.net/new"), ("https://a.net/x/y", "new", "a.net/x/new"), ("https://a.net", "new?u=http://b.net/", "a.net/new"),
+        ("https://a.net/x/y", "//b.net/new", "b.net/new"), ("https://a.net/x/y/z", "../new", "a.net/x/new"), ("https://a.net/x/y", "../../../new", "a.net/new"),
+        ("https://a.net/x/y/z", "./..", "a.net/x"), ("https://a.net/x/y", "?page=2", "a.net/x/y"), ("https://a.net/x", "http://b.net/y", "b.net/y"),
+        ("https://a.net/x", "mailto:me", None), ("no host", "/new", None), (None, "new", None), ("https://a.net/x", None, None),
+    ]
+    table = spark.createDataFrame(links, "url string, link string, want string")
+    found = table.select("url", "link", page_address(linked_url(F.col("url"), F.col("link"))).alias("want"))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, links))
+
+
+def test_blocks_pass_along_relative_links(spark):
+    pages = [
+        (1, "https://shop.com/de/1", '<meta http-equiv="refresh" content="0; url=/new">', "block"), (2, "https://shop.com/new", "", "block"),
+        (3, "https://shop.com/old/a", '<link rel="canonical" href="../de/3">', "block"), (4, "https://shop.com/de/3", None, "block"),
+        (5, "https://other.net/a", '<link rel="canonical" href="//shop.com/de/3">', "block"), (6, "https://other.net/b", None, "allow"),
+        (7, "https://other.net/c", '<base href="https://shop.com/de/"><link rel="canonical" href="3">', "block"),
+    ]
+    table = spark.createDataFrame([page[:3] for page in pages], "page_id long, url string, html string")
+    assert sorted((row.page_id, row.verdict) for row in judge_pages(table).collect()) == [(page[0], page[3]) for page in pages]
