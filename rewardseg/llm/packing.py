@@ -28,6 +28,8 @@ from rewardseg.settings import materialize
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 LOT_PIECES = 1000
+# Lots of very short pieces hold more of them, to fill so many sequences.
+LOT_SEQUENCES = 4
 ISLANDS = 2
 EPOCHS = 2
 GENERATIONS = 12
@@ -174,13 +176,17 @@ def _packed_lots(items: DataFrame, lots: int, capacity: int, level: int) -> Data
     return placed.select("placed.members.item", "placed.members.length", "lot", F.col("placed.bin").alias("bin"))
 
 
+def _count_and_tokens(items: DataFrame) -> tuple[int, int]:
+    return tuple(items.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first())
+
+
 def packed(items: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``item``, ``sequence_id`` and ``offset`` for items with a ``length`` of 1 to ``capacity``."""
     full = items.where(F.col("length") == capacity).select("item", (-F.col("item") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     parts, rest, level = [full], items.where(F.col("length") < capacity).select("item", "length"), 0
-    count = rest.count()
+    count, tokens = _count_and_tokens(rest)
     while count:
-        lots = -(-count // LOT_PIECES)
+        lots = min(-(-count // LOT_PIECES), max(1, tokens // (LOT_SEQUENCES * capacity)))
         found = _packed_lots(rest, lots, capacity, level)
         sizes = found.groupBy("lot", "bin").agg(
             F.sort_array(F.collect_list(F.struct("item", "length"))).alias("members"), F.sum("length").alias("used")
@@ -188,7 +194,7 @@ def packed(items: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         sizes = materialize(sizes, "bins")
         loose = F.col("used") < (1 - LOOSE_SHARE) * capacity if lots > 1 else F.lit(False)
         rest = sizes.where(loose).select(F.inline("members"))
-        left = rest.count()
+        left, tokens = _count_and_tokens(rest)
         if left > 0.9 * count:  # nothing to gain from another round
             loose, left = F.lit(False), 0
         number = F.lit(level << 52) + F.col("lot") * (1 << 20) + F.col("bin")

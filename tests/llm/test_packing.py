@@ -4,6 +4,7 @@ import os
 import zlib
 from random import Random
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rewardseg.llm import packing
@@ -65,6 +66,14 @@ def test_lots_come_close_to_the_bound(spark, monkeypatch):
     assert check(rows, 2048) <= 1.05 * sum(length for _, length in items) / 2048 + 1
 
 
+def test_very_short_pieces_fill_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LOT_PIECES", 50)
+    table = spark.range(4000).select(F.col("id").alias("item"), F.lit(1).cast("long").alias("length"))
+    rows = packed(table, 100).join(table, "item").collect()
+    assert sorted(row.item for row in rows) == list(range(4000))
+    assert check(rows, 100) == 40
+
+
 def test_documents(spark):
     texts = [None, *ODD, "word " * 5000, "word " * 5000]
     docs = spark.createDataFrame([(k if k else None, text, 0) for k, text in enumerate(texts)], "doc_id long, text string, length int")
