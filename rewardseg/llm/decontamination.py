@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardseg.llm.words import ALPHANUMERIC, Words, portions, texts_of, word_hashes
+from rewardseg.settings import materialize
 
 WINDOW = 13
 # A document is contaminated if this share of its words, in percent, is benchmark text.
@@ -32,7 +33,6 @@ VERDICT_SCHEMA = (
     "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
     "items array<string>, longest_match long, longest_match_start long"
 )
-_NOTHING = (b"", [], 0, -1)
 
 
 def suffix_array(words: Words, depth: int) -> np.ndarray:
@@ -191,13 +191,19 @@ def _pass(test: TestWindows):
 
 def _searched(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Columns ``row`` (all of a document's columns), ``text``, and what was found in it."""
-    hits, items, longest, start = _NOTHING
-    rows = docs.select(
-        F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), F.col("text"),
-        F.lit(hits).cast("binary").alias("hits"), F.array().cast("array<string>").alias("items"),
-        F.lit(longest).cast("long").alias("longest"), F.lit(start).cast("long").alias("start"),
-    )
-    for names, texts in _blocks(benchmark, BLOCK_BYTES):
+    plain = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), F.col("text"))
+    nothing = {
+        "hits": F.lit(b"").cast("binary"), "items": F.array().cast("array<string>"),
+        "longest": F.lit(0).cast("long"), "start": F.lit(-1).cast("long"),
+    }
+    rows = plain.select("*", *(value.alias(name) for name, value in nothing.items()))
+    for number, (names, texts) in enumerate(_blocks(benchmark, BLOCK_BYTES)):
+        if number:
+            # What was found so far is saved by text, so that the plan holds one block only.
+            hit = rows.where("longest > 0").select(F.sha2("text", 256).alias("key"), *nothing)
+            found = materialize(hit.dropDuplicates(["key"]), "found")
+            joined = plain.join(found, F.sha2("text", 256) == F.col("key"), "left")
+            rows = joined.select("row", "text", *(F.coalesce(name, value).alias(name) for name, value in nothing.items()))
         rows = rows.mapInArrow(_pass(TestWindows.of(names, texts, window)), rows.schema)
     return rows
 

@@ -55,6 +55,14 @@ def test_same_as_direct_search(spark, monkeypatch, block_bytes):
     assert sorted(row.doc_id for row in clean.collect()) == [2, 4, 5, 6, 7]
 
 
+def test_plan_holds_one_block(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 20)
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string, hits string")
+    benchmark = spark.createDataFrame(BENCHMARK, "item_id long, text string")
+    plan = contamination(docs, benchmark)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # the search for the last block, and the verdicts
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string, hits string")
     benchmark = spark.createDataFrame(BENCHMARK, "item_id long, text string")
