@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardseg.llm import binary, decontamination, linededup, lmscore, packing, quality, secrets, simhash, toxicity, urlfilter
+from rewardseg.llm import binary, decontamination, exactdedup, linededup, lmscore, packing, quality, secrets, simhash, toxicity, urlfilter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as compressed token ids, and list what the files hold."""
     return binary.write_and_read(_table(spark, tables_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose texts are equal up to white space."""
+    return exactdedup.exact_copies(_table(spark, tables_dir, "documents"))
