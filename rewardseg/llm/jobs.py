@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardseg.llm import binary, decontamination, exactdedup, linededup, lmscore, packing, quality, secrets, simhash, toxicity, urlfilter
+from rewardseg.llm import binary, decontamination, divergence, exactdedup, linededup, lmscore, packing, quality, secrets, simhash, toxicity, urlfilter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose texts are equal up to white space."""
     return exactdedup.exact_copies(_table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the words of all sources of a language, and list those that mark each source."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
