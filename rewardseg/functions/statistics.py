@@ -71,9 +71,31 @@ def decimal_mean(values: Column, weight: str | None = None) -> Column:
     return F.try_divide(F.sum(values * w).cast("double"), F.sum(F.when(values.isNotNull(), w)))
 
 
-def count_true(flag: str) -> Column:
+def row_weight(weight: str | None) -> Column:
+    """How many rows a row stands for: the column ``weight``, or 1."""
+    return F.lit(1).cast("bigint") if weight is None else F.col(weight)
+
+
+def count_true(flag: str, weight: str | None = None) -> Column:
     """Rows where a boolean column is true, NULL when it is NULL on every row."""
-    return F.sum(F.col(flag).cast("int"))
+    return F.sum(F.col(flag).cast("int") * row_weight(weight))
+
+
+def sample_deviation(value: Column, decimals: int = 0, weight: str | None = None) -> Column:
+    """Sample standard deviation of a number with so many ``decimals``; NULL below two values.
+
+    With ``weight`` each row stands for that many rows. The sums of values and of
+    squares are exact, so their difference keeps all digits and doesn't depend on
+    the order of rows; only sums beyond 38 digits are taken as doubles.
+    """
+    w = row_weight(weight)
+    units = (value * F.lit(10**decimals)).cast("decimal(18,0)")
+    n, total = F.sum(F.when(value.isNotNull(), w)), F.sum(units * w)
+    squares = F.sum(units * units * w)
+    exact = F.try_subtract(F.try_multiply(n.cast("decimal(20,0)"), squares), F.try_multiply(total, total))
+    rough = n.cast("double") * squares.cast("double") - total.cast("double") * total.cast("double")
+    spread = F.coalesce(exact.cast("double"), F.greatest(rough, F.lit(0.0)))
+    return F.when(n > 1, F.sqrt(spread / n.cast("double") / (n - 1)) / F.lit(float(10**decimals)))
 
 
 # Flights and hotels columns the reward statistics read; hotels only count rows.

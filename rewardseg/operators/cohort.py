@@ -4,10 +4,10 @@ Plan shape (and why): the cohort is a per-user count over two pruned columns of
 ``sessions`` with partial aggregation, so even a user holding a third of all
 sessions costs one small pre-aggregated row per task. Detail rows then take
 
-1. the sessions since the cutoff, semi-joined to the cohort and left-joined to
-   ``users`` -- both keyed by ``user_id``, so they share one exchange; adaptive
-   execution turns either side into a broadcast when its measured size is small
-   and splits a skewed user partition otherwise;
+1. the sessions since the cutoff, joined to one row per cohort user with the
+   ``users`` columns. Users with very many sessions are dealt to several tasks
+   (see :func:`join_users`); adaptive execution turns the join into a broadcast
+   when the measured size of a side is small;
 2. only the sessions *with* a trip through the ``trip_id`` joins to ``flights``
    and ``hotels`` (one exchange, both joins on the same key). Most sessions
    have no trip, and a NULL key would send them all to a single reducer that
@@ -62,10 +62,39 @@ def active_cohort(
     )
 
 
+# A user's sessions are dealt to one task for each PIECE_SESSIONS of them. Only the
+# HOT_USERS largest users are cut up, so that each task can hold their list.
+PIECE_SESSIONS = 10_000
+MAX_PIECES = 4096
+HOT_USERS = 1000
+
+
+def join_users(sessions: DataFrame, per_user: DataFrame) -> DataFrame:
+    """Inner join of ``sessions`` to a table with one row per user and its ``session_count``.
+
+    Output: sessions columns, then those of ``per_user`` but ``user_id`` and
+    ``session_count``.
+
+    A join by user alone sends all sessions of a user to one task, and adaptive
+    execution can't split it where the other side is an aggregation. So the
+    join key has a second part, the piece: a large user's row is repeated for
+    every piece, and each of its sessions picks one by its id. All other users
+    have a single piece, and their rows stay single.
+    """
+    pieces = F.least(F.ceil(F.col("session_count") / PIECE_SESSIONS), F.lit(MAX_PIECES)).cast("int")
+    columns = [c for c in per_user.columns if c not in ("user_id", "session_count")]
+    repeated = per_user.select("user_id", *columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("__piece"))
+    hot = per_user.select("user_id", pieces.alias("__pieces")).where("__pieces > 1")
+    hot = hot.orderBy(F.desc("__pieces"), "user_id").limit(HOT_USERS)
+    own = F.coalesce(F.pmod(F.xxhash64("session_id"), F.col("__pieces")), F.lit(0)).cast("int")
+    dealt = sessions.where("user_id IS NOT NULL").join(F.broadcast(hot), "user_id", "left")
+    dealt = dealt.select(*sessions.columns, own.alias("__piece"))
+    return dealt.join(repeated, ["user_id", "__piece"]).select(*sessions.columns, *columns)
+
+
 def restrict_to_cohort(sessions: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Rows of ``sessions`` whose user is in ``cohort`` (a semi-join; columns unchanged)."""
-    members = cohort.select("user_id")
-    return sessions.join(members, on="user_id", how="left_semi").select(*sessions.columns)
+    """Rows of ``sessions`` whose user is in ``cohort`` (columns unchanged)."""
+    return join_users(sessions, cohort.select("user_id", "session_count"))
 
 
 def cohort_sessions(
@@ -114,6 +143,8 @@ def collapse_copies(df: DataFrame, weight: str) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(weight))
 
 
+# Column of weighted detail rows: how many identical detail rows a row stands for.
+COPIES = "__copies"
 FLIGHT_COPIES = "__flight_copies"
 HOTEL_COPIES = "__hotel_copies"
 
@@ -142,10 +173,10 @@ def attach_trips(
 
     Plan: identical flights (hotels) rows are first merged into one weighted
     row, the joins run on the merged rows, and each joined row is then
-    repeated by the product of its weights. The result is the same row for
-    row, but a trip with a mass of copied rows is no longer a hot key on the
-    build side of the join (which adaptive execution cannot split for a left
-    outer join). Sessions without a trip skip the exchange (see module notes)
+    repeated by the product of its weights (see :func:`_repeated`). The result
+    is the same row for row, but a trip with a mass of copied rows is no
+    longer a hot key on the build side of the join (which adaptive execution
+    cannot split for a left outer join). Sessions without a trip skip the exchange (see module notes)
     and get NULL trip columns. With ``collapsed`` the two sides are already
     the output of :func:`collapsed_trip_sides`.
 
@@ -162,19 +193,47 @@ def attach_trips(
     out_cols = [*sessions.columns, *flight_cols, *hotel_cols]
     with_trip = sessions.where(F.col("trip_id").isNotNull())
     without_trip = sessions.where(F.col("trip_id").isNull())
-    joined = with_trip.join(flights, on="trip_id", how="left").join(hotels, on="trip_id", how="left")
-    copies = F.coalesce(F.col(FLIGHT_COPIES), F.lit(1)) * F.coalesce(F.col(HOTEL_COPIES), F.lit(1))
+    copies = (F.coalesce(F.col(FLIGHT_COPIES), F.lit(1)) * F.coalesce(F.col(HOTEL_COPIES), F.lit(1))).cast("bigint")
     empty_trip = [F.lit(None).cast(flights.schema[c].dataType).alias(c) for c in flight_cols] + [
         F.lit(None).cast(hotels.schema[c].dataType).alias(c) for c in hotel_cols
     ]
+
+    both = with_trip.join(flights, on="trip_id", how="left").join(hotels, on="trip_id", how="left")
+    joined = both.select(*out_cols, copies.alias(weight or COPIES))
     if weight is not None:
-        weighted = joined.select(*out_cols, copies.cast("bigint").alias(weight))
         single = F.lit(1).cast("bigint").alias(weight)
-        return weighted.unionByName(without_trip.select(*sessions.columns, *empty_trip, single))
-    repeated = joined.select(*out_cols, F.explode(F.sequence(F.lit(1), copies)).alias("__copy")).select(*out_cols)
+        return joined.unionByName(without_trip.select(*sessions.columns, *empty_trip, single))
+    # Trips with more than REPEATED_AT_ONCE copies have many on one side at least. There are
+    # few or none of them, so this second join costs little.
+    many = F.lit(REPEATED_AT_ONCE**0.5)
+    heavy = flights.where(F.col(FLIGHT_COPIES) > many).select("trip_id")
+    heavy = heavy.union(hotels.where(F.col(HOTEL_COPIES) > many).select("trip_id")).distinct()
+    heavy = heavy.join(flights, "trip_id", "left").join(hotels, "trip_id", "left").where(copies > REPEATED_AT_ONCE)
+    repeated = _repeated(joined, with_trip.join(heavy, "trip_id").select(*out_cols, copies.alias(COPIES)), COPIES)
     return repeated.unionByName(without_trip.select(*sessions.columns, *empty_trip))
 
 
+# A task repeats a row so many times at most; more copies are dealt to further tasks.
+REPEATED_AT_ONCE = 10_000
+
+
+def _repeated(rows: DataFrame, heavy: DataFrame, copies: str) -> DataFrame:
+    """``rows`` repeated by their number of copies.
+
+    ``heavy`` holds those with more than ``REPEATED_AT_ONCE`` copies. Their
+    number is cut into pieces of that size, which are shuffled before any row
+    is repeated.
+    """
+    columns = [c for c in rows.columns if c != copies]
+    number, most = F.col(copies), F.lit(REPEATED_AT_ONCE)
+    few = rows.where(number <= most)
+    pieces = F.sequence(F.lit(0).cast("bigint"), F.ceil(number / most) - 1)
+    many = heavy.select("*", F.explode(pieces).alias("__piece"))
+    many = many.withColumn(copies, F.least(most, number - F.col("__piece") * most)).repartition("__piece", *columns)
+    both = few.unionByName(many.drop("__piece"))
+    return both.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), number)).alias("__copy")).select(*columns)
+
+
 def cohort_detail(
     tables: Tables,
     since: str | dt.date = DEFAULT_SINCE,
@@ -187,7 +246,8 @@ def cohort_detail(
 ) -> DataFrame:
     """Every cohort session since the cutoff with its user, flight and hotel columns.
 
-    ``cohort`` defaults to :func:`active_cohort` of the same sessions.
+    ``cohort`` defaults to :func:`active_cohort` of the same sessions; another
+    one needs its columns.
 
     Callers that aggregate may name the users, flights and hotels columns they
     use; the others are then never read or shuffled. The rows per session stay the same, so
@@ -201,10 +261,9 @@ def cohort_detail(
     flights = tables.flights if flight_columns is None else tables.flights.select("trip_id", *flight_columns)
     hotels = tables.hotels if hotel_columns is None else tables.hotels.select("trip_id", *hotel_columns)
     users = tables.users if user_columns is None else tables.users.select("user_id", *user_columns)
-    recent = sessions_since(tables.sessions, since)
-    members = restrict_to_cohort(recent, cohort)
-    # Members come from a semi-join on user_id, so none has a NULL user.
-    return attach_trips(attach_users(members, users, user_nullable=False), flights, hotels, weight=weight)
+    per_user = cohort.select("user_id", "session_count").join(users, "user_id", "left")
+    members = join_users(sessions_since(tables.sessions, since), per_user)
+    return attach_trips(members, flights, hotels, weight=weight)
 
 
 def sessions_with_trips(tables: Tables) -> DataFrame:

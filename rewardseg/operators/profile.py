@@ -29,8 +29,10 @@ from rewardseg.functions.statistics import (
     reward_flags,
     reward_metrics,
     reward_statistics,
+    row_weight,
+    sample_deviation,
 )
-from rewardseg.operators.cohort import active_cohort, cohort_detail
+from rewardseg.operators.cohort import COPIES, active_cohort, cohort_detail
 from rewardseg.settings import DEFAULT_AS_OF, DEFAULT_MIN_SESSIONS, DEFAULT_SINCE, DEFAULT_THRESHOLD
 from rewardseg.sources.tables import Tables
 
@@ -76,71 +78,77 @@ def _per_user(detail: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     return detail.groupBy("user_id").agg(*[e.alias(n) for n, e in exprs.items()])
 
 
-def session_stat_exprs() -> dict[str, Column]:
+def session_stat_exprs(weight: str | None = None) -> dict[str, Column]:
     """Flag counts, mean discounts and page-click statistics of the sessions."""
     return {
-        "num_flight_discount": count_true("flight_discount"),
-        "num_hotel_discount": count_true("hotel_discount"),
-        "avg_flight_discount_amount": decimal_mean(F.col("flight_discount_amount")),
-        "avg_hotel_discount_amount": decimal_mean(F.col("hotel_discount_amount")),
-        "num_flight_booked": count_true("flight_booked"),
-        "num_hotel_booked": count_true("hotel_booked"),
-        "avg_page_clicks": F.avg("page_clicks"),
+        "num_flight_discount": count_true("flight_discount", weight),
+        "num_hotel_discount": count_true("hotel_discount", weight),
+        "avg_flight_discount_amount": decimal_mean(F.col("flight_discount_amount"), weight),
+        "avg_hotel_discount_amount": decimal_mean(F.col("hotel_discount_amount"), weight),
+        "num_flight_booked": count_true("flight_booked", weight),
+        "num_hotel_booked": count_true("hotel_booked", weight),
+        "avg_page_clicks": decimal_mean(F.col("page_clicks"), weight),
         "min_page_clicks": F.min("page_clicks"),
         "max_page_clicks": F.max("page_clicks"),
-        "std_page_clicks": F.stddev_samp("page_clicks"),
-        "num_cancellation": count_true("cancellation"),
+        "std_page_clicks": sample_deviation(F.col("page_clicks"), 0, weight),
+        "num_cancellation": count_true("cancellation", weight),
     }
 
 
-def flight_stat_exprs() -> dict[str, Column]:
+def flight_stat_exprs(weight: str | None = None) -> dict[str, Column]:
     """Seats, return flights, checked bags and fares of the joined flights rows."""
+    w = row_weight(weight)
     return {
-        "total_seats": F.sum("seats"),
-        "avg_seats": F.avg("seats"),
+        "total_seats": F.sum(F.col("seats") * w),
+        "avg_seats": decimal_mean(F.col("seats"), weight),
         "min_seats": F.min("seats"),
         "max_seats": F.max("seats"),
-        "num_return_flight_booked": count_true("return_flight_booked"),
-        "total_checked_bags": F.sum("checked_bags"),
-        "avg_checked_bags": F.avg("checked_bags"),
+        "num_return_flight_booked": count_true("return_flight_booked", weight),
+        "total_checked_bags": F.sum(F.col("checked_bags") * w),
+        "avg_checked_bags": decimal_mean(F.col("checked_bags"), weight),
         "min_checked_bags": F.min("checked_bags"),
         "max_checked_bags": F.max("checked_bags"),
-        "total_base_fare_usd": F.sum("base_fare_usd"),
-        "avg_base_fare_usd": decimal_mean(F.col("base_fare_usd")),
+        "total_base_fare_usd": F.sum(F.col("base_fare_usd") * w).cast("decimal(22,2)"),
+        "avg_base_fare_usd": decimal_mean(F.col("base_fare_usd"), weight),
         "min_base_fare_usd": F.min("base_fare_usd"),
         "max_base_fare_usd": F.max("base_fare_usd"),
-        "std_base_fare_usd": F.stddev_samp(F.col("base_fare_usd").cast("double")),
+        "std_base_fare_usd": sample_deviation(F.col("base_fare_usd"), 2, weight),
     }
 
 
-def hotel_stat_exprs() -> dict[str, Column]:
+def hotel_stat_exprs(weight: str | None = None) -> dict[str, Column]:
     """Rooms and nightly room prices of the joined hotels rows."""
+    w = row_weight(weight)
     return {
-        "total_rooms": F.sum("rooms"),
-        "avg_rooms": F.avg("rooms"),
+        "total_rooms": F.sum(F.col("rooms") * w),
+        "avg_rooms": decimal_mean(F.col("rooms"), weight),
         "min_rooms": F.min("rooms"),
         "max_rooms": F.max("rooms"),
-        "total_hotel_per_room_usd": F.sum("hotel_per_room_usd"),
-        "avg_hotel_per_room_usd": decimal_mean(F.col("hotel_per_room_usd")),
+        "total_hotel_per_room_usd": F.sum(F.col("hotel_per_room_usd") * w).cast("decimal(22,2)"),
+        "avg_hotel_per_room_usd": decimal_mean(F.col("hotel_per_room_usd"), weight),
         "min_hotel_per_room_usd": F.min("hotel_per_room_usd"),
         "max_hotel_per_room_usd": F.max("hotel_per_room_usd"),
-        "std_hotel_per_room_usd": F.stddev_samp(F.col("hotel_per_room_usd").cast("double")),
+        "std_hotel_per_room_usd": sample_deviation(F.col("hotel_per_room_usd"), 2, weight),
     }
 
 
-def session_stats(detail: DataFrame) -> DataFrame:
-    """Per user: discount offers, bookings, cancellations, mean discounts, page clicks."""
-    return _per_user(detail, session_stat_exprs())
+def session_stats(detail: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per user: discount offers, bookings, cancellations, mean discounts, page clicks.
+
+    Here and below, ``weight`` names a column giving how many detail rows each
+    row stands for.
+    """
+    return _per_user(detail, session_stat_exprs(weight))
 
 
-def flight_stats(detail: DataFrame) -> DataFrame:
+def flight_stats(detail: DataFrame, weight: str | None = None) -> DataFrame:
     """Per user: seats, return flights, checked bags and fares (NULL without flights)."""
-    return _per_user(detail, flight_stat_exprs())
+    return _per_user(detail, flight_stat_exprs(weight))
 
 
-def hotel_stats(detail: DataFrame) -> DataFrame:
+def hotel_stats(detail: DataFrame, weight: str | None = None) -> DataFrame:
     """Per user: rooms and nightly room prices (NULL without hotels)."""
-    return _per_user(detail, hotel_stat_exprs())
+    return _per_user(detail, hotel_stat_exprs(weight))
 
 
 def proportion_of_rows(flag: str, weight: str | None = None) -> Column:
@@ -204,18 +212,15 @@ def bargain_index(detail: DataFrame, weight: str | None = None) -> DataFrame:
     return _from_statistics(detail, {"bargain_hunter_index": reward_metrics()["bargain_hunter_index"]}, weight)
 
 
-def mean_session_time(detail: DataFrame, weight: str | None = None) -> DataFrame:
-    """Per user: mean session length in seconds over detail rows with an end time.
+def mean_seconds(weight: str | None = None) -> Column:
+    """Mean session length in seconds over detail rows with an end time."""
+    seconds, w = seconds_between("session_start", "session_end"), row_weight(weight)
+    return F.try_divide(F.sum(seconds * w), F.sum(F.when(seconds.isNotNull(), w)).cast("double"))
 
-    With ``weight`` each row stands for that many detail rows.
-    """
-    seconds = seconds_between("session_start", "session_end")
-    if weight is None:
-        mean = F.avg(seconds)
-    else:
-        w = F.col(weight)
-        mean = F.try_divide(F.sum(seconds * w), F.sum(F.when(seconds.isNotNull(), w)).cast("double"))
-    return _per_user(detail, {"mean_session_time_sec": mean})
+
+def mean_session_time(detail: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per user: mean session length in seconds over detail rows with an end time."""
+    return _per_user(detail, {"mean_session_time_sec": mean_seconds(weight)})
 
 
 def session_seconds(sessions: DataFrame) -> DataFrame:
@@ -316,6 +321,7 @@ def profile_from_detail(
     as_of: str | dt.date | None = DEFAULT_AS_OF,
     threshold: float = DEFAULT_THRESHOLD,
     users: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The 61-column user profile from detail rows, in one aggregation.
 
@@ -324,19 +330,19 @@ def profile_from_detail(
     airport; without it they are taken from the detail rows with
     ``any_value`` -- every detail row of a user holds the same ``users`` row.
     """
-    base = {**session_stat_exprs(), **flight_stat_exprs(), **hotel_stat_exprs()}
+    base = {**session_stat_exprs(weight), **flight_stat_exprs(weight), **hotel_stat_exprs(weight)}
     extra = {
-        "discount_hotel_proportion": proportion_of_rows("hotel_discount"),
-        "ads": decimal_mean(flight_savings()),
-        "average_hotel_discount": decimal_mean(F.col("hotel_discount_amount")),
-        "ads_hotel": decimal_mean(hotel_savings()),
-        "mean_session_time_sec": F.avg(seconds_between("session_start", "session_end")),
+        "discount_hotel_proportion": proportion_of_rows("hotel_discount", weight),
+        "ads": decimal_mean(flight_savings(), weight),
+        "average_hotel_discount": decimal_mean(F.col("hotel_discount_amount"), weight),
+        "ads_hotel": decimal_mean(hotel_savings(), weight),
+        "mean_session_time_sec": mean_seconds(weight),
     }
     carried = [] if users is not None else [F.any_value(c).alias(c) for c in USER_ATTRIBUTES]
     aggregated = detail.groupBy("user_id").agg(
         *[e.alias(n) for n, e in base.items()],
         *[e.alias(n) for n, e in extra.items()],
-        *reward_statistics(),
+        *reward_statistics(weight=weight),
         *carried,
     )
     if users is not None:
@@ -372,11 +378,13 @@ def user_profile(
 ) -> DataFrame:
     """All 61 profile columns for every active cohort user.
 
+    Copied trip rows are counted by weight and never repeated.
     Detail rows carry only the home airport of the user; the other attributes
     are joined to the per-user result, keeping the wide string columns out of
     the trip-join and aggregation shuffles.
     """
-    return profile_from_detail(profile_detail(tables, since, min_sessions), as_of, threshold, users=tables.users)
+    detail = profile_detail(tables, since, min_sessions, COPIES)
+    return profile_from_detail(detail, as_of, threshold, users=tables.users, weight=COPIES)
 
 
 def cohort_user_demographics(

@@ -25,7 +25,7 @@ from rewardseg.functions.statistics import (
     reward_flags,
     reward_statistics,
 )
-from rewardseg.operators.cohort import cohort_detail
+from rewardseg.operators.cohort import COPIES, cohort_detail
 from rewardseg.settings import DEFAULT_MIN_SESSIONS, DEFAULT_SINCE, DEFAULT_THRESHOLD
 from rewardseg.sources.tables import Tables
 
@@ -47,10 +47,6 @@ def segment_flags_from_detail(
     return flags_from_statistics(stats, threshold)
 
 
-# Column of weighted detail rows: how many identical detail rows a row stands for.
-COPIES = "__copies"
-
-
 def segment_flags(
     tables: Tables,
     since: str | dt.date = DEFAULT_SINCE,

@@ -25,8 +25,8 @@ def _tables(spark: SparkSession, tables_dir: str) -> tables.Tables:
 
 
 def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cohort detail rows with the trip columns any per-user metric reads."""
-    return profile_ops.profile_detail(_tables(spark, tables_dir), DEFAULT_SINCE, DEFAULT_MIN_SESSIONS)
+    """Cohort detail rows with the trip columns any per-user metric reads, copies as weights."""
+    return profile_ops.profile_detail(_tables(spark, tables_dir), DEFAULT_SINCE, DEFAULT_MIN_SESSIONS, rules.COPIES)
 
 
 def _reward_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,15 +114,15 @@ def user_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_ops.session_stats(_detail(spark, tables_dir))
+    return profile_ops.session_stats(_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def flight_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_ops.flight_stats(_detail(spark, tables_dir))
+    return profile_ops.flight_stats(_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def hotel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_ops.hotel_stats(_detail(spark, tables_dir))
+    return profile_ops.hotel_stats(_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def user_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,8 +136,7 @@ def discount_proportions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discount_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    detail = profile_ops.profile_detail(_tables(spark, tables_dir), DEFAULT_SINCE, DEFAULT_MIN_SESSIONS, rules.COPIES)
-    return profile_ops.discount_savings(detail, weight=rules.COPIES)
+    return profile_ops.discount_savings(_detail(spark, tables_dir), weight=rules.COPIES)
 
 
 def savings_per_km(spark: SparkSession, tables_dir: str) -> DataFrame:

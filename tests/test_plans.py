@@ -15,7 +15,7 @@ from rewardseg.plans import batch
 from rewardseg.plans.reference_sql import reference_queries
 from rewardseg.sources.tables import expected_schema
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows, duckdb_rows
+from tests.oracle import Result, assert_same_rows, duckdb_rows
 
 RELATIONAL_JOBS = [
     "rule_segments",
@@ -64,14 +64,14 @@ def test_cutoff_pushed_into_scan_and_columns_pruned(spark):
 
 
 def test_copies_merged_before_trip_join(spark):
-    # Profiles need every detail row, so merged copies are repeated after the join.
-    plan = executed_plan(batch.user_profile(spark, data_dir("sf0.01")))
-    assert plan.count("HashAggregate") >= 4  # cohort, flights copies, hotels copies, per-user statistics
-    assert "Generate explode(sequence(" in plan
-    # The flags need only counts and sums, so merged copies are counted by weight.
-    plan = executed_plan(batch.segment_flags(spark, data_dir("sf0.01")))
-    assert plan.count("HashAggregate") >= 4
-    assert "explode(sequence(" not in plan
+    # Detail rows are returned one by one, so merged copies are repeated after the join.
+    plan = executed_plan(batch.cohort_detail(spark, data_dir("sf0.01")))
+    assert "__copy" in plan
+    # Statistics count merged copies by weight.
+    for job in (batch.user_profile, batch.flight_stats, batch.segment_flags):
+        plan = executed_plan(job(spark, data_dir("sf0.01")))
+        assert plan.count("HashAggregate") >= 4  # cohort, flights copies, hotels copies, per-user statistics
+        assert "__copy#" not in plan
 
 
 def _write(spark, folder: Path, name: str, rows, schema):
@@ -165,3 +165,97 @@ def test_cohort_detail_scans_sessions_once_per_branch(spark):
         for k, v in previous.items():
             spark.conf.set(k, v)
     assert 1 <= len(scans) <= 3, scans
+
+
+def _tasks_with_rows(spark, df, column: str, value) -> int:
+    """How many tasks of a plan's last stage hold rows with ``column`` equal to ``value``."""
+    from pyspark.sql import functions as F
+
+    return df.where(F.col(column) == value).select(F.spark_partition_id().alias("task")).distinct().count()
+
+
+def _hot_tables(spark):
+    """Made-up tables: user 1 has 40 % of all sessions, and trip 7 very many copied flights and hotels rows."""
+    from tests.test_cases import Builder
+
+    b = Builder()
+    for user in range(1, 60):
+        b.user(user)
+        b.idle(user, 9)
+    b.idle(1, 350)
+    trip = b.trip()
+    b.session(2, trip=trip, fb=True, hb=True, hd=True, hda=0.10, fd=True, fda=0.20)
+    b.session(3, trip=b.trip(), fb=True)
+    b.flights += [b.flights[0]] * 299 + [(*b.flights[0][:3], 4, *b.flights[0][4:])] * 100
+    b.hotels += [b.hotels[0]] * 49
+    return b.tables(spark), trip
+
+
+def test_sessions_of_a_large_user_are_spread_over_tasks(spark, monkeypatch):
+    from rewardseg.operators import cohort, rules
+
+    tables, _ = _hot_tables(spark)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    results = []
+    for size in (10_000, 40):
+        monkeypatch.setattr(cohort, "PIECE_SESSIONS", size)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            members = cohort.join_users(tables.sessions, cohort.active_cohort(tables.sessions))
+            tasks = _tasks_with_rows(spark, members, "user_id", 1)
+            assert tasks == 1 if size == 10_000 else tasks > 3
+            detail = cohort.cohort_detail(tables)
+            results.append([
+                sorted(map(str, detail.collect())),
+                sorted(map(str, cohort.cohort_sessions(tables.sessions).collect())),
+                sorted(map(str, rules.segment_flags(tables).collect())),
+            ])
+        finally:
+            for key in settings:
+                spark.conf.unset(key)
+    assert results[0] == results[1]
+    assert len(results[0][1]) == tables.sessions.count()
+
+
+def test_many_copies_of_a_trip_are_spread_over_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from rewardseg.operators import cohort
+
+    tables, trip = _hot_tables(spark)
+    copies = cohort.sessions_with_trips(tables).where(F.col("trip_id") == trip)
+    assert copies.groupBy("checked_bags").count().orderBy("checked_bags").collect() == [(1, 300 * 50), (4, 100 * 50)]
+    whole = sorted(map(str, copies.collect()))
+    for size in (1000, 7):
+        monkeypatch.setattr(cohort, "REPEATED_AT_ONCE", size)
+        spread = cohort.sessions_with_trips(tables).where(F.col("trip_id") == trip)
+        assert sorted(map(str, spread.collect())) == whole
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert _tasks_with_rows(spark, spread, "trip_id", trip) > 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_deviations_of_weighted_rows(spark):
+    """The statistics of counted copies equal those of repeated rows, for hardly varying large numbers too."""
+    from pyspark.sql import functions as F
+
+    from rewardseg.functions.statistics import sample_deviation
+    from rewardseg.operators.cohort import COPIES, cohort_detail
+    from rewardseg.operators.profile import profile_from_detail
+
+    tables, _ = _hot_tables(spark)
+    repeated = profile_from_detail(cohort_detail(tables), users=tables.users)
+    counted = profile_from_detail(cohort_detail(tables, weight=COPIES), users=tables.users, weight=COPIES)
+    assert repeated.schema.simpleString() == counted.schema.simpleString()
+    assert_same_rows(counted, Result(repeated.columns, repeated.collect()))
+
+    rows = spark.sql("SELECT CAST(x AS DECIMAL(12,2)) x, n FROM VALUES (9999999999.98, 3L), (9999999999.99, 2L), (NULL, 9L) t(x, n)")
+    assert rows.agg(sample_deviation(F.col("x"), 2, "n")).first()[0] == pytest.approx((0.3**0.5) / 100, rel=1e-12)
+    assert rows.where("n = 3").agg(sample_deviation(F.col("x"), 2, "n")).first()[0] == 0.0
+    assert rows.where("x IS NULL").agg(sample_deviation(F.col("x"), 2, "n")).first()[0] is None
+    # Sums of squares beyond 38 digits.
+    huge = spark.sql("SELECT CAST(x AS DECIMAL(12,2)) x, 4000000000000L n FROM VALUES (1000000000), (3000000000) t(x)")
+    assert huge.agg(sample_deviation(F.col("x"), 2, "n")).first()[0] == pytest.approx(1e9, rel=1e-6)
