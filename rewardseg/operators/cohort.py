@@ -173,7 +173,7 @@ def attach_trips(
 
     Plan: identical flights (hotels) rows are first merged into one weighted
     row, the joins run on the merged rows, and each joined row is then
-    repeated by the product of its weights (see :func:`_repeated`). The result
+    repeated by the product of its weights (see :func:`repeated`). The result
     is the same row for row, but a trip with a mass of copied rows is no
     longer a hot key on the build side of the join (which adaptive execution
     cannot split for a left outer join). Sessions without a trip skip the exchange (see module notes)
@@ -209,15 +209,15 @@ def attach_trips(
     heavy = flights.where(F.col(FLIGHT_COPIES) > many).select("trip_id")
     heavy = heavy.union(hotels.where(F.col(HOTEL_COPIES) > many).select("trip_id")).distinct()
     heavy = heavy.join(flights, "trip_id", "left").join(hotels, "trip_id", "left").where(copies > REPEATED_AT_ONCE)
-    repeated = _repeated(joined, with_trip.join(heavy, "trip_id").select(*out_cols, copies.alias(COPIES)), COPIES)
-    return repeated.unionByName(without_trip.select(*sessions.columns, *empty_trip))
+    rows = repeated(joined, with_trip.join(heavy, "trip_id").select(*out_cols, copies.alias(COPIES)), COPIES)
+    return rows.unionByName(without_trip.select(*sessions.columns, *empty_trip))
 
 
 # A task repeats a row so many times at most; more copies are dealt to further tasks.
 REPEATED_AT_ONCE = 10_000
 
 
-def _repeated(rows: DataFrame, heavy: DataFrame, copies: str) -> DataFrame:
+def repeated(rows: DataFrame, heavy: DataFrame, copies: str) -> DataFrame:
     """``rows`` repeated by their number of copies.
 
     ``heavy`` holds those with more than ``REPEATED_AT_ONCE`` copies. Their

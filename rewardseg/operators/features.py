@@ -57,6 +57,16 @@ def weighted_feature_exprs(weight: str) -> dict[str, Column]:
     }
 
 
+def reward_and_feature_metrics(detail: DataFrame) -> DataFrame:
+    """Per user, in one aggregation: the reward statistics and the clustering features.
+
+    ``detail`` counts copied trip rows in :data:`COPIES`.
+    """
+    direct = weighted_feature_exprs(COPIES)
+    per_user = detail.groupBy("user_id").agg(*[e.alias(n) for n, e in direct.items()], *reward_statistics(weight=COPIES))
+    return per_user.withColumn("bargain_hunter_index", reward_metrics()["bargain_hunter_index"])
+
+
 def cluster_features(
     tables: Tables,
     since: str | dt.date = DEFAULT_SINCE,
@@ -72,13 +82,7 @@ def cluster_features(
     where only the aggregates behind the selected features survive pruning.
     """
     if set(features) <= set(FEATURES):
-        detail = reward_detail(tables, since, min_sessions)
-        direct = weighted_feature_exprs(COPIES)
-        per_user = detail.groupBy("user_id").agg(
-            *[e.alias(n) for n, e in direct.items()], *reward_statistics(weight=COPIES)
-        )
-        index = reward_metrics()["bargain_hunter_index"]
-        return select_features(per_user.withColumn("bargain_hunter_index", index), features)
+        return select_features(reward_and_feature_metrics(reward_detail(tables, since, min_sessions)), features)
     return select_features(user_profile(tables, since, min_sessions, DEFAULT_AS_OF), features)
 
 
@@ -115,6 +119,26 @@ def scaling_statistics(df: DataFrame, features: tuple[str, ...]) -> dict[str, tu
     return out
 
 
+# Per feature: its mean, and its population deviation after imputation (0 if constant).
+Scaling = dict[str, tuple[float, float]]
+
+
+def scaling(df: DataFrame, features: tuple[str, ...] = FEATURES) -> Scaling:
+    """What :func:`scaled` needs to standardize the features of ``df``, or others by the same measure."""
+    means = feature_means(df, features)
+    imputed = df.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(means[f])) for f in features})
+    stats = scaling_statistics(imputed, features)
+    return {f: (means[f], 0.0 if stats[f][1] else stats[f][0]) for f in features}
+
+
+def scaled(fit: Scaling) -> dict[str, Column]:
+    """Each feature as a z-score: NULL counts as the mean, and a constant feature gives 0."""
+    return {
+        f: (F.coalesce(F.col(f).cast("double"), F.lit(mean)) - F.lit(mean)) / F.lit(deviation) if deviation else F.lit(0.0)
+        for f, (mean, deviation) in fit.items()
+    }
+
+
 def standardize(df: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
     """Mean-impute, then z-score with the population deviation; a constant feature gives 0.
 
@@ -122,17 +146,7 @@ def standardize(df: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFram
     the imputation mean and imputed values become exactly 0. Each non-constant
     output column has mean 0 and population variance 1.
     """
-    means = feature_means(df, features)
-    imputed = df.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(means[f])) for f in features})
-    stats = scaling_statistics(imputed, features)
-    scaled = {}
-    for f in features:
-        std, constant = stats[f]
-        if constant or std == 0.0:
-            scaled[f] = F.lit(0.0)
-        else:
-            scaled[f] = (F.col(f) - F.lit(means[f])) / F.lit(std)
-    return imputed.withColumns(scaled)
+    return df.withColumns(scaled(scaling(df, features)))
 
 
 def bin_bounds(df: DataFrame, features: tuple[str, ...]) -> dict[str, tuple[float | None, float | None]]:

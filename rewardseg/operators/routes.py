@@ -1,8 +1,9 @@
 """Routes flown from each traveller's home airport, with distances.
 
 A route is a distinct ``(trip_id, user_id)`` pair of a non-cancellation session
-whose trip has a flights row. The start point is the user's home airport
-(NULL without a ``users`` row), the end point the flight destination.
+whose trip has a flights row; sessions without a user make no route. The start
+point is the user's home airport (NULL without a ``users`` row), the end point
+the flight destination.
 """
 
 from __future__ import annotations
@@ -24,11 +25,8 @@ def routes(tables: Tables) -> DataFrame:
     merges copies before the shuffle), keeping every exchange proportional to
     distinct keys.
     """
-    trips = (
-        tables.sessions.where(~F.col("cancellation") & F.col("trip_id").isNotNull())
-        .select("trip_id", "user_id")
-        .distinct()
-    )
+    both = F.col("trip_id").isNotNull() & F.col("user_id").isNotNull()
+    trips = tables.sessions.where(~F.col("cancellation") & both).select("trip_id", "user_id").distinct()
     destinations = tables.flights.select(
         "trip_id",
         F.col("destination_airport_lat").alias("lat2"),
@@ -37,16 +35,7 @@ def routes(tables: Tables) -> DataFrame:
     homes = tables.users.select(
         "user_id", F.col("home_airport_lat").alias("lat1"), F.col("home_airport_lon").alias("lon1")
     )
-    flown = trips.join(destinations, "trip_id", "inner")
-    # A NULL user can match no home; such rows join on their trip id instead of
-    # one shared NULL key, so they spread over reducers (trip ids are distinct
-    # among them) and, with the flag, still find no partner.
-    left_key = [F.col("user_id").isNull().alias("__no_user"), F.coalesce("user_id", "trip_id").alias("__key")]
-    right_key = [F.lit(False).alias("__no_user"), F.col("user_id").alias("__key")]
-    joined = flown.select("*", *left_key).join(
-        homes.select(*right_key, "lat1", "lon1"), on=["__no_user", "__key"], how="left"
-    )
-    return joined.select(*ROUTE_COLUMNS)
+    return trips.join(destinations, "trip_id").join(homes, "user_id", "left").select(*ROUTE_COLUMNS)
 
 
 def with_distance(routes_df: DataFrame, formula: str, name: str = "distance") -> DataFrame:

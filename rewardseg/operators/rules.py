@@ -62,13 +62,17 @@ def segment_flags(
 
 
 def reward_detail(
-    tables: Tables, since: str | dt.date = DEFAULT_SINCE, min_sessions: int = DEFAULT_MIN_SESSIONS
+    tables: Tables,
+    since: str | dt.date = DEFAULT_SINCE,
+    min_sessions: int = DEFAULT_MIN_SESSIONS,
+    cohort: DataFrame | None = None,
 ) -> DataFrame:
     """Cohort detail rows with only the columns the flags read, weighted in :data:`COPIES`."""
     return cohort_detail(
         tables,
         since,
         min_sessions,
+        cohort,
         flight_columns=REWARD_FLIGHT_COLUMNS,
         hotel_columns=REWARD_HOTEL_COLUMNS,
         user_columns=("home_airport_lat", "home_airport_lon"),

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardseg.operators import clustering, features, reports
+from rewardseg.operators.cohort import active_cohort
+from rewardseg.operators.rules import reward_detail
 from rewardseg.plans import batch
 from rewardseg.settings import DEFAULT_MIN_SESSIONS, DEFAULT_SINCE, materialize, scratch_path
 from rewardseg.sources import files, tables
@@ -125,6 +127,30 @@ def cluster_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.cluster_feature_means(labels, _raw_features(spark, tables_dir), FEATURES)
 
 
+def cluster_scoring(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Place users with 1 to 7 sessions since the cutoff in the clusters of the cohort.
+
+    The cohort's clustering is saved at ``output`` (by default a new folder
+    under the checkpoint folder), and the users are scored from there.
+    """
+    raw = materialize(_raw_features(spark, tables_dir), "cluster_features")
+    fit = features.scaling(raw, FEATURES)
+    std = materialize(raw.withColumns(features.scaled(fit)), "standardized_features")
+    _, centres = clustering.kmeans_fixed_start(std, FEATURES, K, rounds=10, decimals=9)
+    path = output or scratch_path(spark, "clustering")
+    clustering.save_fit(spark, fit, centres, path)
+
+    t = tables.load_tables(spark, tables_dir)
+    others = active_cohort(t.sessions, DEFAULT_SINCE, 1).where(F.col("session_count") < DEFAULT_MIN_SESSIONS)
+    metrics = features.reward_and_feature_metrics(reward_detail(t, DEFAULT_SINCE, cohort=others))
+    return clustering.score_users(features.select_features(metrics), *clustering.load_fit(spark, path))
+
+
+def cluster_count_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare fixed-start clusterings of the cohort into 2 to 10 groups."""
+    return clustering.compare_cluster_counts(_standardized(spark, tables_dir), FEATURES)
+
+
 def _labeled(std: DataFrame, labels: DataFrame) -> DataFrame:
     return std.join(labels, "user_id")
 

@@ -300,7 +300,8 @@ SEGMENTATION_PREVIEW_SQL = _WITH_FLAGS + "SELECT user_id, assigned_segment FROM
 _ROUTES = """routes AS (
     SELECT t.trip_id, t.user_id, u.home_airport_lat AS lat1, u.home_airport_lon AS lon1,
         d.lat2, d.lon2
-    FROM (SELECT DISTINCT trip_id, user_id FROM sessions WHERE NOT cancellation AND trip_id IS NOT NULL) t
+    FROM (SELECT DISTINCT trip_id, user_id FROM sessions
+          WHERE NOT cancellation AND trip_id IS NOT NULL AND user_id IS NOT NULL) t
     JOIN (SELECT DISTINCT trip_id, destination_airport_lat AS lat2, destination_airport_lon AS lon2
           FROM flights) d ON t.trip_id = d.trip_id
     LEFT JOIN users u ON t.user_id = u.user_id
