@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardseg.llm.words import NOT_SPACE, Words, mixed, portions, run_hashes, texts_of, word_hashes
+from rewardseg.settings import materialize
 
 # Character classes: a-z, A-Z, digits, white space, sentence marks, other ASCII, non-ASCII.
 CLASSES = 7
@@ -86,14 +87,19 @@ def _merged(counts: tuple[np.ndarray, np.ndarray] | None, hashes: np.ndarray) ->
     return both, np.bincount(place, np.concatenate([counts[1], numbers])).astype(np.int64)
 
 
-def _locally_common(share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _frequent_words(share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Words that make a share of their language in a partition, and a row without word for its size."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict = {}
         for language, words in _per_language(batches):
             counts[language] = _merged(counts.get(language), words.hashes)
         for language, (values, numbers) in counts.items():
-            common = values[numbers >= share * numbers.sum()].view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array([language] * len(common), pa.string()), pa.array(common)], ["lang", "word"])
+            size = int(numbers.sum())
+            common = numbers >= share * size
+            words = pa.array([None, *values[common].view(np.int64).tolist()], pa.int64())
+            columns = [pa.array([language] * len(words), pa.string()), words, pa.array([size, *numbers[common].tolist()], pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([size] * len(words), pa.int64())], ["lang", "word", "n", "size"])
 
     return scan
 
@@ -129,23 +135,28 @@ def _place(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def language_references(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> LanguageReferences:
     """Histograms of every main language, counted over all documents.
 
-    A word that makes a given share of a language makes it in one partition at
-    least, so a first pass finds all candidates and a second counts them exactly.
+    Partitions report words that make a quarter of the share of a common word.
+    So one they don't report has less than that there, and what they report
+    tells which words can reach the whole share: fewer than 2 / share for each
+    language. A second pass counts these exactly.
     """
     texts = docs.select("text", "lang").where(F.col("text").isNotNull())
-    found = texts.mapInArrow(_locally_common(limits.common_share), "lang string, word long").select("word").distinct()
-    words = np.sort(np.array([row.word for row in found.collect()], np.int64).view(np.uint64))
+    quarter = limits.common_share / 4
+    found = materialize(texts.mapInArrow(_frequent_words(quarter), "lang string, word long, n long, size long"), "frequent-words")
+    sizes = found.where("word IS NULL").groupBy("lang").agg(F.sum("n").alias("total"))
+    # Languages that make a share of all words; their number is bounded by that share.
+    total = sizes.agg(F.sum("total")).first()[0] or 0
+    main = sizes.where((F.col("total") > 0) & (F.col("total") >= limits.language_share * total))
+    number = {row.lang: index for index, row in enumerate(main.select("lang").collect())}
+    counts = found.where("word IS NOT NULL").groupBy("lang", "word").agg(F.sum(F.col("n") - quarter * F.col("size")).alias("n"))
+    own = main.withColumnRenamed("lang", "own")
+    likely = counts.join(own, F.col("lang").eqNullSafe(F.col("own"))).where(F.col("n") >= 0.999 * (limits.common_share - quarter) * F.col("total"))
+    words = np.sort(np.array([row.word for row in likely.select("word").distinct().collect()], np.int64).view(np.uint64))
+
     rows = texts.mapInArrow(_histograms(words), "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
-    # Keep the languages that make a share of all words; their number is bounded by that share.
-    sizes = rows.where(F.col("bin") >= CLASSES).groupBy("lang").agg(F.sum("n").alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    main = [row.lang for row in sizes.where(F.col("size") >= limits.language_share * total).collect() if row["size"]]
-    bins = np.zeros((len(main), CLASSES + len(words) + 1))
-    number = {language: index for index, language in enumerate(main)}
-    kept = rows.where(F.coalesce("lang", F.lit("")).isin([language or "" for language in main]))
-    for row in kept.toLocalIterator():
-        if row.lang in number:
-            bins[number[row.lang], row.bin] = row.n
+    bins = np.zeros((len(number), CLASSES + len(words) + 1))
+    for row in rows.join(own, F.col("lang").eqNullSafe(F.col("own"))).select("lang", "bin", "n").collect():
+        bins[number[row.lang], row.bin] = row.n
     classes, counts = bins[:, :CLASSES], bins[:, CLASSES:]
     common = (counts[:, :-1] >= limits.common_share * counts.sum(1, keepdims=True)).any(0)
     counts = np.column_stack([counts[:, :-1][:, common], counts[:, :-1][:, ~common].sum(1) + counts[:, -1]])

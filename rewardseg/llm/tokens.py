@@ -18,7 +18,9 @@ DEFAULT_FILE = "word_bpe_49k.json"
 # Words and pieces that a Python worker remembers; about 150 MB.
 CACHE_SIZE = 500_000
 
-# How such tokenizers split words after lower-casing them.
+# How such tokenizers treat a text first.
+_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+# How they split words then.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The same for words of ASCII and common Latin letters, which lower-casing maps one to one.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -36,8 +38,10 @@ class TextEncoder:
     def __init__(self, definition: str):
         """``definition``: the tokenizer's JSON text."""
         self._tokenizer = Tokenizer.from_str(definition)
-        parts = (json.loads(definition).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-        self._by_word = parts[0].get("pattern") == {"Regex": _SPLIT} and parts[0].get("behavior") == "Removed"
+        parsed = json.loads(definition)
+        parts = (parsed.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+        splits = parts[0].get("pattern") == {"Regex": _SPLIT} and parts[0].get("behavior") == "Removed"
+        self._by_word = splits and (parsed.get("normalizer") or {}).get("normalizers") == _NORMALIZERS
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         letters = map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x100)])

@@ -15,8 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Texts of one batch are handled in portions of about this many bytes.
-PORTION_BYTES = 4 << 20
+# Texts of one batch are handled in portions of about this many bytes. Arrays for them
+# take about 50 times as much.
+PORTION_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20240229)
 _EXACT = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
