@@ -16,7 +16,9 @@ def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """
     both = links if not larger else links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     nearest = both.groupBy("high").agg(F.min("low").alias("least"))
-    nearest = nearest.withColumn("least", F.least("high", "least"))
+    # Saved, so that the links of a hub can be split among tasks. Spark doesn't split
+    # a join to an aggregation of the same rows.
+    nearest = materialize(nearest.withColumn("least", F.least("high", "least")), "nearest")
     moved = both.join(nearest, "high")
     if larger:
         moved = moved.where("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
@@ -48,4 +50,5 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
             )
         before = state
-        links = materialize(_stars(_stars(links, larger=True), larger=False), "links")
+        for larger in (True, False):
+            links = materialize(_stars(links, larger), "links")

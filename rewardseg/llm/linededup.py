@@ -66,7 +66,10 @@ def line_runs(texts: list[bytes], frequency: np.ndarray) -> LineRuns:
     owner = (np.cumsum(long) - 1)[np.repeat(np.arange(len(sizes)), sizes)[at]]
     # One sort key: line (20 bits), magnitude of the frequency (6), and the run's first 38 bits.
     magnitude = frequency[runs % np.uint64(COUNTERS)].astype(np.uint64)
-    order = np.argsort((owner.astype(np.uint64) << np.uint64(44)) | (magnitude << np.uint64(38)) | (runs >> np.uint64(26)))
+    if len(sizes) < 1 << 20:
+        order = np.argsort((owner.astype(np.uint64) << np.uint64(44)) | (magnitude << np.uint64(38)) | (runs >> np.uint64(26)))
+    else:
+        order = np.lexsort((runs >> np.uint64(26), magnitude, owner))
     runs, owner = runs[order], owner[order]
     new = np.r_[True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])][: len(runs)]
     runs, owner = runs[new], np.flatnonzero(long)[owner[new]]
@@ -235,6 +238,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("removed"))
 
 
+def _cut_lines(text: int):
+    """Rows with a text in column ``text`` and the numbers of its removed lines in the last one."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, texts = batch.columns, batch.column(text).to_pylist()
+            for row, numbers in enumerate(columns[-1].to_pylist()):
+                if numbers:
+                    gone = set(numbers)
+                    texts[row] = "\n".join(line for number, line in enumerate(texts[row].split("\n")) if number not in gone)
+            columns[text] = pa.array(texts, columns[text].type)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return scan
+
+
 def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
     """The documents without lines that repeat or nearly repeat an earlier line.
 
@@ -245,9 +264,8 @@ def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFr
     ``removed`` names an extra column for the numbers of the removed lines.
     """
     found = materialize(repeated_lines(docs), "removed-lines").withColumnRenamed("removed", "_removed_lines")
+    numbers = F.when(F.col("text").isNotNull(), F.col("_removed_lines"))
     joined = docs.join(found, "doc_id", "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda _, number: ~F.array_contains("_removed_lines", number))
-    text = F.when(F.col("_removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns]
-    extra = [F.coalesce("_removed_lines", F.array().cast("array<int>")).alias(removed)] if removed else []
-    return joined.select(*columns, *extra)
+    joined = joined.select(*[F.col(f"`{name}`") for name in docs.columns], F.coalesce(numbers, F.array().cast("array<int>")).alias("_removed_lines"))
+    kept = joined.mapInArrow(_cut_lines(docs.columns.index("text")), joined.schema)
+    return kept.withColumnRenamed("_removed_lines", removed) if removed else kept.drop("_removed_lines")

@@ -1,8 +1,9 @@
 """Filter pages by URL rules, and pass decisions on to other addresses of a page.
 
 A page may be reached under several addresses: by redirect, by a canonical
-link, or spelled differently (scheme, ``www.``, query, trailing slash). Linked
-addresses form a component; pages that no rule fits take its decision.
+link, or spelled differently (scheme, ``www.``, fragment, trailing slash). Linked
+addresses form a component; pages that no rule fits take its decision. Addresses
+that differ in their query are different pages unless a link says otherwise.
 Everything runs as DataFrame operations.
 """
 
@@ -20,6 +21,7 @@ from rewardseg.settings import materialize
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_QUERY = r"(?s)^.*?://[^?#]*(\?[^#]+)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
@@ -76,14 +78,14 @@ def page_address(url: Column) -> Column:
     """One spelling for the addresses of a page; NULL without a host."""
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
     path = F.regexp_replace(plain_path(url_path(url)), r"(/|/index\.html?|\.html?)$", "")
-    return F.when(host != "", F.concat(host, path))
+    return F.when(host != "", F.concat(host, path, F.regexp_extract(url, _QUERY, 1)))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
     A page that no rule fits is blocked if a rule blocks one of its aliases and
-    none allows any; else it is allowed. A NULL url, or one without a host, has
+    none allows any; else it is allowed. Aliases needn't be pages of the table. A NULL url, or one without a host, has
     no aliases and is allowed. Repeated rows are judged alike; other columns
     than ``page_id``, ``url`` and ``html`` are ignored.
     """
@@ -92,15 +94,18 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     linked = pages.select("page_id", "url", texts[0].alias("base"), F.filter(F.array(*texts[1:]), lambda link: link.isNotNull()).alias("links"))
     # Relative links start from the page's own address, unless it names another base.
     linked = linked.withColumn("base", F.coalesce(linked_url(url, base), url))
-    read = materialize(
-        linked.select(
-            F.col("page_id"), url_host(url).alias("host"), url_path(url).alias("path"), page_address(url).alias("address"),
-            F.filter(F.transform("links", lambda link: page_address(linked_url(base, link))), lambda link: link.isNotNull()).alias("links"),
-        ).withColumn("best", fitting_rule(F.col("host"), F.col("path"), rules)),
-        "page-addresses",
-    )
-    roots = connected_components(read.select("address", F.explode("links").alias("link")))
-    said = read.where("address IS NOT NULL").groupBy("address").agg(
+
+    def judged(target: Column) -> Column:
+        rule = fitting_rule(url_host(target), url_path(target), rules)
+        return F.struct(page_address(target).alias("address"), rule.alias("best"))
+
+    links = F.filter(F.transform("links", lambda link: judged(linked_url(base, link))), lambda link: link.address.isNotNull())
+    read = linked.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), judged(url).alias("page"), links.alias("links"))
+    read = materialize(read.select("page_id", "host", "path", "page.*", "links"), "page-addresses")
+    targets = read.select("address", F.explode("links").alias("link"))
+    roots = connected_components(targets.select("address", F.col("link.address").alias("link")))
+    named = read.select("address", "best").unionByName(targets.select("link.*"))
+    said = named.where("address IS NOT NULL").groupBy("address").agg(
         F.coalesce(F.bool_or(F.col("best.verdict") == "allow"), F.lit(False)).alias("allowed"),
         F.coalesce(F.bool_or(F.col("best.verdict") == "block"), F.lit(False)).alias("blocked"),
     )

@@ -2,10 +2,11 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from rewardseg.llm import linededup
-from rewardseg.llm.linededup import remove_repeated_lines
+from rewardseg.llm.linededup import line_runs, remove_repeated_lines
 
 
 def runs(line):
@@ -73,3 +74,21 @@ def test_repeats_of_short_lines(spark):
     kept = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
     want = [(1, "All rights reserved.\n\none"), (2, "new\n\nrights all reserved."), (3, "All rights")]
     assert sorted(map(tuple, kept.collect())) == want
+
+
+def test_more_than_a_million_lines():
+    """Lines of a very long text have the same runs as they have alone."""
+    lines = [f"a{k} b c d e{k % 7} f" for k in range(1 << 20)]
+    frequency = np.arange(linededup.COUNTERS) % 64
+    found = line_runs(["\n".join(lines).encode()], frequency)
+    assert len(found.line) == 1 << 20
+    for k in (0, 5, (1 << 20) - 1):
+        alone = line_runs([lines[k].encode()], frequency)
+        assert list(found.runs[found.begins[k] : found.begins[k + 1]]) == list(alone.runs)
+        assert found.line[k] == alone.line[0]
+
+
+def test_text_of_many_removed_lines(spark):
+    docs = [(1, "one line of five words"), (2, "\n".join(["one line of five words"] * 200_000 + ["last"]))]
+    kept = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), removed="gone")
+    assert sorted((row.doc_id, row.text, len(row.gone)) for row in kept.collect()) == [(1, docs[0][1], 0), (2, "last", 200_000)]

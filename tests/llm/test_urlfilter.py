@@ -1,5 +1,7 @@
 """URL rules and decisions that aliases inherit, on made-up pages."""
 
+from random import Random
+
 from pyspark.sql import functions as F
 
 from rewardseg.llm.urlfilter import judge_pages, linked_url, page_address
@@ -10,7 +12,9 @@ def test_rules_and_aliases(spark):
     pages = [
         (1, "http://A.Example.ORG/es/1?x", None, ("a.example.org", "/es/1", "example.org/es/", "block")),
         (2, "https://shop.net/a", canonical, ("shop.net", "/a", None, "block")),
-        (3, "http://www.shop.net/a/?q=1", "", ("www.shop.net", "/a/", None, "block")),
+        (3, "http://www.shop.net/a/#top", "", ("www.shop.net", "/a/", None, "block")),
+        (11, "https://shop.net/a?id=2", "", ("shop.net", "/a", None, "allow")),
+        (12, "https://shop.net/b", '<link rel=canonical href="//example.org/es/gone">', ("shop.net", "/b", None, "block")),
         (4, "https://example.org/es/x", "", ("example.org", "/es/x", "example.org/es/", "block")),
         (5, None, canonical, ("", "", None, "allow")),
         (6, "no host/de/", "", ("", "", None, "allow")),
@@ -29,9 +33,9 @@ def test_rules_and_aliases(spark):
 
 def test_relative_links(spark):
     links = [
-        ("https://a.net/x/y?q=/z/", "/new", "a.net/new"), ("https://a.net/x/y", "new", "a.net/x/new"), ("https://a.net", "new?u=http://b.net/", "a.net/new"),
+        ("https://a.net/x/y?q=/z/", "/new", "a.net/new"), ("https://a.net/x/y", "new", "a.net/x/new"), ("https://a.net", "new?u=http://b.net/", "a.net/new?u=http://b.net/"),
         ("https://a.net/x/y", "//b.net/new", "b.net/new"), ("https://a.net/x/y/z", "../new", "a.net/x/new"), ("https://a.net/x/y", "../../../new", "a.net/new"),
-        ("https://a.net/x/y/z", "./..", "a.net/x"), ("https://a.net/x/y", "?page=2", "a.net/x/y"), ("https://a.net/x", "http://b.net/y", "b.net/y"),
+        ("https://a.net/x/y/z", "./..", "a.net/x"), ("https://a.net/x/y", "?page=2#end", "a.net/x/y?page=2"), ("https://a.net/x", "http://b.net/y", "b.net/y"),
         ("https://a.net/x", "mailto:me", None), ("no host", "/new", None), (None, "new", None), ("https://a.net/x", None, None),
     ]
     table = spark.createDataFrame(links, "url string, link string, want string")
@@ -48,3 +52,28 @@ def test_blocks_pass_along_relative_links(spark):
     ]
     table = spark.createDataFrame([page[:3] for page in pages], "page_id long, url string, html string")
     assert sorted((row.page_id, row.verdict) for row in judge_pages(table).collect()) == [(page[0], page[3]) for page in pages]
+
+
+def test_same_as_walking_all_links(spark):
+    """Random links among few addresses, some of them not pages; most pages lead to one hub."""
+    random = Random(5)
+    sites = {"a.com/de": "block", "a.com/fr": "allow", "b.org/x": "allow", "c.net/x": None, "d.net/y": None}
+    places = [f"{site}/{k}{query}" for site in sites for k in range(12) for query in ("", "?id=1")]
+    pages = random.sample(places, 80)
+    links = {page: random.choice(places) for page in pages if random.random() < 0.5}
+    links |= {page: "c.net/x/0" for page in pages if page.startswith("d.net/y") and page not in links}
+    near = {place: {place} for place in places}
+    for one, other in links.items():
+        if near[one] is not near[other]:
+            near[one] |= near[other]
+            for place in near[one]:
+                near[place] = near[one]
+
+    def verdict(page):
+        own = sites[page.rsplit("/", 1)[0]]
+        said = {sites[place.rsplit("/", 1)[0]] for place in near[page] if place in pages or place in links.values()}
+        return own or ("block" if "block" in said and "allow" not in said else "allow")
+
+    rows = [(k, f"http://{page}", f'<link rel="canonical" href="https://www.{links[page]}">' if page in links else None) for k, page in enumerate(pages)]
+    found = judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert sorted((row.page_id, row.verdict) for row in found.collect()) == [(k, verdict(page)) for k, page in enumerate(pages)]
