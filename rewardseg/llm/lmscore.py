@@ -1,8 +1,10 @@
 """Score documents by how much better a target model predicts them than a background model.
 
 Two models count words and word pairs, one in target documents and one in all
-documents. They share one vocabulary, so their losses compare word by word; a
-document's score is the mean difference (cross-entropy difference, in bits).
+documents. They share one vocabulary, and the background's counts are scaled to
+the size of the target, so their losses compare word by word; a document's score
+is the mean difference (cross-entropy difference, in bits). No document is judged
+by its own words: both models leave them out of their counts.
 
 Every word and pair of the corpus is counted, so the counts grow with it and no
 task holds them all. Documents are read in blocks. A block asks for the counts
@@ -155,30 +157,76 @@ def _answers(requests: pa.Table) -> pa.Table:
 
 
 class Totals(NamedTuple):
-    """Of one model: all words, unknown words among them, and the size of the vocabulary."""
+    """Of one model: all words, unknown words among them, the size of the vocabulary, and the scale of counts."""
 
     words: int
     unknown: int
     vocabulary: int
+    scale: float = 1.0
 
 
-def losses(grams: Grams, counts: np.ndarray, known: np.ndarray, totals: Totals) -> np.ndarray:
-    """Bits for each word of a block.
+def _repeats(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each place, how often its document holds the same value."""
+    keys = owners * (int(values.max(initial=0)) + 1) + values
+    _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[place]
+
+
+class Places(NamedTuple):
+    """Words of some documents in order, with what their own document holds of them."""
+
+    owners: np.ndarray
+    words: np.ndarray
+    own_words: np.ndarray
+    after: np.ndarray  # places with a word before them in their text
+    pairs: np.ndarray  # at these places: the pair that they end
+    own_pairs: np.ndarray
+
+
+def losses(places: Places, counts: np.ndarray, known: np.ndarray, totals: Totals, counted: np.ndarray) -> np.ndarray:
+    """Bits for each word; ``counted`` tells which documents are in the model, and are left out of it here.
 
     Half of a word's probability is its share of all words (with one added to
     each count), half its share of the words after the one before it. The share
     of all words stands for both where a text begins, where either word is
     unknown, and where the model never saw the word before.
     """
-    words, pairs = counts[: len(known)], counts[len(known) :]
-    single = (np.where(known, words, totals.unknown) + 1) / (totals.words + totals.vocabulary + 1)
-    usable = known[grams.before] & known[grams.after] & (words[grams.before] > 0)
-    pair = np.where(usable, pairs / np.maximum(words[grams.before], 1), single[grams.after])
-    chance = single[grams.tokens]
-    chance[grams.follows] = (PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single[grams.after])[grams.pairs]
+    is_known, own = known[places.words], counted[places.owners]
+    words = counts[places.words] - places.own_words * own
+    sizes = np.bincount(places.owners, minlength=len(counted)) * counted
+    unknown = totals.unknown - np.bincount(places.owners, ~is_known, len(counted)) * counted
+    top = np.where(is_known, words, unknown[places.owners]) * totals.scale + 1
+    chance = top / ((totals.words - sizes[places.owners]) * totals.scale + totals.vocabulary + 1)
+    at, before = places.after, places.after - 1
+    usable = is_known[before] & is_known[at] & (words[before] > 0)
+    pairs = counts[len(known) + places.pairs] - places.own_pairs * own[at]
+    pair = np.where(usable, pairs / np.maximum(words[before], 1), chance[at])
+    chance[at] = PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * chance[at]
     return -np.log2(chance)
 
 
+# Documents with about so many words are scored together.
+SCORED_WORDS = 1 << 18
+
+
+def _document_losses(grams: Grams, sizes: np.ndarray, target: np.ndarray, counts: np.ndarray, known: np.ndarray, models: tuple[Totals, Totals]) -> np.ndarray:
+    """Mean losses of a block's documents: a row for the target model and one for the background."""
+    ends, out = np.cumsum(sizes), np.zeros((2, len(sizes)))
+    pair_ends = np.cumsum(np.maximum(sizes - 1, 0))
+    for part in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(ends // SCORED_WORDS)) + 1):
+        if not len(part) or not (n := int(sizes[part].sum())):
+            continue
+        begin, last = int(ends[part[0]] - sizes[part[0]]), part[-1]
+        owners, words = np.repeat(np.arange(len(part)), sizes[part]), grams.tokens[begin : begin + n]
+        after = np.flatnonzero(grams.follows[begin : begin + n])
+        pairs = grams.pairs[pair_ends[last] - len(after) : pair_ends[last]]
+        places = Places(owners, words, _repeats(owners, words), after, pairs, _repeats(owners[after], pairs))
+        for row, counted in enumerate((target[part], np.ones(len(part), bool))):
+            bits = losses(places, counts[row], known, models[row], counted)
+            out[row, part] = np.bincount(owners, bits, len(part)) / np.maximum(sizes[part], 1)
+    return out
+
+
 def _scores(shards: int, target: Totals, background: Totals) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A block and the answers to it, to the scores of its documents."""
 
@@ -192,11 +240,7 @@ def _scores(shards: int, target: Totals, background: Totals) -> Callable[[pa.Tab
             if len(order):
                 counts[row, order] = _unpacked(answers.column(name), np.float32)
         known = counts[1, : len(order) - len(grams.before)] >= MIN_COUNT
-        owners = np.repeat(np.arange(len(sizes)), sizes)
-        means = [
-            np.bincount(owners, losses(grams, own, known, totals), len(sizes)) / np.maximum(sizes, 1)
-            for own, totals in zip(counts, (target, background), strict=True)
-        ]
+        means = _document_losses(grams, sizes, np.array(block["target"], bool), counts, known, (target, background))
         columns = [pa.array(block["doc_ids"], pa.int64()), *map(pa.array, (sizes, *means, means[1] - means[0]))]
         return pa.Table.from_arrays(columns, schema=_arrow(_SCORES))
 
@@ -207,7 +251,8 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, both mean losses, and ``score`` (background less target; higher: closer to the target).
 
     ``target`` lists the ``doc_id`` of target documents. NULL and empty texts
-    have no words and score 0. Repeated rows are counted and scored each, a NULL
+    have no words and score 0. A row's own words don't count in its models; those
+    of its copies do. Repeated rows are counted and scored each, a NULL
     id is never a target, and other columns are ignored.
     """
     ids = target.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
@@ -223,6 +268,6 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     requests = blocks.mapInArrow(_requests(shards), _REQUESTS)
     answers = materialize(requests.groupBy("shard").applyInArrow(_answers, _ANSWERS), "word-counts")
     known, unknown, unknown_target = (total or 0 for total in answers.agg(F.sum("known"), F.sum("unknown"), F.sum("unknown_target")).first())
-    models = Totals(of_target, unknown_target, known), Totals(of_all, unknown, known)
+    models = Totals(of_target, unknown_target, known), Totals(of_all, unknown, known, of_target / of_all if of_target else 1.0)
     answers = answers.select("shard", "block", "n", "target").groupBy("block")
-    return blocks.drop("n", "target").groupBy("block").cogroup(answers).applyInArrow(_scores(shards, *models), _SCORES)
+    return blocks.drop("n").groupBy("block").cogroup(answers).applyInArrow(_scores(shards, *models), _SCORES)

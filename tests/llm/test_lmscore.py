@@ -24,26 +24,39 @@ def test_target_like_documents_score_higher(spark):
 
 
 def expected_losses(docs: dict[int, list[str]], target: set[int]) -> dict[int, tuple[float, float]]:
-    """Mean losses of each document in both models, word by word."""
+    """Mean losses of each document in both models, word by word, from all other documents."""
     everything = Counter(word for words in docs.values() for word in words)
     known = {word for word, n in everything.items() if n >= lmscore.MIN_COUNT}
+    scale = sum(len(docs[doc]) for doc in target) / everything.total()
     out = {doc: [] for doc in docs}
-    for members in (target, set(docs)):
-        words = Counter(word for doc in members for word in docs[doc])
-        pairs = Counter(pair for doc in members for pair in zip(docs[doc], docs[doc][1:]))
-        unknown = sum(n for word, n in words.items() if word not in known)
+    for members, scaled in ((target, 1), (set(docs), scale)):
         for doc, text in docs.items():
+            words = Counter(word for other in members - {doc} for word in docs[other])
+            pairs = Counter(pair for other in members - {doc} for pair in zip(docs[other], docs[other][1:]))
+            unknown = sum(n for word, n in words.items() if word not in known)
             bits = 0.0
             for before, word in zip([None, *text], text):
-                single = ((words[word] if word in known else unknown) + 1) / (words.total() + len(known) + 1)
+                single = ((words[word] if word in known else unknown) * scaled + 1) / (words.total() * scaled + len(known) + 1)
                 seen = words[before] if before in known and word in known else 0
                 bits -= log2((pairs[before, word] / seen + single) / 2 if seen else single)
             out[doc].append(bits / len(text))
     return out
 
 
+def test_targets_score_like_others_of_their_source(spark):
+    """Made-up documents of one source: being listed as a target makes no difference."""
+    random = Random(4)
+    words = [f"w{int(random.paretovariate(0.5))}" for _ in range(3000)]
+    docs = [(k, " ".join(random.choices(words, k=100))) for k in range(600)]
+    target = spark.createDataFrame([(k,) for k in range(0, 600, 6)], "doc_id long")
+    scores = {row.doc_id: row.score for row in score_documents(spark.createDataFrame(docs, "doc_id long, text string"), target).collect()}
+    listed, others = [scores[k] for k in range(0, 600, 6)], [scores[k] for k in range(600) if k % 6]
+    assert abs(sum(listed) / len(listed) - sum(others) / len(others)) < 0.5 * (max(others) - min(others)) / 6
+
+
 def test_losses_equal_those_from_plain_counts(spark, monkeypatch):
     monkeypatch.setattr(lmscore, "SHARD_WORDS", 500)  # several shards
+    monkeypatch.setattr(lmscore, "SCORED_WORDS", 100)
     random = Random(2)
     vocabulary = [f"w{int(random.paretovariate(0.7))}" for _ in range(400)]
     docs = {k: random.choices(vocabulary, k=random.randint(1, 60)) for k in range(150)}
