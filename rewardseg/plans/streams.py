@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rewardseg.settings import scratch_path
 from rewardseg.sources.tables import load_tables
 from rewardseg.streaming import sessions as stream_ops
-from rewardseg.streaming.keyed_table import KeyedTable
 
 # As a pattern the path matches a single file as well as a folder of part files.
 SESSIONS_PATTERN = "sessions.parque[t]"
@@ -42,26 +41,26 @@ def session_length_stream(spark: SparkSession, tables_dir: str, work: str | None
 def active_cohort_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Keep the active cohort and session counts current as sessions arrive."""
     work = work or scratch_path(spark, "active_cohort_stream")
-    output = KeyedTable(spark, f"{work}/table", ("user_id",), stream_ops.COHORT_SCHEMA)
+    output = f"{work}/table"
     stream_ops.maintain_active_cohort(_stream(spark, tables_dir), output, f"{work}/checkpoint")
-    return output.read()
+    return stream_ops.latest_rows(spark, output, stream_ops.COHORT_SCHEMA)
 
 
 def segment_flags_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Keep the five reward flags of active users current as sessions arrive."""
     work = work or scratch_path(spark, "segment_flags_stream")
     static = load_tables(spark, tables_dir)
-    output = KeyedTable(spark, f"{work}/table", ("user_id",), stream_ops.FLAGS_SCHEMA)
+    output = f"{work}/table"
     stream_ops.maintain_reward_flags(_stream(spark, tables_dir), static, output, f"{work}/checkpoint")
-    return output.read()
+    return stream_ops.latest_rows(spark, output, stream_ops.FLAGS_SCHEMA)
 
 
 def rule_segmentation_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Keep every active user's reward segment current as sessions arrive."""
     work = work or scratch_path(spark, "rule_segmentation_stream")
     static = load_tables(spark, tables_dir)
-    output = KeyedTable(spark, f"{work}/table", ("user_id",), stream_ops.SEGMENT_SCHEMA)
+    output = f"{work}/table"
     stream_ops.maintain_reward_flags(
         _stream(spark, tables_dir), static, output, f"{work}/checkpoint", segments=True
     )
-    return output.read()
+    return stream_ops.latest_rows(spark, output, stream_ops.SEGMENT_SCHEMA)

@@ -9,9 +9,9 @@ dropped, and re-sent copies count, as they do in the batch jobs.
 * :func:`ingest_sessions` and :func:`append_session_lengths` append to Parquet
   file sinks, whose commit log makes the output exactly-once.
 * :func:`maintain_active_cohort` and :func:`maintain_reward_flags` keep per-user
-  statistics in Spark's state store (a streaming aggregation in update mode)
-  and upsert the users changed by each micro-batch into a
-  :class:`~rewardseg.streaming.keyed_table.KeyedTable`.
+  statistics in Spark's state store (a streaming aggregation in update mode).
+  Each micro-batch saves the users it changed as Parquet, and
+  :func:`latest_rows` reads everyone's newest row.
 
 The reward flags need each user's number of session rows *and* statistics
 over the session rows joined to flights and hotels (a session may yield
@@ -40,7 +40,6 @@ from rewardseg.functions.dates import seconds_between
 from rewardseg.operators.cohort import attach_trips, attach_users, collapsed_trip_sides, sessions_since
 from rewardseg.settings import DEFAULT_MIN_SESSIONS, DEFAULT_SINCE, DEFAULT_THRESHOLD, materialize
 from rewardseg.sources.tables import Tables, expected_schema
-from rewardseg.streaming.keyed_table import KeyedTable
 
 
 def read_sessions_stream(
@@ -97,6 +96,19 @@ def append_session_lengths(
     return _run(writer.option("checkpointLocation", checkpoint), available_now)
 
 
+def save_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Save a micro-batch's changed users; a repeated batch replaces its first try."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def latest_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest row of every user saved under ``path``."""
+    values = [name for name in schema.fieldNames() if name != "user_id"]
+    saved = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+    latest = saved.groupBy("user_id").agg(F.max_by(F.struct(*values), "batch").alias("row"))
+    return latest.select("user_id", "row.*")
+
+
 COHORT_SCHEMA = T.StructType(
     [T.StructField("user_id", T.LongType()), T.StructField("session_count", T.LongType())]
 )
@@ -114,21 +126,21 @@ def session_counts(stream: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> D
 
 def maintain_active_cohort(
     stream: DataFrame,
-    output: KeyedTable,
+    output: str,
     checkpoint: str,
     since: str | dt.date = DEFAULT_SINCE,
     min_sessions: int = DEFAULT_MIN_SESSIONS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``output`` equal to the active cohort of all sessions seen so far."""
+    """Keep the :func:`latest_rows` at ``output`` equal to the active cohort of all sessions seen so far."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        output.upsert(batch.where(F.col("session_count") >= min_sessions), batch_id)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        save_batch(batch.where(F.col("session_count") >= min_sessions), output, batch_id)
 
     writer = (
         session_counts(stream, since)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(save)
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer, available_now)
@@ -181,7 +193,7 @@ SEGMENT_SCHEMA = T.StructType(
 def maintain_reward_flags(
     stream: DataFrame,
     static: Tables,
-    output: KeyedTable,
+    output: str,
     checkpoint: str,
     since: str | dt.date = DEFAULT_SINCE,
     min_sessions: int = DEFAULT_MIN_SESSIONS,
@@ -189,26 +201,26 @@ def maintain_reward_flags(
     segments: bool = False,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``output`` equal to the flags (or, with ``segments``, the assigned
-    reward segment) of every active cohort user over all sessions seen so far.
+    """Keep the :func:`latest_rows` at ``output`` equal to the flags (or, with
+    ``segments``, the assigned reward segment) of every active cohort user over
+    all sessions seen so far.
 
-    Each micro-batch upserts only the users whose statistics changed; users
-    enter the table once they reach ``min_sessions`` and their rows are
-    replaced, not added, when their flags or segment change.
+    Each micro-batch saves only the users whose statistics changed; users
+    enter the table once they reach ``min_sessions``.
     """
     flags = reward_flags(threshold)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def save(batch: DataFrame, batch_id: int) -> None:
         members = batch.where(F.col("session_count") >= min_sessions)
         rows = members.select("user_id", *[flags[n].alias(n) for n in FLAG_COLUMNS])
         if segments:
             rows = rows.select("user_id", first_eligible().alias("assigned_segment"))
-        output.upsert(rows, batch_id)
+        save_batch(rows, output, batch_id)
 
     writer = (
         reward_statistics_stream(stream, static, since)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(save)
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer, available_now)

@@ -16,7 +16,6 @@ from rewardseg.operators import rules
 from rewardseg.operators.cohort import active_cohort
 from rewardseg.sources.tables import load_tables
 from rewardseg.streaming import sessions as stream_ops
-from rewardseg.streaming.keyed_table import KeyedTable
 from tests.conftest import data_dir
 from tests.oracle import Result, assert_same_rows
 
@@ -49,41 +48,41 @@ def _run_in_two_rounds(spark, scratch, start_query):
 
 def test_reward_flags_stream_survives_restart(spark, scratch):
     static = load_tables(spark, data_dir("odd"))
-    output = KeyedTable(spark, f"{scratch}/flags", ("user_id",), stream_ops.FLAGS_SCHEMA)
+    output = f"{scratch}/flags"
 
     def start(source):
         stream = stream_ops.read_sessions_stream(spark, source, max_files_per_trigger=2)
         stream_ops.maintain_reward_flags(stream, static, output, f"{scratch}/checkpoint")
 
     _run_in_two_rounds(spark, scratch, start)
-    assert len(output.versions()) >= 2
-    assert_same_rows(output.read(), _as_result(rules.segment_flags(static)))
+    assert len(list(Path(output).glob("batch=*"))) >= 2
+    assert_same_rows(stream_ops.latest_rows(spark, output, stream_ops.FLAGS_SCHEMA), _as_result(rules.segment_flags(static)))
 
 
 def test_segment_stream_upserts(spark, scratch):
     static = load_tables(spark, data_dir("odd"))
-    output = KeyedTable(spark, f"{scratch}/segments", ("user_id",), stream_ops.SEGMENT_SCHEMA)
+    output = f"{scratch}/segments"
 
     def start(source):
         stream = stream_ops.read_sessions_stream(spark, source, max_files_per_trigger=2)
         stream_ops.maintain_reward_flags(stream, static, output, f"{scratch}/checkpoint", segments=True)
 
     _run_in_two_rounds(spark, scratch, start)
-    result = output.read()
+    result = stream_ops.latest_rows(spark, output, stream_ops.SEGMENT_SCHEMA)
     assert result.count() == result.select("user_id").distinct().count()
     assert_same_rows(result, _as_result(rules.rule_segmentation(static)))
 
 
 def test_active_cohort_stream_survives_restart(spark, scratch):
     static = load_tables(spark, data_dir("odd"))
-    output = KeyedTable(spark, f"{scratch}/cohort", ("user_id",), stream_ops.COHORT_SCHEMA)
+    output = f"{scratch}/cohort"
 
     def start(source):
         stream = stream_ops.read_sessions_stream(spark, source, max_files_per_trigger=1)
         stream_ops.maintain_active_cohort(stream, output, f"{scratch}/checkpoint")
 
     _run_in_two_rounds(spark, scratch, start)
-    assert_same_rows(output.read(), _as_result(active_cohort(static.sessions)))
+    assert_same_rows(stream_ops.latest_rows(spark, output, stream_ops.COHORT_SCHEMA), _as_result(active_cohort(static.sessions)))
 
 
 def test_ingest_and_lengths_keep_every_row(spark, scratch):
@@ -106,32 +105,15 @@ def test_ingest_and_lengths_keep_every_row(spark, scratch):
     assert_same_rows(lengths, _as_result(stream_ops.session_lengths(static.sessions)))
 
 
-def test_replayed_batch_is_not_counted_twice(spark, scratch):
-    static = load_tables(spark, data_dir("odd"))
-    table = KeyedTable(spark, f"{scratch}/table", ("user_id",), stream_ops.COHORT_SCHEMA)
-    counts = active_cohort(static.sessions)
-    first = counts.where("user_id % 2 = 0")
-    second = counts.where("user_id % 2 = 1")
-    table.upsert(first, 0)
-    table.upsert(second, 1)
-    table.upsert(second, 1)  # a restarted query replays batch 1
-    assert_same_rows(table.read(), _as_result(counts))
-
-
-def test_compacted_table_keeps_latest_rows(spark, scratch):
-    static = load_tables(spark, data_dir("odd"))
-    table = KeyedTable(spark, f"{scratch}/table", ("user_id",), stream_ops.COHORT_SCHEMA, compact_every=2)
-    counts = active_cohort(static.sessions)
+def test_newest_rows_win_and_a_repeated_batch_counts_once(spark, scratch):
+    counts = active_cohort(load_tables(spark, data_dir("odd")).sessions)
     stale = counts.withColumn("session_count", F.lit(-1).cast("long"))
-    table.upsert(stale, 0)
-    table.upsert(counts.where("user_id % 3 = 0"), 1)  # compacts batches 0 and 1
-    table.upsert(counts.where("user_id % 3 = 0"), 1)  # a restarted query replays batch 1
-    table.upsert(counts.where("user_id % 3 = 1"), 2)
-    table.upsert(counts.where("user_id % 3 = 2"), 3)  # compacts again
-    table.upsert(counts.where("user_id % 3 = 2"), 4)
-    assert table.versions() == [4]
-    reopened = KeyedTable(spark, f"{scratch}/table", ("user_id",), stream_ops.COHORT_SCHEMA, compact_every=2)
-    assert_same_rows(reopened.read(), _as_result(counts))
+    path = f"{scratch}/table"
+    stream_ops.save_batch(stale, path, 0)
+    stream_ops.save_batch(counts.where("user_id % 2 = 0"), path, 9)
+    stream_ops.save_batch(stale, path, 10)
+    stream_ops.save_batch(counts.where("user_id % 2 = 1"), path, 10)  # a restarted query repeats its last batch
+    assert_same_rows(stream_ops.latest_rows(spark, path, stream_ops.COHORT_SCHEMA), _as_result(counts))
 
 
 def test_stream_jobs_read_part_files(spark, scratch):
