@@ -10,13 +10,15 @@ so neither side has to fit in memory as a whole.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rewardseg.llm.words import ALPHANUMERIC, Words, portions, texts_of, word_hashes
 from rewardseg.settings import materialize
@@ -189,23 +191,35 @@ def _pass(test: TestWindows):
     return scan
 
 
-def _searched(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Columns ``row`` (all of a document's columns), ``text``, and what was found in it."""
+Scan = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, finish: Scan, schema: T.StructType | str) -> DataFrame:
+    """Search all documents, and pass what was found on to ``finish``.
+
+    It gets columns ``row`` (all of a document's columns), ``text`` and those of
+    the findings. It runs together with the last search, in one Python process.
+    """
     plain = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"), F.col("text"))
     nothing = {
         "hits": F.lit(b"").cast("binary"), "items": F.array().cast("array<string>"),
         "longest": F.lit(0).cast("long"), "start": F.lit(-1).cast("long"),
     }
     rows = plain.select("*", *(value.alias(name) for name, value in nothing.items()))
-    for number, (names, texts) in enumerate(_blocks(benchmark, BLOCK_BYTES)):
-        if number:
+    test: TestWindows | None = None
+    for names, texts in _blocks(benchmark, BLOCK_BYTES):
+        if test is not None:
+            rows = rows.mapInArrow(_pass(test), rows.schema)
             # What was found so far is saved by text, so that the plan holds one block only.
             hit = rows.where("longest > 0").select(F.sha2("text", 256).alias("key"), *nothing)
             found = materialize(hit.dropDuplicates(["key"]), "found")
             joined = plain.join(found, F.sha2("text", 256) == F.col("key"), "left")
             rows = joined.select("row", "text", *(F.coalesce(name, value).alias(name) for name, value in nothing.items()))
-        rows = rows.mapInArrow(_pass(TestWindows.of(names, texts, window)), rows.schema)
-    return rows
+        test = TestWindows.of(names, texts, window)
+    if test is None:
+        return rows.mapInArrow(finish, schema)
+    last = _pass(test)
+    return rows.mapInArrow(lambda batches: finish(last(batches)), schema)
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,20 +246,28 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     isn't listed. Repeated rows are judged alike, other columns are ignored,
     and empty tables give no rows or no hits.
     """
-    found = _searched(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), benchmark, window)
-    return found.select("row.doc_id", "text", "hits", "items", "longest", "start").mapInArrow(_digest, VERDICT_SCHEMA)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _digest(_with_ids(batch, batch.column("row").field("doc_id")) for batch in batches)
+
+    return _searched(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), benchmark, window, judge, VERDICT_SCHEMA)
+
+
+def _with_ids(batch: pa.RecordBatch, ids: pa.Array) -> pa.RecordBatch:
+    """Findings with a column ``doc_id`` in place of ``row``."""
+    names = ["text", "hits", "items", "longest", "start"]
+    return pa.RecordBatch.from_arrays([ids, *map(batch.column, names)], ["doc_id", *names])
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that :func:`contamination` finds clean, with all their columns."""
-    found = _searched(docs, benchmark, window)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            plain = batch.select(["text", "hits", "items", "longest", "start"])
-            judged = [pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows, pa.int64()), *plain.columns], ["doc_id", *plain.schema.names])]
-            bad = next(_digest(iter(judged))).column("contaminated").to_pylist()
-            yield batch.select(["row"]).filter(pa.array([not x for x in bad], pa.bool_()))
+            judged = next(_digest(iter([_with_ids(batch, pa.nulls(batch.num_rows, pa.int64()))])))
+            clean = pc.invert(judged.column("contaminated"))
+            yield batch.select(["row"]).filter(clean)
 
-    clean = found.mapInArrow(keep, found.select("row").schema)
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    clean = _searched(docs, benchmark, window, keep, docs.select(row).schema)
     return clean.select(*(F.col("row").getField(name).alias(name) for name in docs.columns))

@@ -61,6 +61,7 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUEN
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
                 arrays = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, [field.split()[0] for field in schema.split(", ")])
+        encoder.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)
 

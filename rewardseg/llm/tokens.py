@@ -57,6 +57,11 @@ class TextEncoder:
             self._words.clear()
         return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def forget(self) -> None:
+        """Free the memory of remembered words, for other tasks of this Python worker."""
+        self._words.clear()
+        self._pieces.clear()
+
     def _whole(self, text: str) -> bytes:
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 

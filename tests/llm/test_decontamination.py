@@ -60,7 +60,7 @@ def test_plan_holds_one_block(spark, monkeypatch):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string, hits string")
     benchmark = spark.createDataFrame(BENCHMARK, "item_id long, text string")
     plan = contamination(docs, benchmark)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("MapInArrow") == 2  # the search for the last block, and the verdicts
+    assert plan.count("MapInArrow") == 1  # the search for the last block, together with the verdicts
 
 
 def test_empty_tables(spark):
