@@ -27,6 +27,22 @@ def first_snapshot(dates: Sequence[dt.date]) -> Column:
     return column
 
 
+def running_statistics(
+    members: DataFrame, counts: DataFrame, sums: DataFrame, period: str, dates: Sequence[dt.date], newest_first: bool = False
+) -> DataFrame:
+    """Session counts and reward statistics per member and date, added up over all periods so far.
+
+    ``counts`` and ``sums`` have a row for each user and date in the column
+    ``period`` with any session. Periods are added from the first date on, or
+    from the last one.
+    """
+    grid = members.select("user_id", F.explode(F.array(*map(F.lit, dates))).alias(period))
+    periods = grid.join(counts, ["user_id", period], "left").join(sums, ["user_id", period], "left")
+    order = F.desc(period) if newest_first else F.asc(period)
+    so_far = Window.partitionBy("user_id").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return periods.select("user_id", period, *[F.sum(name).over(so_far).alias(name) for name in ("session_count", *REWARD_STATISTICS)])
+
+
 def segment_history(
     tables: Tables,
     snapshots: Sequence[str | dt.date] = SNAPSHOTS,
@@ -50,13 +66,8 @@ def segment_history(
     counts = counts.agg(F.count(F.lit(1)).alias("session_count"))
     sums = reward_detail(seen, since, min_sessions).groupBy("user_id", snapshot).agg(*reward_statistics(weight=COPIES))
 
-    grid = members.select("user_id", F.explode(F.array(*map(F.lit, dates))).alias("snapshot_date"))
-    periods = grid.join(counts, ["user_id", "snapshot_date"], "left").join(sums, ["user_id", "snapshot_date"], "left")
-    by_date = Window.partitionBy("user_id").orderBy("snapshot_date")
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = periods.select(
-        "user_id", "snapshot_date", *[F.sum(name).over(so_far).alias(name) for name in ("session_count", *REWARD_STATISTICS)]
-    ).where(F.col("session_count") >= min_sessions)
+    running = running_statistics(members, counts, sums, "snapshot_date", dates).where(F.col("session_count") >= min_sessions)
     flags = running.select("user_id", "snapshot_date", *[flag.alias(name) for name, flag in reward_flags(threshold).items()])
     assigned = flags.select("snapshot_date", "user_id", first_eligible().alias("assigned_segment"))
+    by_date = Window.partitionBy("user_id").orderBy("snapshot_date")
     return assigned.withColumn("previous_segment", F.lag("assigned_segment").over(by_date))

@@ -1,4 +1,4 @@
-"""Jobs for running the rewards programme: customer table, history, revenue and data audit."""
+"""Jobs for running the rewards programme: customer table, history, revenue, offers, forecast and data audit."""
 
 from __future__ import annotations
 
@@ -6,7 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardseg.functions.statistics import FLAG_COLUMNS, first_eligible, reward_flags
-from rewardseg.operators import audit, clustering, features, history, reports, revenue, rules
+from rewardseg.operators import (
+    audit,
+    clustering,
+    cohort,
+    demographics,
+    destinations,
+    features,
+    forecast,
+    history,
+    reports,
+    revenue,
+    rules,
+    sensitivity,
+)
 from rewardseg.settings import materialize, scratch_path
 from rewardseg.sources.tables import load_tables
 
@@ -61,6 +74,28 @@ def segment_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.segment_revenue(revenue.bookings(tables), rules.rule_segmentation(tables))
 
 
+def segment_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age, gender, family, country and membership length of each reward segment's users."""
+    tables = load_tables(spark, tables_dir)
+    return demographics.segment_demographics(rules.rule_segmentation(tables), tables.users)
+
+
+def destination_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three new destinations that fit each active user's past flights best."""
+    tables = load_tables(spark, tables_dir)
+    return destinations.destination_offers(tables, cohort.active_cohort(tables.sessions))
+
+
+def segmentation_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment sizes under other cutoffs, session minimums and discount thresholds."""
+    return sensitivity.segmentation_sensitivity(load_tables(spark, tables_dir))
+
+
+def booking_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active user's chance of a booking in the next four weeks, and whether one followed."""
+    return forecast.booking_forecast(load_tables(spark, tables_dir))
+
+
 def raw_data_audit(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Count the raw rows that fail each check.
 
