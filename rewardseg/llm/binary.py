@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,82 +24,99 @@ from rewardseg.settings import materialize
 END_OF_TEXT = 2
 # Ids in a block, about; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
-ROUNDS = 4
-RULES_PER_ROUND = 256
+# Pairs of neighbours are replaced as long as any occurs so often.
 MIN_PAIRS = 8
-COUNTER_BITS = 18
+# Each round also takes pairs that are this much rarer than those of the round before.
+STEP = 8
+COUNTER_BITS = 20
 
-BLOCK_SCHEMA = "shard int, doc_ids array<long>, starts array<long>, sizes array<long>, rules binary, lengths binary, symbols binary"
+BLOCK_SCHEMA = (
+    "shard int, doc_ids array<long>, starts array<long>, sizes array<long>, first_rule long, rules binary, lengths binary, symbols binary"
+)
 
 
-def frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent pairs of neighbours, sorted, and places among which all of them are.
+class Grammar(NamedTuple):
+    """A compressed sequence: symbols from ``first_rule`` on stand for a pair of earlier symbols.
 
-    Counters that several pairs may share leave few places to count exactly.
+    ``rules`` has one pair per row, and ``lengths`` how many ids each expands to.
     """
-    own = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - COUNTER_BITS)
-    counters = np.bincount(own, minlength=1 << COUNTER_BITS)
-    limit = max(MIN_PAIRS, int(np.partition(counters, -2 * RULES_PER_ROUND)[-2 * RULES_PER_ROUND]))
-    while True:
-        at = np.flatnonzero((counters >= limit)[own])
-        found, counts = np.unique(_pairs(symbols, at), return_counts=True)
-        order = np.argsort(-counts, kind="stable")[:RULES_PER_ROUND]
-        last = int(counts[order[-1]]) if len(order) == RULES_PER_ROUND else 0
-        if limit == MIN_PAIRS or last >= limit:
-            return np.sort(found[order[counts[order] >= MIN_PAIRS]]), at
-        limit = max(MIN_PAIRS, last)  # a pair with a smaller counter may be as frequent
 
+    first_rule: int
+    rules: np.ndarray
+    lengths: np.ndarray
+    symbols: np.ndarray
 
-def _pairs(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
 
+def pair_counters(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's counter, and the counts; pairs may share one, so none is more frequent than its counter."""
+    own = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - COUNTER_BITS)
+    return own, np.bincount(own, minlength=1 << COUNTER_BITS)
 
-def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rules (one pair of symbols per row) and the remaining sequence.
 
-    Symbols from 2**16 on are rules. A round takes the most frequent pairs and
-    replaces them from left to right where they don't overlap.
+def compress(ids: np.ndarray) -> Grammar:
+    """Replace frequent pairs by new symbols until no pair occurs ``MIN_PAIRS`` times.
+
+    A round takes all pairs above a limit, which falls from round to round.
     """
-    symbols, rules = ids.astype(np.uint32), []
-    for _ in range(ROUNDS):
-        best, at = frequent_pairs(symbols)
-        if not len(best):
-            break
-        pairs = _pairs(symbols, at)
-        place = np.minimum(np.searchsorted(best, pairs), len(best) - 1)
-        matched = best[place] == pairs
+    symbols = ids.astype(np.uint32)
+    first_rule = int(symbols.max(initial=0)) + 1
+    rules, lengths, limit = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.int64), None
+    while len(symbols) > 1:
+        own, counters = pair_counters(symbols)
+        limit = max(MIN_PAIRS, (int(counters.max()) if limit is None else limit) // STEP)
+        at = np.flatnonzero((counters >= limit)[own])
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        found, counts = np.unique(pairs, return_counts=True)
+        found, counts = found[counts >= limit], counts[counts >= limit]
+        if not len(found):
+            if limit == MIN_PAIRS:
+                break
+            continue
+        place = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
+        matched = found[place] == pairs
         hits, place = at[matched], place[matched]
-        # In a run of overlapping pairs, every second one is replaced.
+        # Of two that overlap, the more frequent pair goes first, so copies of a passage are replaced alike.
+        order = np.zeros(len(found) + 1, np.int32)
+        order[np.argsort(counts, kind="stable")] = np.arange(1, len(found) + 1)
+        near, own_order = np.diff(hits) == 1, order[place]
+        before, after = np.r_[-1, place][:-1], np.r_[place, -1][1:]
+        first = (own_order >= order[before] * np.r_[False, near]) & (own_order >= order[after] * np.r_[near, False])
+        hits, place = hits[first], place[first]
+        # What still overlaps is one repeated id; every second pair is replaced.
         begins = np.r_[True, np.diff(hits) > 1]
-        order = np.arange(len(hits))
-        chosen = (order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0
-        hits = hits[chosen]
-        symbols[hits] = (1 << 16) + sum(map(len, rules)) + place[chosen]
-        symbols = np.delete(symbols, hits + 1)
-        rules.append(np.column_stack([best >> np.uint64(32), best & np.uint64(0xFFFFFFFF)]).astype(np.uint32))
-    return np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32), symbols
-
-
-def rule_lengths(rules: np.ndarray) -> np.ndarray:
-    """How many ids each rule expands to; a rule only names earlier ones."""
-    lengths = np.zeros(len(rules), np.int64)
-    for begin in range(len(rules)):
-        lengths[begin] = sum(1 if symbol < 1 << 16 else lengths[symbol - (1 << 16)] for symbol in rules[begin].tolist())
-    return lengths
-
-
-def decompress(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, start: int = 0, size: int | None = None) -> np.ndarray:
+        index = np.arange(len(hits))
+        chosen = (index - np.maximum.accumulate(np.where(begins, index, 0))) % 2 == 0
+        hits, place = hits[chosen], place[chosen]
+        used, place = np.unique(place, return_inverse=True)
+        new = np.column_stack([found[used] >> np.uint64(32), found[used] & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
+        symbols[hits] = first_rule + len(lengths) + place
+        kept = np.ones(len(symbols), bool)
+        kept[hits + 1] = False
+        symbols = symbols[kept]
+        lengths = np.r_[lengths, expanded_lengths(new, first_rule, lengths).sum(axis=1)]
+        rules.append(new)
+    return Grammar(first_rule, np.concatenate(rules), lengths, symbols)
+
+
+def expanded_lengths(symbols: np.ndarray, first_rule: int, lengths: np.ndarray) -> np.ndarray:
+    """How many ids each symbol stands for."""
+    rule = symbols.astype(np.int64) - first_rule
+    return np.where(rule < 0, 1, np.r_[lengths, 0][np.maximum(rule, -1)])
+
+
+def decompress(grammar: Grammar, start: int = 0, size: int | None = None) -> np.ndarray:
     """``size`` ids from ``start`` on; only symbols that cover them are expanded."""
-    ends = np.cumsum(np.where(symbols < 1 << 16, 1, np.r_[lengths, 0][np.clip(symbols.astype(np.int64) - (1 << 16), 0, len(lengths))]))
+    first_rule, rules, lengths, symbols = grammar
+    ends = np.cumsum(expanded_lengths(symbols, first_rule, lengths))
     stop = int(ends[-1]) if size is None and len(ends) else start + (size or 0)
     first, last = np.searchsorted(ends, [start, stop], side="right")
     last = min(len(symbols), last + 1)
     skipped = int(ends[first - 1]) if first else 0
     out = symbols[first:last]
-    while len(at := np.flatnonzero(out >= 1 << 16)):
+    while len(at := np.flatnonzero(out >= first_rule)):
         counts = np.ones(len(out), np.int64)
         counts[at] = 2
-        pairs, places = rules[out[at] - (1 << 16)], (np.cumsum(counts) - counts)[at]
+        pairs, places = rules[out[at] - first_rule], (np.cumsum(counts) - counts)[at]
         out = np.repeat(out, counts)
         out[places], out[places + 1] = pairs[:, 0], pairs[:, 1]
     return out[start - skipped : stop - skipped]
@@ -115,10 +133,10 @@ def token_blocks(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def block(shard: int, rows: list, start: int) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(ids for _, ids in rows), "<u4")
         sizes = np.array([len(ids) // 4 for _, ids in rows])
-        rules, symbols = compress(ids)
-        packed = [zlib.compress(part.tobytes(), 1) for part in (rules, rule_lengths(rules), symbols)]
+        grammar = compress(ids)
+        packed = [zlib.compress(part.tobytes(), 1) for part in grammar[1:]]
         lists = [[doc_id for doc_id, _ in rows], (start + np.cumsum(sizes) - sizes).tolist(), sizes.tolist()]
-        columns = [pa.array([shard], pa.int32()), *(pa.array([x], pa.list_(pa.int64())) for x in lists), *(pa.array([x], pa.binary()) for x in packed)]
+        columns = [pa.array([shard], pa.int32()), *(pa.array([x], pa.list_(pa.int64())) for x in lists), pa.array([grammar.first_rule], pa.int64()), *(pa.array([x], pa.binary()) for x in packed)]
         return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in BLOCK_SCHEMA.split(", ")])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +166,11 @@ def read_documents(blocks: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                rules = np.frombuffer(zlib.decompress(row["rules"]), np.uint32).reshape(-1, 2)
-                lengths, symbols = (np.frombuffer(zlib.decompress(row[name]), kind) for name, kind in (("lengths", np.int64), ("symbols", np.uint32)))
-                ids = decompress(rules, lengths, symbols).astype("<u4")
+                rules, lengths, symbols = (
+                    np.frombuffer(zlib.decompress(row[name]), kind)
+                    for name, kind in (("rules", np.uint32), ("lengths", np.int64), ("symbols", np.uint32))
+                )
+                ids = decompress(Grammar(row["first_rule"], rules.reshape(-1, 2), lengths, symbols)).astype("<u4")
                 ends = np.cumsum(row["sizes"])
                 checks = [zlib.crc32(ids[end - size : end].tobytes()) for end, size in zip(ends, row["sizes"], strict=True)]
                 starts = [start + base[row["shard"]] for start in row["starts"]]

@@ -2,24 +2,32 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from rewardseg.llm import binary
-from rewardseg.llm.binary import compress, decompress, rule_lengths, write_and_read
+from rewardseg.llm.binary import Grammar, compress, decompress, write_and_read
 
 
 def test_round_trip_and_random_access():
     random = np.random.default_rng(1)
-    for ids in (np.zeros(0), np.zeros(1), np.full(1001, 7), random.integers(0, 5, 5000), random.integers(0, 49408, 3000)):
+    copies = np.tile(random.integers(0, 49408, 300), 20)
+    large = random.integers(0, 9, 3000) + 4_000_000_000
+    few = random.integers(0, 5, 5000)
+    for ids in (np.zeros(0), np.zeros(1), np.full(1001, 7), few, random.integers(0, 49408, 3000), copies, large):
         ids = ids.astype(np.uint32)
-        rules, symbols = compress(ids)
-        lengths = rule_lengths(rules)
-        assert np.array_equal(decompress(rules, lengths, symbols), ids)
+        grammar = compress(ids)
+        assert np.array_equal(decompress(grammar), ids)
         for start in range(0, len(ids), 97):
-            assert np.array_equal(decompress(rules, lengths, symbols, start, 50), ids[start : start + 50])
-    assert len(compress(np.full(1001, 7))[1]) < 100
+            assert np.array_equal(decompress(grammar, start, 50), ids[start : start + 50])
+        left = Counter(zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist(), strict=True))
+        assert max(left.values(), default=0) < binary.MIN_PAIRS  # no frequent pair remains
+        for rule, length in enumerate(grammar.lengths):
+            one = Grammar(grammar.first_rule, grammar.rules, grammar.lengths, np.array([grammar.first_rule + rule], np.uint32))
+            assert len(decompress(one)) == length
+    assert len(compress(copies).symbols) < 50
 
 
 def test_documents(spark, monkeypatch):
