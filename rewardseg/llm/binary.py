@@ -28,7 +28,7 @@ BLOCK_IDS = 1 << 20
 MIN_PAIRS = 8
 # Each round also takes pairs that are this much rarer than those of the round before.
 STEP = 8
-COUNTER_BITS = 20
+COUNTER_BITS = 18
 
 BLOCK_SCHEMA = (
     "shard int, doc_ids array<long>, starts array<long>, sizes array<long>, first_rule long, rules binary, lengths binary, symbols binary"
@@ -87,7 +87,8 @@ def compress(ids: np.ndarray) -> Grammar:
         index = np.arange(len(hits))
         chosen = (index - np.maximum.accumulate(np.where(begins, index, 0))) % 2 == 0
         hits, place = hits[chosen], place[chosen]
-        used, place = np.unique(place, return_inverse=True)
+        used = np.bincount(place, minlength=len(found)) > 0
+        place = (np.cumsum(used) - 1)[place]
         new = np.column_stack([found[used] >> np.uint64(32), found[used] & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
         symbols[hits] = first_rule + len(lengths) + place
         kept = np.ones(len(symbols), bool)
