@@ -49,6 +49,21 @@ def test_offers_by_hand(spark):
     }
 
 
+def test_offers_are_scored_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(destinations, "TASK_SIMILARITIES", 4)
+    b = Builder()
+    for user in range(20):
+        b.user(user)
+        flights_to(b, user, "X", f"Y{user % 3}")
+    cohort = spark.range(20).withColumnRenamed("id", "user_id")
+    offers = destinations.destination_offers(b.tables(spark), cohort).withColumn("task", F.spark_partition_id()).collect()
+    tasks = {}
+    for row in offers:
+        tasks.setdefault(row.task, set()).add(row.user_id)
+    assert len(offers) == 40 and sum(map(len, tasks.values())) == 20
+    assert len(tasks) > 5
+
+
 def test_demographics_by_hand(spark):
     def user(key, gender, country, born=dt.date(1990, 9, 2)):
         return key, born, gender, None, True, country, "City", "AAA", 0.0, 0.0, dt.date(2021, 9, 1)
