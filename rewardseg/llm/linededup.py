@@ -32,6 +32,8 @@ SHARED_RUNS = 3
 PAIRED_LINES = 64
 # Lines of a family that are compared in one task; larger families are cut into blocks.
 BLOCK_LINES = 1024
+# Bits of the largest filter for lines to compare, as a power of two; 16 MB.
+FILTER_BITS = 27
 # Up to so many rows a table is sent to every task instead of shuffling documents.
 BROADCAST_ROWS = 300_000
 
@@ -149,23 +151,46 @@ def _lines(frequency: np.ndarray):
     return scan
 
 
-def _selected_runs(frequency: np.ndarray):
-    """(doc_id, text, wanted lines) to the runs of those lines, once for each group that needs them."""
+def _hashed_places(ids: np.ndarray, numbers: np.ndarray, bits: int) -> np.ndarray:
+    """A number from 0 to ``bits`` - 1 for each line, by its document and number; lines may share one."""
+    return (mixed(mixed(ids.astype(np.int64).view(np.uint64)) + numbers.astype(np.uint64)) % np.uint64(bits)).astype(np.int64)
+
+
+def _line_filter(lines: DataFrame) -> np.ndarray:
+    """A bitmap of hashed places: 1 for all given lines (``doc_id``, ``number``) and, by chance, a few others."""
+    bits = 1 << min(FILTER_BITS, max(15, (16 * lines.count()).bit_length()))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, numbers = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            yield _arrow([_hashed_places(ids, numbers, bits) + 1], ["place"])  # Spark's bitmaps count from 1
+
+    places = lines.select("doc_id", "number").mapInArrow(hashed, "place long")
+    buckets = places.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bitmap = np.zeros((bits >> 15, 4096), np.uint8)
+    for row in buckets.toLocalIterator():
+        bitmap[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.ravel()
+
+
+def _selected_runs(frequency: np.ndarray, bitmap: np.ndarray):
+    """(doc_id, text) to document, number and runs of each line that the bitmap holds."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, ids, wanted = texts_of(batch.column(1)), batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            texts, ids = texts_of(batch.column(1)), batch.column(0).to_numpy(zero_copy_only=False)
             for part in portions(texts):
-                found = line_runs(texts[part], frequency)
-                place = {key: k for k, key in enumerate(zip(found.text.tolist(), found.number.tolist(), strict=True))}
-                rows = []
-                for text, lines in enumerate(wanted[part]):
-                    for line in lines:
-                        if (k := place.get((text, line["number"]))) is not None:
-                            runs = found.runs[found.begins[k] : found.begins[k + 1]].view(np.int64)
-                            rows += [(group, ids[part][text], line["number"], line["line"], runs) for group in line["groups"]]
-                if rows:
-                    yield _arrow([pa.array(column) for column in zip(*rows, strict=True)], ["family", "doc_id", "number", "line", "runs"])
+                lines = b"\n".join(texts[part]).split(b"\n")
+                counts = np.array([text.count(b"\n") + 1 for text in texts[part]])
+                numbers = np.arange(len(lines)) - np.repeat(np.cumsum(counts) - counts, counts)
+                owners = np.repeat(ids[part], counts)
+                places = _hashed_places(owners, numbers, 8 * len(bitmap))
+                chosen = np.flatnonzero(bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1)
+                if len(chosen):
+                    found = line_runs([lines[k] for k in chosen.tolist()], frequency)
+                    runs = pa.ListArray.from_arrays(pa.array(found.begins.astype(np.int32)), pa.array(found.runs.view(np.int64)))
+                    chosen = chosen[found.text]
+                    yield _arrow([owners[chosen], numbers[chosen].astype(np.int32), runs], ["doc_id", "number", "runs"])
 
     return scan
 
@@ -223,12 +248,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.xxhash64("family", F.least(own, k), F.greatest(own, k)))
     groups = F.when(F.col("blocks").isNull(), F.array("family")).otherwise(pairs)
-    wanted = members.join(large, "family", "left").groupBy("doc_id").agg(
-        F.collect_list(F.struct("number", "line", groups.alias("groups"))).alias("wanted")
-    )
-    # A row may hold many lines and groups, so Spark chooses the join by the size in bytes.
-    sets = texts.join(materialize(wanted, "wanted-lines"), "doc_id").select("doc_id", "text", "wanted")
-    sets = sets.mapInArrow(_selected_runs(frequency), "family long, doc_id long, number long, line long, runs array<long>")
+    wanted = members.join(large, "family", "left").select("line", "doc_id", "number", groups.alias("groups"))
+    # Texts are read again instead of shuffled; the join drops lines that pass the filter by chance.
+    sets = texts.mapInArrow(_selected_runs(frequency, _line_filter(members)), "doc_id long, number int, runs array<long>")
+    sets = sets.join(wanted, ["doc_id", "number"])
+    sets = sets.select(F.explode("groups").alias("family"), "doc_id", "number", "line", "runs")
     ordered = sets.repartition("family").sortWithinPartitions("family", "doc_id", "number")
     matched = ordered.mapInArrow(_later_matches, "line long").distinct().withColumn("matched", F.lit(True))
 

@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rewardseg.llm import linededup
@@ -92,3 +93,17 @@ def test_text_of_many_removed_lines(spark):
     docs = [(1, "one line of five words"), (2, "\n".join(["one line of five words"] * 200_000 + ["last"]))]
     kept = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), removed="gone")
     assert sorted((row.doc_id, row.text, len(row.gone)) for row in kept.collect()) == [(1, docs[0][1], 0), (2, "last", 200_000)]
+
+
+def test_runs_are_read_for_wanted_lines_only(spark):
+    """Lines to compare are found again by a filter, without a shuffle of the texts."""
+    texts = ["\n".join([f"a{k} b c d e{n} f g" for n in range(20)] + ["", "short"]) for k in range(50)]
+    wanted = {(k, k % 20) for k in range(0, 50, 5)}
+    bitmap = linededup._line_filter(spark.createDataFrame(sorted(wanted), "doc_id long, number int"))
+    frequency = np.arange(linededup.COUNTERS) % 64
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "text": texts})
+    rows = [row for found in linededup._selected_runs(frequency, bitmap)(iter([batch])) for row in found.to_pylist()]
+    found = {(row["doc_id"], row["number"]): row["runs"] for row in rows}
+    assert found.keys() >= wanted and len(found) < 30
+    for k, number in wanted:
+        assert found[k, number] == line_runs([texts[k].split("\n")[number].encode()], frequency).runs.view(np.int64).tolist()
