@@ -18,6 +18,8 @@ import pyarrow as pa
 # Texts of one batch are handled in portions of about this many bytes. Arrays for them
 # take about 50 times as much.
 PORTION_BYTES = 1 << 20
+# Bytes of words that are hashed at a time; arrays for them fit the processor's cache.
+HASHED_BYTES = 1 << 16
 
 _RANDOM = np.random.default_rng(20240229)
 _EXACT = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,11 +104,21 @@ def word_hashes(texts: Iterable[bytes], word_bytes: np.ndarray, fold: bool) -> W
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
     """A hash for each byte range; ranges are in order, not empty, and don't overlap."""
     lengths = ends - starts
-    begins = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(begins, lengths)
+    totals = np.cumsum(lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-    codes = (_FOLDED if fold else _EXACT)[data[place + np.repeat(starts, lengths)]]
-    return mixed(np.add.reduceat(codes * powers[place], begins))
+    values = _FOLDED if fold else _EXACT
+    out = np.empty(len(starts), np.uint64)
+    first = done = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(totals, done + HASHED_BYTES, side="right")))
+        sizes = lengths[first:last]
+        begins = totals[first:last] - sizes - done
+        done = int(totals[last - 1])
+        place = np.arange(int(begins[-1] + sizes[-1])) - np.repeat(begins, sizes)
+        codes = values[data[place + np.repeat(starts[first:last], sizes)]]
+        out[first:last] = np.add.reduceat(codes * powers[place], begins)
+        first = last
+    return mixed(out)
 
 
 def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

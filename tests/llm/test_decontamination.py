@@ -2,13 +2,14 @@
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from rewardseg.llm import decontamination
 from rewardseg.llm.decontamination import contamination, remove_contaminated, suffix_array
-from rewardseg.llm.words import ALPHANUMERIC, word_hashes
+from rewardseg.llm.words import ALPHANUMERIC, portions, word_hashes
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -77,3 +78,15 @@ def test_suffix_array_orders_suffixes():
     order, left = suffix_array(words, 13), words.left()
     suffixes = [tuple(words.hashes[at : at + min(13, left[at])]) for at in order]
     assert sorted(order) == list(range(341)) and suffixes == sorted(suffixes)
+
+
+def test_memory_of_a_search_is_bounded():
+    text = b" ".join(b"word%d" % (k * k % 9973) for k in range(20000))
+    test = decontamination.TestWindows.of(["one"], [text[:500]], 13)
+    texts = [text] * 30
+    tracemalloc.start()
+    found = [row for part in portions(texts, decontamination.SHARD_BYTES) for row in decontamination._found(texts[part], test)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(row[1] == ["one"] for row in found)
+    assert peak < 80 << 20
