@@ -47,34 +47,41 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
 
-def pair_counters(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def pair_counters(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pair's counter, and the counts; pairs may share one, so none is more frequent than its counter."""
-    own = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - COUNTER_BITS)
+    own = (one * np.uint32(0x9E3779B1) + other * np.uint32(0x85EBCA77)) >> np.uint32(32 - COUNTER_BITS)
     return own, np.bincount(own, minlength=1 << COUNTER_BITS)
 
 
 def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs by new symbols until no pair occurs ``MIN_PAIRS`` times.
 
-    A round takes all pairs above a limit, which falls from round to round.
+    A round takes all pairs above a limit, which falls from round to round. Once
+    it no longer falls, only pairs with a symbol of the last round, and those
+    that it left over, can be frequent; no others are counted again.
     """
     symbols = ids.astype(np.uint32)
     first_rule = int(symbols.max(initial=0)) + 1
     rules, lengths, limit = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.int64), None
+    at = None  # where pairs are counted; everywhere at first
     while len(symbols) > 1:
-        own, counters = pair_counters(symbols)
+        own, counters = pair_counters(symbols[:-1], symbols[1:]) if at is None else pair_counters(symbols[at], symbols[at + 1])
         limit = max(MIN_PAIRS, (int(counters.max()) if limit is None else limit) // STEP)
-        at = np.flatnonzero((counters >= limit)[own])
+        frequent = np.flatnonzero((counters >= limit)[own])
+        at = frequent if at is None else at[frequent]
         pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
         found, counts = np.unique(pairs, return_counts=True)
         found, counts = found[counts >= limit], counts[counts >= limit]
         if not len(found):
             if limit == MIN_PAIRS:
                 break
+            at = None
             continue
         place = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
         matched = found[place] == pairs
         hits, place = at[matched], place[matched]
+        again = np.zeros(len(symbols), bool)
+        again[hits] = True
         # Of two that overlap, the more frequent pair goes first, so copies of a passage are replaced alike.
         order = np.zeros(len(found) + 1, np.int32)
         order[np.argsort(counts, kind="stable")] = np.arange(1, len(found) + 1)
@@ -94,6 +101,10 @@ def compress(ids: np.ndarray) -> Grammar:
         kept = np.ones(len(symbols), bool)
         kept[hits + 1] = False
         symbols = symbols[kept]
+        new_symbols = symbols >= first_rule + len(lengths)
+        again = again[kept] | new_symbols
+        again[:-1] |= new_symbols[1:]
+        at = np.flatnonzero(again[:-1]) if limit == MIN_PAIRS else None
         lengths = np.r_[lengths, expanded_lengths(new, first_rule, lengths).sum(axis=1)]
         rules.append(new)
     return Grammar(first_rule, np.concatenate(rules), lengths, symbols)
@@ -114,13 +125,28 @@ def decompress(grammar: Grammar, start: int = 0, size: int | None = None) -> np.
     last = min(len(symbols), last + 1)
     skipped = int(ends[first - 1]) if first else 0
     out = symbols[first:last]
-    while len(at := np.flatnonzero(out >= first_rule)):
-        counts = np.ones(len(out), np.int64)
+    rule = out.astype(np.int64) - first_rule
+    ruled = rule >= 0
+    # Every rule in use is expanded once, and copied to where it stands.
+    used = np.flatnonzero(np.bincount(rule[ruled], minlength=len(rules)))
+    source = np.r_[_expanded((used + first_rule).astype(np.uint32), first_rule, rules), out[~ruled]]
+    begins = np.zeros(len(rules) + 1, np.int64)
+    begins[used] = np.cumsum(lengths[used]) - lengths[used]
+    plain = int(lengths[used].sum()) + np.cumsum(~ruled) - 1
+    sizes = expanded_lengths(out, first_rule, lengths)
+    shift = np.where(ruled, begins[rule * ruled], plain) - (np.cumsum(sizes) - sizes)
+    return source[np.arange(int(sizes.sum())) + np.repeat(shift, sizes)][start - skipped : stop - skipped]
+
+
+def _expanded(symbols: np.ndarray, first_rule: int, rules: np.ndarray) -> np.ndarray:
+    """The ids that symbols stand for, one after the other."""
+    while len(at := np.flatnonzero(symbols >= first_rule)):
+        counts = np.ones(len(symbols), np.int64)
         counts[at] = 2
-        pairs, places = rules[out[at] - first_rule], (np.cumsum(counts) - counts)[at]
-        out = np.repeat(out, counts)
-        out[places], out[places + 1] = pairs[:, 0], pairs[:, 1]
-    return out[start - skipped : stop - skipped]
+        pairs, places = rules[symbols[at] - first_rule], (np.cumsum(counts) - counts)[at]
+        symbols = np.repeat(symbols, counts)
+        symbols[places], symbols[places + 1] = pairs[:, 0], pairs[:, 1]
+    return symbols
 
 
 def token_blocks(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -44,7 +45,7 @@ class TextEncoder:
         self._by_word = splits and (parsed.get("normalizer") or {}).get("normalizers") == _NORMALIZERS
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        letters = map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x100)])
+        letters = map(chr, range(0xC0, 0x100))  # printable ASCII stands for itself
         self._letters = {ord(letter): byte_level.pre_tokenize_str(letter)[0][0] for letter in letters}
         self._pieces: dict[str, bytes] = {}
         self._words = _Words(self._encode_word)
@@ -68,6 +69,8 @@ class TextEncoder:
     def _encode_word(self, word: str) -> bytes:
         if not word:
             return b""
+        if word.isascii() and word.isalpha():  # letters only are one piece
+            return self._encode_piece(word.lower())
         if not _PLAIN.fullmatch(word) or "<" in word and any(token in word for token in self._special):
             return self._whole(word)
         return b"".join(map(self._encode_piece, _PIECES.findall(word.lower())))
@@ -77,7 +80,8 @@ class TextEncoder:
         if found is None:
             if len(self._pieces) > CACHE_SIZE:
                 self._pieces.clear()
-            tokens = self._tokenizer.model.tokenize(piece.translate(self._letters))
+            letters = piece if piece.isascii() else piece.translate(self._letters)
+            tokens = self._tokenizer.model.tokenize(letters)
             found = self._pieces[piece] = _as_bytes([token.id for token in tokens])
         return found
 
@@ -93,7 +97,7 @@ class _Words(dict):
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return b"".join(token.to_bytes(4, "little") for token in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _ENCODERS: dict[int, TextEncoder] = {}

@@ -42,3 +42,20 @@ def test_documents(spark, monkeypatch):
     table = spark.createDataFrame(docs, "doc_id long, text string, start int").repartition(5)
     assert sorted(map(tuple, write_and_read(table).collect())) == expected
     assert write_and_read(table.limit(0)).count() == 0
+
+
+def test_pairs_are_not_counted_again_in_every_round(monkeypatch):
+    counted, count = [], binary.pair_counters
+
+    def counting(*symbols):
+        counted.append(len(symbols[0]))
+        return count(*symbols)
+
+    monkeypatch.setattr(binary, "pair_counters", counting)
+    random = np.random.default_rng(2)
+    passages = [random.integers(0, 49408, size) for size in random.integers(2, 90, 300)]
+    ids = np.concatenate([passages[k] for k in random.integers(0, 300, 4000)]).astype(np.uint32)
+    grammar = compress(ids)
+    assert np.array_equal(decompress(grammar), ids)
+    assert max(Counter(zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist(), strict=True)).values()) < 2 * binary.MIN_PAIRS
+    assert sum(counted) < 3 * len(ids)
