@@ -34,6 +34,10 @@ PAIRED_LINES = 64
 BLOCK_LINES = 1024
 # Bits of the largest filter for lines to compare, as a power of two; 16 MB.
 FILTER_BITS = 27
+# Up to so many removed lines are joined to the documents, which Spark does without a shuffle.
+JOINED_LINES = 10_000
+# Up to so many lines are listed instead of put into a filter; 2 MB.
+LISTED_LINES = 1 << 18
 # Up to so many rows a table is sent to every task instead of shuffling documents.
 BROADCAST_ROWS = 300_000
 
@@ -151,19 +155,30 @@ def _lines(frequency: np.ndarray):
     return scan
 
 
-def _hashed_places(ids: np.ndarray, numbers: np.ndarray, bits: int) -> np.ndarray:
-    """A number from 0 to ``bits`` - 1 for each line, by its document and number; lines may share one."""
-    return (mixed(mixed(ids.astype(np.int64).view(np.uint64)) + numbers.astype(np.uint64)) % np.uint64(bits)).astype(np.int64)
+def _place_keys(ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """A hash for each line, by its document and number."""
+    return mixed(mixed(ids.astype(np.int64).view(np.uint64)) + numbers.astype(np.uint64))
 
 
-def _line_filter(lines: DataFrame) -> np.ndarray:
+def _filter_bits(keys: np.ndarray, bits: int, level: int = 0) -> np.ndarray:
+    """The bit (from 0 to ``bits`` - 1) of each key in a filter; keys may share one, but others on another level."""
+    return (mixed(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64)) % np.uint64(bits)).astype(np.int64)
+
+
+def _held(bitmap: np.ndarray, keys: np.ndarray, level: int = 0) -> np.ndarray:
+    """Whether a filter holds each key."""
+    bits = _filter_bits(keys, 8 * len(bitmap), level)
+    return (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _line_filter(lines: DataFrame, level: int = 0) -> np.ndarray:
     """A bitmap of hashed places: 1 for all given lines (``doc_id``, ``number``) and, by chance, a few others."""
     bits = 1 << min(FILTER_BITS, max(15, (16 * lines.count()).bit_length()))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, numbers = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            yield _arrow([_hashed_places(ids, numbers, bits) + 1], ["place"])  # Spark's bitmaps count from 1
+            keys = _place_keys(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            yield _arrow([_filter_bits(keys, bits, level) + 1], ["place"])  # Spark's bitmaps count from 1
 
     places = lines.select("doc_id", "number").mapInArrow(hashed, "place long")
     buckets = places.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
@@ -173,6 +188,66 @@ def _line_filter(lines: DataFrame) -> np.ndarray:
     return bitmap.ravel()
 
 
+class LineSet(NamedTuple):
+    """Tells which lines of a table are removed, exactly, in a few bits per line.
+
+    The first filter holds all removed lines and, by chance, some others. The
+    second one holds those others and some removed lines, the third these, and
+    so on; the last few lines are listed by their keys.
+    """
+
+    filters: list[np.ndarray]
+    listed: np.ndarray
+
+    def passed(self, keys: np.ndarray) -> np.ndarray:
+        """How many filters in a row hold each key; the list counts as the last one."""
+        depth, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        for level, bitmap in enumerate(self.filters):
+            left = left[_held(bitmap, keys[left], level)]
+            depth[left] += 1
+        if len(self.listed):
+            near = np.minimum(np.searchsorted(self.listed, keys[left]), len(self.listed) - 1)
+            depth[left[self.listed[near] == keys[left]]] += 1
+        return depth
+
+    def removed(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each line is removed; only for keys of lines in the table."""
+        return self.passed(keys) % 2 == 1
+
+
+def _removed_set(lines: DataFrame) -> LineSet | None:
+    """The set of removed lines, from ``doc_id``, ``number`` and ``removed`` of all; None if they are few, or too many for filters."""
+    found = LineSet([], np.zeros(0, np.uint64))
+    rest = lines.where("removed")
+    if rest.count() <= JOINED_LINES:
+        return None
+    while (count := rest.count()) > LISTED_LINES:
+        if 2 * count > 1 << FILTER_BITS:
+            return None
+        found.filters.append(_line_filter(rest, len(found.filters)))
+        rest = _confused(lines.where("NOT removed" if len(found.filters) % 2 else "removed"), found)
+    rows = rest.select("doc_id", "number").toArrow()
+    keys = _place_keys(rows.column("doc_id").to_numpy(), rows.column("number").to_numpy())
+    return found._replace(listed=np.sort(keys))
+
+
+def _confused(lines: DataFrame, found: LineSet) -> DataFrame:
+    """Those of the lines that all filters so far hold."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _place_keys(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            yield batch.filter(pa.array(found.passed(keys) == len(found.filters)))
+
+    return lines.select("doc_id", "number").mapInArrow(scan, "doc_id long, number int")
+
+
+def _line_places(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each line of the texts, the index of its text and its number there."""
+    counts = np.array([text.count(b"\n") + 1 for text in texts])
+    return np.repeat(np.arange(len(texts)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def _selected_runs(frequency: np.ndarray, bitmap: np.ndarray):
     """(doc_id, text) to document, number and runs of each line that the bitmap holds."""
 
@@ -181,11 +256,9 @@ def _selected_runs(frequency: np.ndarray, bitmap: np.ndarray):
             texts, ids = texts_of(batch.column(1)), batch.column(0).to_numpy(zero_copy_only=False)
             for part in portions(texts):
                 lines = b"\n".join(texts[part]).split(b"\n")
-                counts = np.array([text.count(b"\n") + 1 for text in texts[part]])
-                numbers = np.arange(len(lines)) - np.repeat(np.cumsum(counts) - counts, counts)
-                owners = np.repeat(ids[part], counts)
-                places = _hashed_places(owners, numbers, 8 * len(bitmap))
-                chosen = np.flatnonzero(bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1)
+                rows, numbers = _line_places(texts[part])
+                owners = ids[part][rows]
+                chosen = np.flatnonzero(_held(bitmap, _place_keys(owners, numbers)))
                 if len(chosen):
                     found = line_runs([lines[k] for k in chosen.tolist()], frequency)
                     runs = pa.ListArray.from_arrays(pa.array(found.begins.astype(np.int32)), pa.array(found.runs.view(np.int64)))
@@ -218,8 +291,8 @@ def join_documents(docs: DataFrame, small: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, "doc_id", how)
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``removed``: numbers (from 0) of lines that repeat or match an earlier line.
+def judged_lines(docs: DataFrame) -> DataFrame:
+    """All lines with words: ``doc_id``, ``number`` (from 0), and ``removed`` if it repeats or matches an earlier line.
 
     Earlier means a smaller ``doc_id``, or the same document further up.
     """
@@ -258,8 +331,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     decided = firsts.join(matched, "line", "left").where("copies > 1 OR matched")
     decided = materialize(decided.select("line", "first", "matched"), "repeated-lines")
-    removed = lines.select("doc_id", "number", "line").join(decided, "line").where(F.col("matched") | (position > F.col("first")))
-    return removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("removed"))
+    judged = lines.select("doc_id", "number", "line").join(decided, "line", "left")
+    removed = F.coalesce(F.col("matched") | (position > F.col("first")), F.lit(False))
+    return judged.groupBy("doc_id", "number").agg(F.max(removed).alias("removed"))
 
 
 def _cut_lines(text: int):
@@ -278,6 +352,29 @@ def _cut_lines(text: int):
     return scan
 
 
+def _find_removed(text: int, found: LineSet):
+    """Rows with a text in column ``text`` and a document's id in the last one, which becomes the numbers of removed lines."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, owners = texts_of(batch.column(text)), batch.column(batch.num_columns - 1)
+            known = owners.is_valid().to_numpy(zero_copy_only=False)
+            ids = owners.fill_null(0).to_numpy(zero_copy_only=False)
+            removed = [[] for _ in texts]
+            for part in portions(texts):
+                rows, numbers = _line_places(texts[part])
+                rows = rows + part.start
+                for line in np.flatnonzero(found.removed(_place_keys(ids[rows], numbers)) & known[rows]).tolist():
+                    removed[rows[line]].append(int(numbers[line]))
+            for row, numbers in enumerate(removed):
+                if numbers:  # the set knows nothing about lines without words
+                    lines = texts[row].split(b"\n")
+                    removed[row] = [number for number in numbers if lines[number].strip()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(removed, pa.list_(pa.int32()))], batch.schema.names)
+
+    return scan
+
+
 def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
     """The documents without lines that repeat or nearly repeat an earlier line.
 
@@ -287,9 +384,18 @@ def remove_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFr
     are; rows that repeat an id are one document and lose the same lines.
     ``removed`` names an extra column for the numbers of the removed lines.
     """
-    found = materialize(repeated_lines(docs), "removed-lines").withColumnRenamed("removed", "_removed_lines")
-    numbers = F.when(F.col("text").isNotNull(), F.col("_removed_lines"))
-    joined = docs.join(found, "doc_id", "left")
-    joined = joined.select(*[F.col(f"`{name}`") for name in docs.columns], F.coalesce(numbers, F.array().cast("array<int>")).alias("_removed_lines"))
-    kept = joined.mapInArrow(_cut_lines(docs.columns.index("text")), joined.schema)
+    judged = materialize(judged_lines(docs), "judged-lines")
+    found, text = _removed_set(judged), docs.columns.index("text")
+    own = [F.col(f"`{name}`") for name in docs.columns]
+    if found is None:
+        numbers = judged.where("removed").groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("_removed_lines"))
+        numbers_or_none = F.coalesce(F.when(F.col("text").isNotNull(), F.col("_removed_lines")), F.array().cast("array<int>"))
+        rows = docs.join(numbers, "doc_id", "left").select(*own, numbers_or_none.alias("_removed_lines"))
+        kept = rows.mapInArrow(_cut_lines(text), rows.schema)
+    else:
+        # Texts stay where they are; each task finds the removed lines of its own documents.
+        rows = docs.select(*own, F.col("doc_id").cast("long").alias("_removed_lines"))
+        schema = docs.select(*own, F.array().cast("array<int>").alias("_removed_lines")).schema
+        find, cut = _find_removed(text, found), _cut_lines(text)
+        kept = rows.mapInArrow(lambda batches: cut(find(batches)), schema)
     return kept.withColumnRenamed("_removed_lines", removed) if removed else kept.drop("_removed_lines")

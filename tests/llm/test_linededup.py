@@ -107,3 +107,28 @@ def test_runs_are_read_for_wanted_lines_only(spark):
     assert found.keys() >= wanted and len(found) < 30
     for k, number in wanted:
         assert found[k, number] == line_runs([texts[k].split("\n")[number].encode()], frequency).runs.view(np.int64).tolist()
+
+
+@pytest.mark.parametrize("listed", [linededup.LISTED_LINES, 3])
+def test_texts_are_not_shuffled(spark, monkeypatch, capsys, listed):
+    monkeypatch.setattr(linededup, "JOINED_LINES", 0)
+    monkeypatch.setattr(linededup, "LISTED_LINES", listed)  # 3: several filters, one after the other
+    docs = made_up(Random(8), 150)
+    kept = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == slow(docs)
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan and "Join" not in plan
+
+
+def test_removed_lines_are_told_apart_by_several_filters(spark, monkeypatch):
+    monkeypatch.setattr(linededup, "JOINED_LINES", 0)
+    monkeypatch.setattr(linededup, "LISTED_LINES", 5)
+    lines = [(k % 999, k // 999, k % 7 < 2) for k in range(20000)]
+    table = spark.createDataFrame(lines, "doc_id long, number int, removed boolean")
+    found = linededup._removed_set(table)
+    ids, numbers, removed = (np.array(column) for column in zip(*lines, strict=True))
+    assert len(found.filters) > 2
+    assert (found.removed(linededup._place_keys(ids, numbers)) == removed).all()
+    monkeypatch.setattr(linededup, "FILTER_BITS", 10)
+    assert linededup._removed_set(table) is None
