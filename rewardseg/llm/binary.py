@@ -170,8 +170,8 @@ def token_blocks(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         encoder, shard = encoder_of(definition.value), TaskContext.get().partitionId()
         rows, held, start = [], 0, 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                rows.append((doc_id, encoder.encode(text.as_py() or "") + END_OF_TEXT.to_bytes(4, "little")))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1)), strict=True):
+                rows.append((doc_id, ids + END_OF_TEXT.to_bytes(4, "little")))
                 held += len(rows[-1][1]) // 4
                 if held >= BLOCK_IDS:
                     yield block(shard, rows, start)

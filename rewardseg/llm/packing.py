@@ -51,8 +51,8 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUEN
         item = TaskContext.get().partitionId() << 36
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode(text.as_py() or "") + SEPARATOR.to_bytes(4, "little")
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1)), strict=True):
+                ids += SEPARATOR.to_bytes(4, "little")
                 for piece, begin in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[begin : begin + 4 * capacity]
                     rows.append((item, doc_id, piece, begin // 4, len(part) // 4, zlib.crc32(part)))
