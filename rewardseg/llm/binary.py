@@ -47,9 +47,14 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
 
+def pair_hash(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The number of each pair's counter."""
+    return (one * np.uint32(0x9E3779B1) + other * np.uint32(0x85EBCA77)) >> np.uint32(32 - COUNTER_BITS)
+
+
 def pair_counters(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pair's counter, and the counts; pairs may share one, so none is more frequent than its counter."""
-    own = (one * np.uint32(0x9E3779B1) + other * np.uint32(0x85EBCA77)) >> np.uint32(32 - COUNTER_BITS)
+    own = pair_hash(one, other)
     return own, np.bincount(own, minlength=1 << COUNTER_BITS)
 
 
@@ -77,7 +82,12 @@ def compress(ids: np.ndarray) -> Grammar:
                 break
             at = None
             continue
-        place = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
+        # A pair is looked up by its counter, and searched for where that leads to another pair.
+        by_counter = np.zeros(len(counters), np.int64)
+        by_counter[pair_hash((found >> np.uint64(32)).astype(np.uint32), found.astype(np.uint32))] = np.arange(len(found))
+        place = by_counter[own[frequent]]
+        others = np.flatnonzero(found[place] != pairs)
+        place[others] = np.minimum(np.searchsorted(found, pairs[others]), len(found) - 1)
         matched = found[place] == pairs
         hits, place = at[matched], place[matched]
         again = np.zeros(len(symbols), bool)

@@ -59,3 +59,12 @@ def test_pairs_are_not_counted_again_in_every_round(monkeypatch):
     assert np.array_equal(decompress(grammar), ids)
     assert max(Counter(zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist(), strict=True)).values()) < 2 * binary.MIN_PAIRS
     assert sum(counted) < 3 * len(ids)
+
+
+def test_pairs_that_share_a_counter(monkeypatch):
+    ids = np.tile(np.random.default_rng(3).integers(0, 49408, 500), 30).astype(np.uint32)
+    alone = compress(ids)
+    monkeypatch.setattr(binary, "COUNTER_BITS", 3)
+    shared = compress(ids)
+    assert np.array_equal(decompress(shared), ids)
+    assert len(shared.symbols) < 2 * len(alone.symbols)
