raw_data_audit: find all failing rows of a table in one pass

Symptom: the audit read sessions seven times and shuffled whole rows of every table up to three times to find a few failing ones.
Evidence: on 0.10 GB it read 26.2 million rows, shuffled 613 MB and took 517 CPU seconds a GB; most went into grouping and joining full rows by session and trip id.
Fix: count the ids of all tables together first, then join the few failing ids to each table in a single pass that also makes the row checks; only repeated rows are still compared in full.
Effect: at 1 GB of input CPU 793 -> 457 s, shuffle 5.13 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 1.44 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 2909 -> 1604 s, shuffle 36.86 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 22.38 -> 8.56 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 604 -> 805 MB; with hot keys, at 1 GB of input CPU 788 -> 660 s, shuffle 5.20 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.54 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 875 -> 470 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,35 +54,66 @@ def surplus_rows(df: DataFrame, key: str) -> DataFrame:
     return repeated(counted, counted.where(F.col(COPIES) > REPEATED_AT_ONCE), COPIES)
 
 
+# The id columns of each table, and the checks that compare the number of rows with an id in all tables.
+ID_COLUMNS = {"sessions": ["session_id", "user_id", "trip_id"], "users": ["user_id"], "flights": ["trip_id"], "hotels": ["trip_id"]}
+ID_CHECKS = {
+    "sessions": {
+        "repeated_session": ("session_id", "sessions > 1"),
+        "unknown_user": ("user_id", "users = 0"),
+        "unknown_trip": ("trip_id", "flights + hotels = 0"),
+    },
+    "users": {},
+    "flights": {"repeated_trip": ("trip_id", "flights > 1"), "unused_trip": ("trip_id", "sessions = 0")},
+    "hotels": {"repeated_trip": ("trip_id", "hotels > 1"), "unused_trip": ("trip_id", "sessions = 0")},
+}
+
+
+def failing_ids(tables: Tables) -> DataFrame:
+    """Ids that fail any check, as ``key`` (their column) and ``id``, with their number of rows in each table.
+
+    Each table is read once, and only its ids are shuffled.
+    """
+    ids = []
+    for name, df in tables.items():
+        own = [F.lit(int(name == other)).alias(other) for other, _ in tables.items()]
+        ids.append(df.unpivot([], ID_COLUMNS[name], "key", "id").where("id IS NOT NULL").select("key", "id", *own))
+    counts = reduce(DataFrame.unionByName, ids).groupBy("key", "id").agg(*[F.sum(name).alias(name) for name, _ in tables.items()])
+    tests = {f"key = '{key}' AND {test}" for checks in ID_CHECKS.values() for key, test in checks.values()}
+    return materialize(counts.where(" OR ".join(sorted(tests))), "failing-ids")
+
+
+def rows_with_checks(df: DataFrame, name: str, ids: DataFrame) -> DataFrame:
+    """The failing rows of table ``name``, with the names of all checks they fail in ``__checks``.
+
+    There are few failing ``ids`` as a rule, so that rows meet them without a
+    shuffle, in one pass over the table.
+    """
+    rows, tests = df, row_conditions()[name]
+    for key in ID_COLUMNS[name]:
+        own = {check: test for check, (column, test) in ID_CHECKS[name].items() if column == key}
+        if own:
+            failed = ids.where(F.col("key") == key).select(F.col("id").alias(key), *[F.expr(test).alias(check) for check, test in own.items()])
+            rows = rows.join(failed, key, "left")
+            tests |= {check: F.col(check) for check in own}
+    if "unused_trip" in tests:  # no session names a trip without an id
+        tests["unused_trip"] |= F.col("trip_id").isNull()
+    checks = F.array_compact(F.array(*[F.when(test, F.lit(check)) for check, test in tests.items()]))
+    return rows.where(reduce(Column.__or__, tests.values())).select(*df.columns, checks.alias("__checks"))
+
+
 def failing_rows(tables: Tables) -> dict[str, DataFrame]:
     """Per table, its failing rows with a column ``check_name``; a row stands there for each check it fails."""
-    trips = tables.flights.select("trip_id").union(tables.hotels.select("trip_id"))
-    used = tables.sessions.select("trip_id").where("trip_id IS NOT NULL")
-    known_trip = tables.sessions.where("trip_id IS NOT NULL").join(trips, "trip_id", "left_anti")
-    known_user = tables.sessions.where("user_id IS NOT NULL").join(tables.users.select("user_id"), "user_id", "left_anti")
-    others = {
-        "sessions": {
-            "repeated_session": surplus_rows(tables.sessions, "session_id"),
-            "unknown_user": known_user,
-            "unknown_trip": known_trip,
-        },
-        "users": {},
-        "flights": {
-            "repeated_trip": surplus_rows(tables.flights, "trip_id"),
-            "unused_trip": tables.flights.join(used, "trip_id", "left_anti"),
-        },
-        "hotels": {
-            "repeated_trip": surplus_rows(tables.hotels, "trip_id"),
-            "unused_trip": tables.hotels.join(used, "trip_id", "left_anti"),
-        },
-    }
+    ids = failing_ids(tables)
     found = {}
     for name, df in tables.items():
-        failed = F.array_compact(F.array(*[F.when(test, F.lit(check)) for check, test in row_conditions()[name].items()]))
-        rows = df.select(*df.columns, F.explode(failed).alias("check_name"))
-        for check, other in others[name].items():
-            rows = rows.unionByName(other.select(*df.columns, F.lit(check).alias("check_name")))
-        found[name] = rows
+        rows = rows_with_checks(df, name, ids)
+        repeats = {check: key for check, (key, _) in ID_CHECKS[name].items() if check.startswith("repeated_")}
+        if repeats:
+            rows = materialize(rows, f"failing-{name}")
+        found[name] = rows.select(*df.columns, F.explode("__checks").alias("check_name")).where(~F.col("check_name").isin(*repeats))
+        for check, key in repeats.items():  # one row of each id isn't surplus
+            surplus = surplus_rows(rows.where(F.array_contains("__checks", check)).select(*df.columns), key)
+            found[name] = found[name].unionByName(surplus.withColumn("check_name", F.lit(check)))
     return found
 
 

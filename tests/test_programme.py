@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rewardseg.operators import clustering as clustering_ops
 from rewardseg.operators import features, history, revenue, rules
-from rewardseg.operators.audit import surplus_rows
+from rewardseg.operators.audit import failing_rows, surplus_rows
 from rewardseg.plans import batch, clustering, programme
 from rewardseg.plans.programme_sql import programme_queries
 from rewardseg.sources.tables import load_tables
@@ -105,6 +105,33 @@ def test_audit_saves_what_it_counts(spark, scratch):
             assert row.failed_rows == (spark.read.parquet(str(saved)).count() if saved.exists() else 0)
 
 
+def test_audit_of_rows_without_ids(spark):
+    """Made-up rows: some have no id, some an id that no other table knows, and one session and one flight come twice."""
+    b = Builder()
+    b.user(1)
+    trip, unused = b.trip(), b.trip(hotel=False)
+    for user, named in ((1, trip), (1, None), (None, None), (2, 99)):
+        b.session(user, trip=named)
+    b.sessions.append(b.sessions[0])
+    b.flights += [b.flights[0], (None, *b.flights[0][1:]), (None, *b.flights[0][1:])]
+    b.hotels.append((None, *b.hotels[0][1:]))
+    found = failing_rows(b.tables(spark))
+    assert sorted((r.check_name, r.user_id, r.trip_id) for r in found["sessions"].collect() if r.check_name != "discount_mismatch") == [
+        ("missing_user", None, None), ("repeated_session", 1, trip), ("unknown_trip", 2, 99), ("unknown_user", 2, 99),
+    ]
+    assert sorted((r.check_name, str(r.trip_id)) for r in found["flights"].collect()) == [
+        ("repeated_trip", str(trip)), ("unused_trip", str(unused)), ("unused_trip", "None"), ("unused_trip", "None"),
+    ]
+    assert [(r.check_name, r.trip_id) for r in found["hotels"].collect()] == [("unused_trip", None)]
+
+
+def test_audit_finds_all_failing_rows_in_one_pass(spark):
+    """What is left to do reads the failing rows alone, not the raw tables again."""
+    found = failing_rows(load_tables(spark, data_dir("odd")))
+    for name in ("sessions", "flights", "hotels"):
+        assert not [path for path in found[name].inputFiles() if f"/{name}.parquet" in path]
+
+
 def test_surplus_rows(spark):
     rows = [(1, "a")] * 5 + [(1, "b")] * 2 + [(2, None), (2, None), (3, "a"), (None, "a"), (None, "a")]
     found = sorted(map(str, surplus_rows(spark.createDataFrame(rows, "key long, value string"), "key").collect()))
