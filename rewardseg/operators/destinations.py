@@ -11,6 +11,8 @@ from rewardseg.sources.tables import Tables
 OFFERS = 3
 # Similarities that a task adds up for its users, at most about so many.
 TASK_SIMILARITIES = 1 << 20
+# Each executor holds so many pairs of destinations at most, some 50 MB.
+BROADCAST_PAIRS = 1 << 19
 
 
 def flown_destinations(tables: Tables) -> DataFrame:
@@ -49,13 +51,18 @@ def destination_offers(tables: Tables, cohort: DataFrame, offers: int = OFFERS)
     A destination's score is the sum of its similarities to all that the user
     has flown to. Those themselves and the home airport are left out; users who
     have flown nowhere get no rows. A user's destinations are in one task, which
-    scores and ranks all others, so scores aren't shuffled.
+    scores and ranks all others, so scores aren't shuffled. For that, every
+    executor gets the similarities, which grow with the destinations but not
+    with the users; only if there are too many pairs does Spark choose the join.
     """
     flown = materialize(flown_destinations(tables), "flown-destinations")
     similar = materialize(destination_similarity(flown), "destination-similarity")
     members = cohort.select("user_id").join(tables.users.select("user_id", "home_airport"), "user_id", "left")
     visited = materialize(members.join(flown.withColumnRenamed("destination_airport", "visited"), "user_id"), "visited-destinations")
-    tasks = 1 + visited.count() * similar.select("visited").distinct().count() // TASK_SIMILARITIES
+    pairs, destinations = similar.agg(F.count(F.lit(1)), F.count_distinct("visited")).first()
+    tasks = 1 + visited.count() * destinations // TASK_SIMILARITIES
+    if pairs <= BROADCAST_PAIRS:
+        similar = F.broadcast(similar)
     visited = visited.repartition(tasks, "user_id")
     scores = visited.join(similar, "visited").groupBy("user_id", "home_airport", "destination_airport").agg(
         F.round(F.sum("similarity"), 9).alias("score"),

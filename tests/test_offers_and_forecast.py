@@ -64,6 +64,28 @@ def test_offers_are_scored_in_many_tasks(spark, monkeypatch):
     assert len(tasks) > 5
 
 
+def test_offers_are_scored_where_their_users_are(spark, monkeypatch):
+    """Scores aren't shuffled, even if Spark broadcasts nothing by itself; too many pairs change the plan, not the offers."""
+    monkeypatch.setattr(destinations, "TASK_SIMILARITIES", 4)
+    b = Builder()
+    for user in range(20):
+        b.user(user)
+        flights_to(b, user, "X", f"Y{user % 3}")
+    b.users.append(b.users[0])
+    cohort = spark.range(20).withColumnRenamed("id", "user_id")
+    tables, found = b.tables(spark), []
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for pairs in (destinations.BROADCAST_PAIRS, 0):
+            monkeypatch.setattr(destinations, "BROADCAST_PAIRS", pairs)
+            found.append(destinations.destination_offers(tables, cohort).withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len({row.task for row in found[0]}) > 5
+    assert sorted(row[:4] for row in found[0]) == sorted(row[:4] for row in found[1])
+
+
 def test_demographics_by_hand(spark):
     def user(key, gender, country, born=dt.date(1990, 9, 2)):
         return key, born, gender, None, True, country, "City", "AAA", 0.0, 0.0, dt.date(2021, 9, 1)
