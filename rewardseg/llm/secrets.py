@@ -32,6 +32,7 @@ _LOG = logging.getLogger(__name__)
 
 KINDS = ("assign", "access", "hex", "learned")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+_KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
@@ -53,8 +54,13 @@ Span = tuple[int, int, int]  # start, kind, end
 
 
 def base_spans(text: str) -> list[Span]:
-    """What the patterns find, by start and kind; places are code points."""
-    spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= MIN_ASSIGNED]
+    """What the patterns find, by start and kind; places are code points.
+
+    Few texts have a keyword, and looking for one is much faster than the pattern.
+    """
+    lowered = text.lower()
+    assigned = _ASSIGN.finditer(text) if any(word in lowered for word in _KEYWORDS) else ()
+    spans = [(m.start(), 0, m.end()) for m in assigned if len(m[1]) >= MIN_ASSIGNED]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
     return sorted(spans + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)])
 
@@ -84,7 +90,7 @@ def windows(text: str, spans: list[tuple[int, int]], context: bool = True) -> tu
         codes = np.frombuffer(text[begin:stop].encode("utf-32-le", "surrogatepass"), np.uint32)
         at = AROUND - (start - begin)
         classes[at : at + len(codes)] = np.where(codes < 127, _CLASS[np.minimum(codes, 127)], 0)
-        rows.append(np.lib.stride_tricks.sliding_window_view(classes, WIDTH)[::STEP])
+        rows.append(np.lib.stride_tricks.sliding_window_view(classes, WIDTH)[::STEP] if steps else classes[None])
     return np.concatenate(rows), np.cumsum([0, *map(len, rows[1:-1])])[: len(spans)]
 
 
@@ -212,7 +218,8 @@ def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, labels = [], []
         for text in filter(None, batch.column(0).to_pylist()):
-            values = [m.span(1) for m in _ASSIGN.finditer(text) if len(m[1]) >= MIN_ASSIGNED] + [(s, e) for s, kind, e in base_spans(text) if kind]
+            base = base_spans(text)
+            values = [_ASSIGN.match(text, s).span(1) for s, kind, _ in base if not kind] + [(s, e) for s, kind, e in base if kind]
             for index, span in enumerate(_pieces(values)):
                 rows.append(windows(text, [span], context=(index + span[0]) % 2 == 0)[0])
                 before, after = text[max(0, span[0] - AROUND) : span[0]], text[span[1] : span[1] + WIDTH]

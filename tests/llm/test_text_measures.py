@@ -44,6 +44,23 @@ def test_secret_patterns():
     ]
 
 
+def test_assignments_are_searched_only_in_texts_with_a_keyword(monkeypatch):
+    """Made-up secrets in all spellings of the keywords, some next to letters that change their length in lower case."""
+    pattern, searched = secrets._ASSIGN, []
+
+    class Counted:
+        def finditer(self, text):
+            searched.append(text)
+            return pattern.finditer(text)
+
+    monkeypatch.setattr(secrets, "_ASSIGN", Counted())
+    texts = [f"İé {word}: abcdef12" for word in ("PassWord", "PASSWD", "my_secret", "Token", "apikey", "API_KEY")]
+    assert [base_spans(text) for text in texts] == [[(m.start(), 0, m.end()) for m in pattern.finditer(text)] for text in texts]
+    assert all(map(base_spans, texts))
+    assert base_spans("plain words: abcdef12") == base_spans("") == []
+    assert searched == 2 * texts
+
+
 def network_rows(texts):
     """Rows of the only candidate of each text, and each text's first row."""
     rows = [windows(text, candidates(text, []))[0] for text in texts]
